@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 
 from tagwise.operators import experts as ex
 from tagwise.operators import faq, lookups, posts, trends
-from tagwise.session import use_utc
+from tagwise.plans import jobs
+from tagwise.session import new_run_dir, use_utc
+from tagwise.sources import dump
+from tagwise.sources.lake import write_lake
 
 DASHBOARD_ROWS = 10
 
@@ -172,3 +175,61 @@ def api_json(spark, tables_dir):
     (t,) = _open(spark, tables_dir, "tags")
     counts = trends.tag_counts(t, trends.DEFAULT_RUN_TS)
     return lookups.api_json("tags", tag_counts=counts, n=DASHBOARD_ROWS)
+
+
+def _dump_lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A stored dump: one row per text line, column ``line``."""
+    return table(spark, tables_dir, f"{name}_xml").select("line")
+
+
+def _ingested(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write an ingested table as a new lake table and read it back."""
+    path = f"{new_run_dir(spark, 'lake')}/{name}"
+    write_lake(df, path)
+    return spark.read.parquet(path)
+
+
+def ingest_posts_dump(spark, tables_dir):
+    use_utc(spark)
+    return _ingested(spark, dump.ingest_posts(_dump_lines(spark, tables_dir, "posts")), "posts")
+
+
+def ingest_posts_drop_bad_numbers(spark, tables_dir):
+    use_utc(spark)
+    lines = _dump_lines(spark, tables_dir, "posts")
+    return _ingested(spark, dump.ingest_posts(lines, on_bad_number="drop"), "posts")
+
+
+def ingest_users_dump(spark, tables_dir):
+    use_utc(spark)
+    return _ingested(spark, dump.ingest_users(_dump_lines(spark, tables_dir, "users")), "users")
+
+
+def ingest_tags_dump(spark, tables_dir):
+    use_utc(spark)
+    return _ingested(spark, dump.ingest_tags(_dump_lines(spark, tables_dir, "tags")), "tags")
+
+
+def ingest_dump(spark, tables_dir):
+    use_utc(spark)
+    lines = [_dump_lines(spark, tables_dir, n) for n in ("tags", "users", "posts")]
+    return jobs.ingest_dump(spark, *lines, new_run_dir(spark, "lake"))
+
+
+def dump_line_rejects(spark, tables_dir):
+    use_utc(spark)
+    lines = [_dump_lines(spark, tables_dir, n) for n in ("posts", "users", "tags")]
+    return dump.dump_line_rejects(*lines)
+
+
+def analyze_dump(spark, tables_dir):
+    p, u, t = _open(spark, tables_dir, "posts", "users", "tags")
+    out = new_run_dir(spark, "serving")
+    counts = jobs.analyze_dump(spark, p, u, t, out, trends.DEFAULT_RUN_TS)
+    return counts
+
+
+def dump_to_tag_profiles(spark, tables_dir):
+    use_utc(spark)
+    lines = [_dump_lines(spark, tables_dir, n) for n in ("tags", "users", "posts")]
+    return jobs.dump_to_tag_profiles(spark, *lines, new_run_dir(spark, "dump-profiles"))
