@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagwise.functions.columns import day_key, feed_time, hour_key, split_fields
+from tagwise.operators.experts import TAG_EXPERTS_SQL
 from tagwise.operators.lookups import HOURLY_TABLE
+from tagwise.operators.trends import MONTH_INDEX_SQL
 
 DECODED_COLUMNS = [
     "source_partition", "source_offset", "arrival_ts", "raw", "is_valid",
@@ -267,3 +269,115 @@ SELECT strftime(creation_date AT TIME ZONE 'UTC', '%Y.%m.%d') AS group_day, id,
        post_type_id, accepted_answer_id, parent_id, title, tags
 FROM r WHERE rn = 1
 """
+
+MATCH_EXPERTS_SQL = f"""
+WITH d AS ({DECODE_SQL}), e AS ({TAG_EXPERTS_SQL})
+SELECT d.id, d.creation_date, d.title, d.tags, e.expert_name
+FROM d JOIN e ON e.tag = d.tags WHERE d.is_valid AND d.post_type_id = '1'
+"""
+
+ROUTE_QUESTIONS_SQL = f"""
+WITH m AS ({MATCH_EXPERTS_SQL}),
+f AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY creation_date, title, tags) AS rn FROM m),
+x AS (SELECT id, string_agg(DISTINCT expert_name, ',' ORDER BY expert_name) AS experts FROM m GROUP BY id)
+SELECT strftime(f.creation_date AT TIME ZONE 'UTC', '%Y.%m.%d %H') AS group_hour,
+       f.id, f.creation_date, f.title, f.tags, x.experts
+FROM f JOIN x USING (id) WHERE rn = 1
+"""
+
+ROUTE_LIVE_QUESTIONS_SQL = f"""
+WITH m AS ({MATCH_EXPERTS_SQL}),
+f AS (SELECT *, row_number() OVER (PARTITION BY creation_date, id ORDER BY title, tags) AS rn FROM m),
+x AS (SELECT creation_date, id, string_agg(DISTINCT expert_name, ',' ORDER BY expert_name) AS experts
+      FROM m GROUP BY creation_date, id)
+SELECT strftime(f.creation_date AT TIME ZONE 'UTC', '%Y.%m.%d %H') AS group_hour,
+       f.id, f.creation_date, f.title, f.tags, x.experts
+FROM f JOIN x USING (creation_date, id) WHERE rn = 1
+"""
+
+HOUR_INDEX_SQL = f"""
+SELECT DISTINCT 'live_posts_experts_by_hour' AS table_name, group_hour AS group_val
+FROM ({ROUTE_LIVE_QUESTIONS_SQL})
+"""
+
+
+def _windows_sql(time_col: str, split: bool) -> str:
+    name = (
+        "unnest(list_distinct(list_filter(string_split(tags, ';'), lambda x: x <> '')))"
+        if split else "tags"
+    )
+    return f"""
+WITH d AS ({DECODE_SQL}),
+q AS (SELECT {time_col} AS t, {name} AS name FROM d WHERE is_valid AND post_type_id = '1'),
+b AS (SELECT to_timestamp((epoch_us(t) // 10000000) * 10) AS s, name FROM q),
+w AS (SELECT s AS window_start, name FROM b
+      UNION ALL SELECT s - INTERVAL 10 SECOND, name FROM b),
+lim AS (SELECT max(t) - INTERVAL 10 SECOND AS hi FROM q)
+SELECT window_start, window_start + INTERVAL 20 SECOND AS window_end, name, count(*)::BIGINT AS count
+FROM w, lim WHERE window_start + INTERVAL 20 SECOND <= hi
+GROUP BY window_start, name
+"""
+
+
+TRENDING_TAGS_SQL = _windows_sql("creation_date", split=False)
+TRENDING_TAGS_ARRIVAL_TIME_SQL = _windows_sql("arrival_ts", split=False)
+TRENDING_TAGS_SPLIT_TAGS_SQL = _windows_sql("creation_date", split=True)
+
+LIVE_TAG_COUNTS_SQL = f"""
+WITH w AS ({TRENDING_TAGS_SQL}), e AS (SELECT max(window_end) AS rundate FROM w)
+SELECT e.rundate, w.name, w.count FROM w JOIN e ON w.window_end = e.rundate
+"""
+
+LIVE_TAG_COUNTS_WITH_ZERO_SQL = f"""
+WITH w AS ({TRENDING_TAGS_SQL}), e AS (SELECT max(window_end) AS rundate FROM w),
+cur AS (SELECT e.rundate, w.name, w.count FROM w JOIN e ON w.window_end = e.rundate)
+SELECT * FROM cur
+UNION ALL
+SELECT DISTINCT e.rundate, w.name, 0::BIGINT FROM w, e WHERE w.name NOT IN (SELECT name FROM cur)
+"""
+
+TOP_LIVE_TAGS_SQL = f"""
+WITH c AS ({LIVE_TAG_COUNTS_SQL})
+SELECT (row_number() OVER (ORDER BY count DESC, name DESC))::INT AS rank, name, count
+FROM c ORDER BY count DESC, name DESC LIMIT 10
+"""
+
+LATEST_ROUTED_SQL = f"""
+WITH r AS ({ROUTE_LIVE_QUESTIONS_SQL}), h AS (SELECT max(group_hour) AS g FROM r)
+SELECT (row_number() OVER (ORDER BY creation_date DESC, id DESC))::INT AS rank, id, creation_date, title,
+       experts, left(experts, 50) AS experts_preview, tags
+FROM r JOIN h ON r.group_hour = h.g ORDER BY creation_date DESC, id DESC LIMIT 10
+"""
+
+LATEST_ARCHIVED_SQL = f"""
+WITH a AS ({ARCHIVE_LIVE_POSTS_SQL}), d AS (SELECT max(group_day) AS g FROM a)
+SELECT (row_number() OVER (ORDER BY creation_date DESC, id DESC))::INT AS rank, id, creation_date,
+       post_type_id, parent_id, title, tags
+FROM a JOIN d ON a.group_day = d.g ORDER BY creation_date DESC, id DESC LIMIT 10
+"""
+
+COMPACT_LIVE_ARCHIVE_SQL = f"""
+WITH a AS ({ARCHIVE_LIVE_POSTS_SQL})
+SELECT * FROM a WHERE group_day = (SELECT max(group_day) FROM a)
+"""
+
+PERIOD_INDEX_SQL = f"""
+SELECT * FROM ({MONTH_INDEX_SQL}) UNION SELECT * FROM ({HOUR_INDEX_SQL})
+"""
+
+LIST_PERIODS_SQL = f"""
+WITH p AS ({MONTH_INDEX_SQL})
+SELECT (row_number() OVER (ORDER BY group_val DESC))::INT AS rank, group_val
+FROM p ORDER BY group_val DESC LIMIT 10
+"""
+
+
+def replay_sql(publish_sql: str) -> str:
+    """Routing of published posts replayed as a feed, arrival time being the creation time."""
+    routed = ROUTE_LIVE_QUESTIONS_SQL.replace("FROM post_feed", "FROM replayed_feed")
+    return f"""
+WITH replayed_feed AS (
+  SELECT line, to_timestamp(0) AS arrival_ts, 0 AS source_partition, 0 AS source_offset
+  FROM ({publish_sql})),
+{routed.strip().removeprefix("WITH ")}
+"""

@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwise.operators import experts as ex
-from tagwise.operators import faq, lookups, posts, trends
+from tagwise.operators import faq, live, lookups, posts, trends
 from tagwise.plans import jobs
+from tagwise.streaming import live_job
 from tagwise.session import new_run_dir, use_utc
-from tagwise.sources import dump
+from tagwise.sources import dump, feed
 from tagwise.sources.lake import write_lake
 
 DASHBOARD_ROWS = 10
@@ -233,3 +234,133 @@ def dump_to_tag_profiles(spark, tables_dir):
     use_utc(spark)
     lines = [_dump_lines(spark, tables_dir, n) for n in ("tags", "users", "posts")]
     return jobs.dump_to_tag_profiles(spark, *lines, new_run_dir(spark, "dump-profiles"))
+
+
+def publish_post_events(spark, tables_dir):
+    (p,) = _open(spark, tables_dir, "posts")
+    events = feed.publish_post_events(p)
+    folder = new_run_dir(spark, "published")
+    feed.write_post_events(events, folder)
+    return events
+
+
+def decode_post_events(spark, tables_dir):
+    (f,) = _open(spark, tables_dir, "post_feed")
+    return live.decode_post_events(f)
+
+
+def match_experts(spark, tables_dir):
+    f, p, u = _open(spark, tables_dir, "post_feed", "posts", "users")
+    return live.match_experts(live.decode_post_events(f), ex.tag_experts(p, u))
+
+
+def route_questions(spark, tables_dir):
+    f, p, u = _open(spark, tables_dir, "post_feed", "posts", "users")
+    lists = ex.expert_lists(ex.tag_experts(p, u))
+    return live.route_questions(live.decode_post_events(f), lists)
+
+
+def live_run(spark: SparkSession, tables_dir: str, **options) -> str:
+    """Run the live job over the folder's feed until it has caught up; returns its output root."""
+    p, u = _open(spark, tables_dir, "posts", "users")
+    run = new_run_dir(spark, "live")
+    source = feed.landed_feed_stream(spark, tables_dir, file_glob="post_feed.parquet")
+    queries = live_job.run_live_job(
+        spark, source, ex.tag_experts(p, u), f"{run}/tables", f"{run}/checkpoint",
+        trigger={"availableNow": True}, **options,
+    )
+    live_job.run_until_caught_up(queries)
+    return f"{run}/tables"
+
+
+def run_live_job(spark, tables_dir):
+    return live_job.read_routed(spark, live_run(spark, tables_dir))
+
+
+def route_live_questions(spark, tables_dir):
+    return live_job.read_routed(spark, live_run(spark, tables_dir))
+
+
+def archive_live_posts(spark, tables_dir):
+    return live_job.read_archive(spark, live_run(spark, tables_dir))
+
+
+def live_rejects(spark, tables_dir):
+    return live_job.read_rejects(spark, live_run(spark, tables_dir)).select(*live.REJECT_COLUMNS)
+
+
+def hour_index(spark, tables_dir):
+    return live_job.read_hour_index(spark, live_run(spark, tables_dir))
+
+
+def trending_tags(spark, tables_dir):
+    return live_job.read_windows(spark, live_run(spark, tables_dir))
+
+
+def trending_tags_arrival_time(spark, tables_dir):
+    return live_job.read_windows(spark, live_run(spark, tables_dir, time_col="arrival_ts"))
+
+
+def trending_tags_split_tags(spark, tables_dir):
+    return live_job.read_windows(spark, live_run(spark, tables_dir, tag_sep=";"))
+
+
+def live_tag_counts(spark, tables_dir):
+    return live_job.read_snapshot(spark, live_run(spark, tables_dir))
+
+
+def live_tag_counts_with_zero(spark, tables_dir):
+    return live_job.read_snapshot(spark, live_run(spark, tables_dir), include_zero=True)
+
+
+def top_live_tags(spark, tables_dir):
+    snapshot = live_job.read_snapshot(spark, live_run(spark, tables_dir))
+    return lookups.top_live_tags(snapshot, DASHBOARD_ROWS)
+
+
+def latest_routed(spark, tables_dir):
+    out = live_run(spark, tables_dir)
+    routed = live_job.read_routed(spark, out)
+    return lookups.latest_routed(routed, live_job.read_hour_index(spark, out), DASHBOARD_ROWS)
+
+
+def _newest_day(archive: DataFrame) -> DataFrame:
+    return archive.agg(F.max("group_day").alias("group_day"))
+
+
+def latest_archived(spark, tables_dir):
+    archive = live_job.read_archive(spark, live_run(spark, tables_dir))
+    return lookups.latest_archived(archive, _newest_day(archive), DASHBOARD_ROWS)
+
+
+def compact_live_archive(spark, tables_dir):
+    out = live_run(spark, tables_dir)
+    archive = live_job.read_archive(spark, out)
+    day = _newest_day(archive).first()["group_day"]
+    return live_job.compact_archive_day(spark, out, day)
+
+
+def period_index(spark, tables_dir):
+    (p,) = _open(spark, tables_dir, "posts")
+    out = live_run(spark, tables_dir)
+    return live.period_index(trends.month_index(p), live_job.read_hour_index(spark, out))
+
+
+def list_periods(spark, tables_dir):
+    (p,) = _open(spark, tables_dir, "posts")
+    out = live_run(spark, tables_dir)
+    index = live.period_index(trends.month_index(p), live_job.read_hour_index(spark, out))
+    return lookups.list_periods(index, trends.MONTHLY_TABLE, DASHBOARD_ROWS)
+
+
+def replay_dump_as_stream(spark, tables_dir):
+    p, u = _open(spark, tables_dir, "posts", "users")
+    run = new_run_dir(spark, "replay")
+    feed.write_post_events(feed.publish_post_events(p), f"{run}/messages")
+    source = feed.text_post_stream(spark, f"{run}/messages")
+    queries = live_job.run_live_job(
+        spark, source, ex.tag_experts(p, u), f"{run}/tables", f"{run}/checkpoint",
+        trigger={"availableNow": True}, outputs=("routing",),
+    )
+    live_job.run_until_caught_up(queries)
+    return live_job.read_routed(spark, f"{run}/tables")
