@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tagwise.operators import experts as ex
 from tagwise.operators import faq, live, lookups, posts, trends
 from tagwise.plans import jobs
-from tagwise.streaming import live_job
+from tagwise.streaming import approx_trending, live_job
 from tagwise.session import new_run_dir, use_utc
 from tagwise.sources import dump, feed
 from tagwise.sources.lake import write_lake
@@ -364,3 +364,9 @@ def replay_dump_as_stream(spark, tables_dir):
     )
     live_job.run_until_caught_up(queries)
     return live_job.read_routed(spark, f"{run}/tables")
+
+
+def approx_trending_tags(spark, tables_dir):
+    use_utc(spark)
+    source = feed.landed_feed_stream(spark, tables_dir, file_glob="post_feed.parquet")
+    return approx_trending.approx_trending_tags(spark, source, new_run_dir(spark, "approx-trends"))

@@ -146,3 +146,33 @@ def test_published_lines_decode_back(spark):
     back = live.decode_post_events(feed_rows(spark, lines)).orderBy("id").collect()
     assert [r.title for r in back] == ["Why  and how now?", "re"]
     assert normalize(back[0].creation_date) == "2024-05-01T08:00:00.123000"
+
+
+def test_approx_trending_bounds(spark):
+    from tagwise.streaming import approx_trending
+
+    # Made-up burst: many tags in one window, so a two-counter summary must cut.
+    burst = [f"q{i},1,,2024-01-02 00:00:0{i % 10}.000,t{i % 7},Burst,"
+             for i in range(40)] + ["z1,1,,2024-01-02 00:01:00.000,t0,Tail,"]
+    lines = LINES + burst
+    counters = 2
+    root = f"{shared_root(spark)}/test-approx-{uuid.uuid4().hex}"
+    land(spark, f"{root}/landed", lines)
+    source = feed.landed_feed_stream(spark, f"{root}/landed/*", max_files_per_trigger=7)
+    got_df = approx_trending.approx_trending_tags(spark, source, f"{root}/out", counters=counters)
+    got = {(r.window_start, r.name): r["count"] for r in got_df.collect()}
+
+    counts, limit = brute_force_windows(lines)
+    totals = {}
+    for (start, _), (_, hi) in counts.items():
+        totals[start] = totals.get(start, 0) + hi
+    per_window = {}
+    for (start, tag), n in got.items():
+        per_window[start] = per_window.get(start, 0) + 1
+        lo, hi = counts[(start, tag)]
+        assert start + dt.timedelta(seconds=20) <= limit
+        assert hi > 0 and lo - totals[start] / (counters + 1) <= n <= hi
+    assert max(per_window.values()) <= counters
+    for (start, tag), (lo, hi) in counts.items():
+        if start + dt.timedelta(seconds=20) <= limit and lo > totals[start] / (counters + 1):
+            assert (start, tag) in got
