@@ -208,14 +208,6 @@ def window_counts(events: DataFrame, window: str = WINDOW, slide: str = SLIDE) -
     )
 
 
-def completed_windows(counts: DataFrame, events: DataFrame, lateness_seconds: int = 10) -> DataFrame:
-    """Windows ending at or before the greatest event time minus the lateness."""
-    limit = events.agg(
-        (F.max("event_time") - F.make_interval(secs=F.lit(lateness_seconds))).alias("_limit")
-    )
-    return counts.join(limit, F.col("window_end") <= F.col("_limit"), "left_semi")
-
-
 def live_tag_counts(windows: DataFrame, include_zero: bool = False, seen: DataFrame | None = None) -> DataFrame:
     """The trending snapshot: tag counts of the newest reported window.
 
@@ -223,8 +215,9 @@ def live_tag_counts(windows: DataFrame, include_zero: bool = False, seen: DataFr
     every tag of ``seen`` (default: the tags of all given windows) missing from
     the newest window is added at count 0.
     """
-    newest = windows.agg(F.max("window_end").alias("rundate"))
-    current = windows.join(newest, F.col("window_end") == F.col("rundate")).select(
+    newest = windows.groupBy(F.lit(1).alias("_k")).agg(F.max("window_end").alias("rundate"))
+    keyed = windows.withColumn("_k", F.lit(1))
+    current = keyed.join(newest, "_k").filter(F.col("window_end") == F.col("rundate")).select(
         "rundate", "name", F.col("count").cast("long")
     )
     if not include_zero:
@@ -232,7 +225,8 @@ def live_tag_counts(windows: DataFrame, include_zero: bool = False, seen: DataFr
     names = (seen if seen is not None else windows).select("name").distinct()
     zeros = (
         names.join(current.select("name"), "name", "left_anti")
-        .join(newest, how="inner", on=F.col("rundate").isNotNull())
+        .withColumn("_k", F.lit(1))
+        .join(newest, "_k")
         .select("rundate", "name", F.lit(0).cast("long").alias("count"))
     )
     return current.unionByName(zeros)
