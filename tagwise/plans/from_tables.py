@@ -22,6 +22,11 @@ from tagwise.sources.lake import write_lake
 
 DASHBOARD_ROWS = 10
 
+# Live outputs a single read needs; the whole live job keeps all of them.
+ROUTING = ("routing",)
+ARCHIVE = ("archive",)
+TRENDS = ("trends",)
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of the folder."""
@@ -278,48 +283,48 @@ def run_live_job(spark, tables_dir):
 
 
 def route_live_questions(spark, tables_dir):
-    return live_job.read_routed(spark, live_run(spark, tables_dir))
+    return live_job.read_routed(spark, live_run(spark, tables_dir, outputs=ROUTING))
 
 
 def archive_live_posts(spark, tables_dir):
-    return live_job.read_archive(spark, live_run(spark, tables_dir))
+    return live_job.read_archive(spark, live_run(spark, tables_dir, outputs=ARCHIVE))
 
 
 def live_rejects(spark, tables_dir):
-    return live_job.read_rejects(spark, live_run(spark, tables_dir)).select(*live.REJECT_COLUMNS)
+    return live_job.read_rejects(spark, live_run(spark, tables_dir, outputs=("rejects",))).select(*live.REJECT_COLUMNS)
 
 
 def hour_index(spark, tables_dir):
-    return live_job.read_hour_index(spark, live_run(spark, tables_dir))
+    return live_job.read_hour_index(spark, live_run(spark, tables_dir, outputs=ROUTING))
 
 
 def trending_tags(spark, tables_dir):
-    return live_job.read_windows(spark, live_run(spark, tables_dir))
+    return live_job.read_windows(spark, live_run(spark, tables_dir, outputs=TRENDS))
 
 
 def trending_tags_arrival_time(spark, tables_dir):
-    return live_job.read_windows(spark, live_run(spark, tables_dir, time_col="arrival_ts"))
+    return live_job.read_windows(spark, live_run(spark, tables_dir, time_col="arrival_ts", outputs=TRENDS))
 
 
 def trending_tags_split_tags(spark, tables_dir):
-    return live_job.read_windows(spark, live_run(spark, tables_dir, tag_sep=";"))
+    return live_job.read_windows(spark, live_run(spark, tables_dir, tag_sep=";", outputs=TRENDS))
 
 
 def live_tag_counts(spark, tables_dir):
-    return live_job.read_snapshot(spark, live_run(spark, tables_dir))
+    return live_job.read_snapshot(spark, live_run(spark, tables_dir, outputs=TRENDS))
 
 
 def live_tag_counts_with_zero(spark, tables_dir):
-    return live_job.read_snapshot(spark, live_run(spark, tables_dir), include_zero=True)
+    return live_job.read_snapshot(spark, live_run(spark, tables_dir, outputs=TRENDS), include_zero=True)
 
 
 def top_live_tags(spark, tables_dir):
-    snapshot = live_job.read_snapshot(spark, live_run(spark, tables_dir))
+    snapshot = live_job.read_snapshot(spark, live_run(spark, tables_dir, outputs=TRENDS))
     return lookups.top_live_tags(snapshot, DASHBOARD_ROWS)
 
 
 def latest_routed(spark, tables_dir):
-    out = live_run(spark, tables_dir)
+    out = live_run(spark, tables_dir, outputs=ROUTING)
     routed = live_job.read_routed(spark, out)
     return lookups.latest_routed(routed, live_job.read_hour_index(spark, out), DASHBOARD_ROWS)
 
@@ -329,12 +334,12 @@ def _newest_day(archive: DataFrame) -> DataFrame:
 
 
 def latest_archived(spark, tables_dir):
-    archive = live_job.read_archive(spark, live_run(spark, tables_dir))
+    archive = live_job.read_archive(spark, live_run(spark, tables_dir, outputs=ARCHIVE))
     return lookups.latest_archived(archive, _newest_day(archive), DASHBOARD_ROWS)
 
 
 def compact_live_archive(spark, tables_dir):
-    out = live_run(spark, tables_dir)
+    out = live_run(spark, tables_dir, outputs=ARCHIVE)
     archive = live_job.read_archive(spark, out)
     day = _newest_day(archive).first()["group_day"]
     return live_job.compact_archive_day(spark, out, day)
@@ -342,13 +347,13 @@ def compact_live_archive(spark, tables_dir):
 
 def period_index(spark, tables_dir):
     (p,) = _open(spark, tables_dir, "posts")
-    out = live_run(spark, tables_dir)
+    out = live_run(spark, tables_dir, outputs=ROUTING)
     return live.period_index(trends.month_index(p), live_job.read_hour_index(spark, out))
 
 
 def list_periods(spark, tables_dir):
     (p,) = _open(spark, tables_dir, "posts")
-    out = live_run(spark, tables_dir)
+    out = live_run(spark, tables_dir, outputs=ROUTING)
     index = live.period_index(trends.month_index(p), live_job.read_hour_index(spark, out))
     return lookups.list_periods(index, trends.MONTHLY_TABLE, DASHBOARD_ROWS)
 

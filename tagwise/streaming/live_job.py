@@ -199,18 +199,20 @@ def run_live_job(
     """
     out = LiveTables(out_root)
     writer = writer_label(checkpoint_root)
-    lists = save_expert_lists(spark, experts, out)
+    lists = save_expert_lists(spark, experts, out) if "routing" in outputs else None
     trig = trigger or {"processingTime": "5 seconds"}
 
-    records = (
-        feed.writeStream.queryName(f"records-{writer}")
-        .option("checkpointLocation", f"{checkpoint_root}/records")
-        .foreachBatch(lambda df, bid: record_batch(df, bid, lists, out, writer, outputs))
-        .trigger(**trig)
-        .start()
-    )
+    started = []
+    if set(outputs) & {"rejects", "archive", "routing"}:
+        started.append(
+            feed.writeStream.queryName(f"records-{writer}")
+            .option("checkpointLocation", f"{checkpoint_root}/records")
+            .foreachBatch(lambda df, bid: record_batch(df, bid, lists, out, writer, outputs))
+            .trigger(**trig)
+            .start()
+        )
     if "trends" not in outputs:
-        return [records]
+        return started
     windows = trending_stream(live.decode_post_events(feed), window, slide, lateness, time_col, tag_sep)
     trends = (
         windows.writeStream.queryName(f"trends-{writer}")
@@ -220,7 +222,7 @@ def run_live_job(
         .trigger(**trig)
         .start()
     )
-    return [records, trends]
+    return started + [trends]
 
 
 def run_until_caught_up(queries: list[StreamingQuery]) -> None:
