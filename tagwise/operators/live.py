@@ -37,21 +37,29 @@ def decode_post_events(feed: DataFrame) -> DataFrame:
     quoting or trimming. A message is valid with at least six fields and a
     readable UTC time in field 4; field 7 is null when missing. Invalid rows
     keep ``raw`` and carry nulls in the seven fields.
+
+    The split and the time are produced by a generator, which filters on
+    the decoded fields cannot be pushed below, so each row is split and
+    parsed once however many fields and filters use them.
     """
+    meta = ["source_partition", "source_offset", "arrival_ts"]
     fields = split_fields("line")
-    created = feed_time(F.get(fields, 3))
-    valid = (F.size(fields) >= 6) & created.isNotNull()
-    return feed.select(
-        "source_partition", "source_offset", "arrival_ts",
-        F.col("line").alias("raw"),
-        F.coalesce(valid, F.lit(False)).alias("is_valid"),
-        F.when(valid, F.get(fields, 0)).alias("id"),
-        F.when(valid, F.get(fields, 1)).alias("post_type_id"),
-        F.when(valid, F.get(fields, 2)).alias("parent_id"),
-        F.when(valid, created).alias("creation_date"),
-        F.when(valid, F.get(fields, 4)).alias("tags"),
-        F.when(valid, F.get(fields, 5)).alias("title"),
-        F.when(valid, F.get(fields, 6)).alias("accepted_answer_id"),
+    parsed = F.struct(fields.alias("_f"), feed_time(F.get(fields, 3)).alias("_t"))
+    timed = feed.select(*meta, F.col("line").alias("raw"), F.inline(F.array(parsed)))
+    flagged = timed.select(
+        *meta, "raw", "_f", "_t",
+        F.coalesce((F.size("_f") >= 6) & F.col("_t").isNotNull(), F.lit(False)).alias("is_valid"),
+    )
+    valid = F.col("is_valid")
+    return flagged.select(
+        *meta, "raw", "is_valid",
+        F.when(valid, F.get("_f", 0)).alias("id"),
+        F.when(valid, F.get("_f", 1)).alias("post_type_id"),
+        F.when(valid, F.get("_f", 2)).alias("parent_id"),
+        F.when(valid, F.col("_t")).alias("creation_date"),
+        F.when(valid, F.get("_f", 4)).alias("tags"),
+        F.when(valid, F.get("_f", 5)).alias("title"),
+        F.when(valid, F.get("_f", 6)).alias("accepted_answer_id"),
     )
 
 
@@ -213,21 +221,19 @@ def live_tag_counts(windows: DataFrame, include_zero: bool = False, seen: DataFr
 
     Columns: rundate (the window's end), name, count. With ``include_zero``
     every tag of ``seen`` (default: the tags of all given windows) missing from
-    the newest window is added at count 0.
+    the newest window is added at count 0. The newest window end is read as
+    one value first, so the snapshot is a plain filter of the windows.
     """
-    newest = windows.groupBy(F.lit(1).alias("_k")).agg(F.max("window_end").alias("rundate"))
-    keyed = windows.withColumn("_k", F.lit(1))
-    current = keyed.join(newest, "_k").filter(F.col("window_end") == F.col("rundate")).select(
-        "rundate", "name", F.col("count").cast("long")
+    newest = windows.agg(F.max("window_end").alias("rundate")).first()["rundate"]
+    rundate = F.lit(newest).cast("timestamp").alias("rundate")
+    current = windows.filter(F.col("window_end") == F.lit(newest).cast("timestamp")).select(
+        rundate, "name", F.col("count").cast("long")
     )
     if not include_zero:
         return current
     names = (seen if seen is not None else windows).select("name").distinct()
-    zeros = (
-        names.join(current.select("name"), "name", "left_anti")
-        .withColumn("_k", F.lit(1))
-        .join(newest, "_k")
-        .select("rundate", "name", F.lit(0).cast("long").alias("count"))
+    zeros = names.join(current.select("name"), "name", "left_anti").select(
+        rundate, "name", F.lit(0).cast("long").alias("count")
     )
     return current.unionByName(zeros)
 

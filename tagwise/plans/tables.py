@@ -43,6 +43,11 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty DataFrame of ``schema``, built without any Python-side rows."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def new_version() -> str:
     """A version label that sorts by write time and is unique across writers."""
     return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
@@ -71,7 +76,7 @@ def read_replaced(spark: SparkSession, path: str, schema: T.StructType | None =
     if version is None:
         if schema is None:
             raise FileNotFoundError(f"no committed version under {path}")
-        return spark.createDataFrame([], schema)
+        return empty_frame(spark, schema)
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(f"{path}/version={version}")
 
@@ -99,7 +104,7 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType, partition
         + [T.StructField("batch", T.StringType())]
     )
     if not path_exists(spark, path):
-        return spark.createDataFrame([], full).drop("batch")
+        return empty_frame(spark, full).drop("batch")
     return (
         spark.read.schema(full)
         .option("basePath", path)

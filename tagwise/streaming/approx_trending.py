@@ -46,7 +46,7 @@ def _previous(spark: SparkSession, path: str, batch_id: int, schema: T.StructTyp
     ]
     earlier = [v for v in versions if int(v) < batch_id]
     if not earlier:
-        return spark.createDataFrame([], schema)
+        return tables.empty_frame(spark, schema)
     return spark.read.schema(schema).parquet(f"{path}/version={max(earlier, key=int)}")
 
 

@@ -144,21 +144,26 @@ def record_batch(
 
 
 def trend_batch(windows: DataFrame, batch_id: int, out: LiveTables, writer: str) -> None:
-    """Record the windows a batch emits, and replace the trending snapshot if any were emitted."""
+    """Record the windows a batch emits, and replace the trending snapshot if any were emitted.
+
+    The windows are written first and the snapshots built from the written
+    batch, so the streaming plan runs once and its lineage ends there.
+    """
     spark = windows.sparkSession
-    emitted = windows.persist()
-    try:
-        if emitted.isEmpty():
-            return
-        tables.write_batch(emitted, out.windows, batch_label(writer, batch_id))
-        tables.replace_table(live.live_tag_counts(emitted), out.snapshot)
-        earlier = tables.read_replaced(spark, out.snapshot_with_zero, SNAPSHOT_SCHEMA).select("name")
-        seen = earlier.unionByName(emitted.select("name"))
-        tables.replace_table(
-            live.live_tag_counts(emitted, include_zero=True, seen=seen), out.snapshot_with_zero
-        )
-    finally:
-        emitted.unpersist()
+    label = batch_label(writer, batch_id)
+    tables.write_batch(windows, out.windows, label)
+    written = f"{out.windows}/batch={label}"
+    if not tables.path_exists(spark, written):
+        return
+    emitted = spark.read.schema(WINDOWS_SCHEMA).parquet(written)
+    if emitted.isEmpty():
+        return
+    tables.replace_table(live.live_tag_counts(emitted), out.snapshot)
+    earlier = tables.read_replaced(spark, out.snapshot_with_zero, SNAPSHOT_SCHEMA).select("name")
+    seen = earlier.unionByName(emitted.select("name"))
+    tables.replace_table(
+        live.live_tag_counts(emitted, include_zero=True, seen=seen), out.snapshot_with_zero
+    )
 
 
 def trending_stream(
