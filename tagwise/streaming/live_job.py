@@ -19,6 +19,7 @@ joins against the same list and the lineage stays short.
 from __future__ import annotations
 
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -91,10 +92,6 @@ class LiveTables:
     def snapshot(self) -> str:
         return f"{self.root}/live_tag_counts"
 
-    @property
-    def snapshot_with_zero(self) -> str:
-        return f"{self.root}/live_tag_counts_with_zero"
-
 
 def writer_label(checkpoint: str) -> str:
     """A label fixed by the checkpoint: batch ids restart with a new checkpoint, so must it."""
@@ -123,22 +120,36 @@ def record_batch(
     writer: str,
     outputs: tuple[str, ...] = ALL_OUTPUTS,
 ) -> None:
-    """Apply one micro-batch of feed rows to the rejects, archive, routing and hour index."""
+    """Apply one micro-batch of feed rows to the rejects, archive, routing and hour index.
+
+    The batch is decoded once and kept; the independent writes then run as
+    concurrent Spark jobs. The hour index is written only after the routed
+    rows it points to.
+    """
     label = batch_label(writer, batch_id)
     decoded = live.decode_post_events(batch).persist()
-    try:
-        if "rejects" in outputs:
-            tables.write_batch(live.live_rejects(decoded), out.rejects, label)
-        if "archive" in outputs:
-            tables.write_batch(live.archive_rows(decoded), out.archive, label, ["group_day"])
-        if "routing" not in outputs:
-            return
+
+    def rejects() -> None:
+        tables.write_batch(live.live_rejects(decoded), out.rejects, label)
+
+    def archive() -> None:
+        tables.write_batch(live.archive_rows(decoded), out.archive, label, ["group_day"])
+
+    def routing() -> None:
         routed = live.routed_rows(decoded, lists).persist()
         try:
             tables.write_batch(routed, out.routed, label, ["group_hour"])
             tables.write_batch(live.hour_index(routed), out.period_index, f"live-{label}")
         finally:
             routed.unpersist()
+
+    steps = [step for name, step in (("rejects", rejects), ("archive", archive), ("routing", routing))
+             if name in outputs]
+    try:
+        decoded.count()
+        with ThreadPoolExecutor(max_workers=len(steps) or 1) as pool:
+            for done in [pool.submit(step) for step in steps]:
+                done.result()
     finally:
         decoded.unpersist()
 
@@ -146,8 +157,10 @@ def record_batch(
 def trend_batch(windows: DataFrame, batch_id: int, out: LiveTables, writer: str) -> None:
     """Record the windows a batch emits, and replace the trending snapshot if any were emitted.
 
-    The windows are written first and the snapshots built from the written
-    batch, so the streaming plan runs once and its lineage ends there.
+    The windows are written first and the snapshot built from the written
+    batch, so the streaming plan runs once and its lineage ends there. The
+    snapshot keeps zero rows for tags seen in earlier windows; the plain
+    snapshot is its rows with a count above zero.
     """
     spark = windows.sparkSession
     label = batch_label(writer, batch_id)
@@ -156,14 +169,9 @@ def trend_batch(windows: DataFrame, batch_id: int, out: LiveTables, writer: str)
     if not tables.path_exists(spark, written):
         return
     emitted = spark.read.schema(WINDOWS_SCHEMA).parquet(written)
-    if emitted.isEmpty():
-        return
-    tables.replace_table(live.live_tag_counts(emitted), out.snapshot)
-    earlier = tables.read_replaced(spark, out.snapshot_with_zero, SNAPSHOT_SCHEMA).select("name")
+    earlier = tables.read_replaced(spark, out.snapshot, SNAPSHOT_SCHEMA).select("name")
     seen = earlier.unionByName(emitted.select("name"))
-    tables.replace_table(
-        live.live_tag_counts(emitted, include_zero=True, seen=seen), out.snapshot_with_zero
-    )
+    tables.replace_table(live.live_tag_counts(emitted, include_zero=True, seen=seen), out.snapshot)
 
 
 def trending_stream(
@@ -274,9 +282,8 @@ def read_windows(spark: SparkSession, out_root: str) -> DataFrame:
 
 def read_snapshot(spark: SparkSession, out_root: str, include_zero: bool = False) -> DataFrame:
     """The current trending snapshot (empty before the first window is emitted)."""
-    out = LiveTables(out_root)
-    path = out.snapshot_with_zero if include_zero else out.snapshot
-    return tables.read_replaced(spark, path, SNAPSHOT_SCHEMA)
+    rows = tables.read_replaced(spark, LiveTables(out_root).snapshot, SNAPSHOT_SCHEMA)
+    return rows if include_zero else rows.filter(F.col("count") > 0)
 
 
 def compact_archive_day(spark: SparkSession, out_root: str, day: str, version: str | None = None) -> DataFrame:
