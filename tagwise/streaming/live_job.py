@@ -239,9 +239,23 @@ def run_live_job(
 
 
 def run_until_caught_up(queries: list[StreamingQuery]) -> None:
-    """Wait for queries started with an ``availableNow`` trigger; re-raise any failure."""
+    """Wait for queries started with an ``availableNow`` trigger.
+
+    If one fails, the others are stopped before the failure is raised, so the
+    job can be started again from its checkpoints.
+    """
+    failure = None
+    for q in queries:
+        try:
+            q.awaitTermination()
+        except Exception as error:
+            failure = failure or error
+            for other in queries:
+                if other.isActive:
+                    other.stop()
+    if failure is not None:
+        raise failure
     for q in queries:
-        q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
 

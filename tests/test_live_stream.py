@@ -176,3 +176,34 @@ def test_approx_trending_bounds(spark):
     for (start, tag), (lo, hi) in counts.items():
         if start + dt.timedelta(seconds=20) <= limit and lo > totals[start] / (counters + 1):
             assert (start, tag) in got
+
+
+def test_failure_inside_a_batch_then_restart(spark, monkeypatch):
+    from tagwise.plans import tables
+
+    root = f"{shared_root(spark)}/test-live-{uuid.uuid4().hex}"
+    land(spark, f"{root}/once", LINES)
+    once = run(spark, f"{root}/once", f"{root}/a")
+
+    land(spark, f"{root}/landed", LINES)
+    real_write = tables.write_batch
+    calls = {"n": 0}
+
+    def failing_write(df, path, batch, partition_by=None):
+        # Fail the hour-index write of the fourth batch, after its routed rows landed.
+        if path.endswith("posts_data") and batch.endswith("000000000003"):
+            calls["n"] += 1
+            raise RuntimeError("simulated executor loss")
+        return real_write(df, path, batch, partition_by)
+
+    monkeypatch.setattr(tables, "write_batch", failing_write)
+    try:
+        run(spark, f"{root}/landed", f"{root}/b")
+    except Exception:
+        pass
+    assert calls["n"] == 1
+    monkeypatch.setattr(tables, "write_batch", real_write)
+    again = run(spark, f"{root}/landed", f"{root}/b")
+    for read in (live_job.read_archive, live_job.read_routed, live_job.read_rejects,
+                 live_job.read_hour_index, live_job.read_windows):
+        assert rows(read(spark, once)) == rows(read(spark, again)), read.__name__
