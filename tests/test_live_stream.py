@@ -207,3 +207,19 @@ def test_failure_inside_a_batch_then_restart(spark, monkeypatch):
     for read in (live_job.read_archive, live_job.read_routed, live_job.read_rejects,
                  live_job.read_hour_index, live_job.read_windows):
         assert rows(read(spark, once)) == rows(read(spark, again)), read.__name__
+
+
+def test_compaction_keeps_rows_and_later_batches(spark):
+    root = f"{shared_root(spark)}/test-live-{uuid.uuid4().hex}"
+    land(spark, f"{root}/landed", LINES[:8])
+    out = run(spark, f"{root}/landed", root)
+    before = rows(live_job.read_archive(spark, out))
+    copy = live_job.compact_archive_day(spark, out, "2024.01.02")
+    assert rows(copy) == sorted(r for r in before if r[0] == "2024.01.02")
+    assert rows(live_job.read_archive(spark, out)) == before
+    paths = live_job.archive_paths(spark, out, "2024.01.02")
+    assert len(paths) == 1 and "compacted-" in paths[0]
+    land(spark, f"{root}/landed", LINES[8:], start=8)
+    out = run(spark, f"{root}/landed", root)
+    decoded = live.decode_post_events(feed_rows(spark, LINES))
+    assert rows(live_job.read_archive(spark, out)) == rows(live.archive_live_posts(decoded))
