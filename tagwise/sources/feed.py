@@ -27,11 +27,16 @@ def kafka_post_stream(spark: SparkSession, brokers: str, topic: str, **options:
     )
     for key, value in options.items():
         reader = reader.option(key, value)
-    return reader.load().select(
+    return feed_from_kafka_records(reader.load())
+
+
+def feed_from_kafka_records(records: DataFrame) -> DataFrame:
+    """Kafka records (key, value, topic, partition, offset, timestamp, ...) as feed rows."""
+    return records.select(
         F.col("value").cast("string").alias("line"),
         F.col("timestamp").alias("arrival_ts"),
-        F.col("partition").alias("source_partition"),
-        F.col("offset").alias("source_offset"),
+        F.col("partition").cast("int").alias("source_partition"),
+        F.col("offset").cast("long").alias("source_offset"),
     )
 
 

@@ -223,3 +223,15 @@ def test_compaction_keeps_rows_and_later_batches(spark):
     out = run(spark, f"{root}/landed", root)
     decoded = live.decode_post_events(feed_rows(spark, LINES))
     assert rows(live_job.read_archive(spark, out)) == rows(live.archive_live_posts(decoded))
+
+
+def test_kafka_records_become_feed_rows(spark):
+    # A made-up record in the shape the Kafka source delivers.
+    records = spark.createDataFrame(
+        [(b"p1", LINES[0].encode("utf-8"), "posts", 3, 41, BASE, 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int",
+    )
+    rows_ = feed.feed_from_kafka_records(records).collect()
+    assert [tuple(r) for r in rows_] == [(LINES[0], BASE.replace(tzinfo=None), 3, 41)]
+    decoded = live.decode_post_events(feed.feed_from_kafka_records(records)).first()
+    assert decoded.is_valid and decoded.id == "p1"
