@@ -50,124 +50,148 @@ def _newest_month(monthly: DataFrame) -> DataFrame:
 
 
 def post_tags(spark, tables_dir):
+    """Posts at post-and-tag grain."""
     (p,) = _open(spark, tables_dir, "posts")
     return posts.post_tags(p)
 
 
 def question_tags(spark, tables_dir):
+    """Question rows at post-and-tag grain."""
     (p,) = _open(spark, tables_dir, "posts")
     return posts.question_tags(p)
 
 
 def unanswered_questions(spark, tables_dir):
+    """Questions without an accepted answer, at post-and-tag grain."""
     (p,) = _open(spark, tables_dir, "posts")
     return posts.unanswered_questions(p)
 
 
 def answered_posts(spark, tables_dir):
+    """Posts of any type naming an accepted answer, at post-and-tag grain."""
     (p,) = _open(spark, tables_dir, "posts")
     return posts.answered_posts(p)
 
 
 def stage_counts(spark, tables_dir):
+    """Row counts of each stage of the batch analysis."""
     p, u, t = _open(spark, tables_dir, "posts", "users", "tags")
     return posts.stage_counts(p, u, t)
 
 
 def tag_counts(spark, tables_dir):
+    """All-time tag figures from the dump, stamped with the fixed run time."""
     (t,) = _open(spark, tables_dir, "tags")
     return trends.tag_counts(t, trends.DEFAULT_RUN_TS)
 
 
 def tag_counts_by_month(spark, tables_dir):
+    """Questions per tag and calendar month."""
     (p,) = _open(spark, tables_dir, "posts")
     return trends.tag_counts_by_month(p)
 
 
 def month_index(spark, tables_dir):
+    """Months holding monthly counts, as period index rows."""
     (p,) = _open(spark, tables_dir, "posts")
     return trends.month_index(p)
 
 
 def year_range(spark, tables_dir):
+    """Every year from the newest indexed month to the oldest."""
     (p,) = _open(spark, tables_dir, "posts")
     return trends.year_range(trends.month_index(p))
 
 
 def faq_answered(spark, tables_dir):
+    """Per tag, answered posts holding the five greatest distinct view counts."""
     (p,) = _open(spark, tables_dir, "posts")
     return faq.faq_answered(p)
 
 
 def faq_unanswered(spark, tables_dir):
+    """Per tag, unanswered questions holding the five greatest distinct view counts."""
     (p,) = _open(spark, tables_dir, "posts")
     return faq.faq_unanswered(p)
 
 
 def accepted_answers(spark, tables_dir):
+    """Answered post-and-tag rows paired with the author of the accepted answer."""
     (p,) = _open(spark, tables_dir, "posts")
     return ex.accepted_answers(p)
 
 
 def accepted_answer_owners(spark, tables_dir):
+    """Accepted answers with their authors' display names."""
     p, u = _open(spark, tables_dir, "posts", "users")
     return ex.accepted_answer_owners(p, u)
 
 
 def tag_experts(spark, tables_dir):
+    """Display names with more than ten accepted answers per tag."""
     p, u = _open(spark, tables_dir, "posts", "users")
     return ex.tag_experts(p, u)
 
 
 def tag_experts_by_id(spark, tables_dir):
+    """Experts per tag counted by user id."""
     p, u = _open(spark, tables_dir, "posts", "users")
     return ex.tag_experts_by_id(p, u)
 
 
 def tag_expert_lists(spark, tables_dir):
+    """Each tag's expert names as one comma-joined text."""
     p, u = _open(spark, tables_dir, "posts", "users")
     return ex.tag_expert_lists(ex.tag_experts(p, u))
 
 
 def top_tags(spark, tables_dir):
+    """The ten most used tags of all time."""
     (t,) = _open(spark, tables_dir, "tags")
     return lookups.top_tags(trends.tag_counts(t, trends.DEFAULT_RUN_TS), DASHBOARD_ROWS)
 
 
 def tag_lookup(spark, tables_dir):
+    """The all-time figure of the most used tag, looked up by its exact name."""
     (t,) = _open(spark, tables_dir, "tags")
     counts = trends.tag_counts(t, trends.DEFAULT_RUN_TS)
     return lookups.tag_lookup(counts, _top_tag(t), DASHBOARD_ROWS)
 
 
 def top_tags_for_month(spark, tables_dir):
+    """The ten most asked-about tags of the newest month."""
     (p,) = _open(spark, tables_dir, "posts")
     monthly = trends.tag_counts_by_month(p)
     return lookups.top_tags_for_month(monthly, _newest_month(monthly), n=DASHBOARD_ROWS)
 
 
 def month_tags_json(spark, tables_dir):
+    """The newest month's top tags as the web API's JSON document."""
     (p,) = _open(spark, tables_dir, "posts")
     monthly = trends.tag_counts_by_month(p)
     return lookups.month_tags_json(monthly, _newest_month(monthly), n=DASHBOARD_ROWS)
 
 
 def top_answered(spark, tables_dir):
+    """The most used tag's ten most viewed answered posts."""
     p, t = _open(spark, tables_dir, "posts", "tags")
     return lookups.top_answered(faq.faq_answered(p), _top_tag(t), DASHBOARD_ROWS)
 
 
 def top_unanswered(spark, tables_dir):
+    """The most used tag's ten most viewed unanswered questions."""
     p, t = _open(spark, tables_dir, "posts", "tags")
     return lookups.top_unanswered(faq.faq_unanswered(p), _top_tag(t), DASHBOARD_ROWS)
 
 
 def top_experts(spark, tables_dir):
+    """The most used tag's top ten experts."""
     p, u, t = _open(spark, tables_dir, "posts", "users", "tags")
     return lookups.top_experts(ex.tag_experts(p, u), _top_tag(t), DASHBOARD_ROWS)
 
 
 def tag_profiles(spark, tables_dir):
+    """The tag dashboard: top 20 tags with their FAQ lists and experts."""
     p, u, t = _open(spark, tables_dir, "posts", "users", "tags")
     return lookups.tag_profiles(
         trends.tag_counts(t, trends.DEFAULT_RUN_TS),
@@ -178,6 +202,7 @@ def tag_profiles(spark, tables_dir):
 
 
 def api_json(spark, tables_dir):
+    """The web API's top-tags answer as a JSON document."""
     (t,) = _open(spark, tables_dir, "tags")
     counts = trends.tag_counts(t, trends.DEFAULT_RUN_TS)
     return lookups.api_json("tags", tag_counts=counts, n=DASHBOARD_ROWS)
@@ -196,39 +221,46 @@ def _ingested(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 
 def ingest_posts_dump(spark, tables_dir):
+    """Ingest the posts dump into a new posts lake table and read it back."""
     use_utc(spark)
     return _ingested(spark, dump.ingest_posts(_dump_lines(spark, tables_dir, "posts")), "posts")
 
 
 def ingest_posts_drop_bad_numbers(spark, tables_dir):
+    """Posts ingestion that drops lines with non-numeric counters."""
     use_utc(spark)
     lines = _dump_lines(spark, tables_dir, "posts")
     return _ingested(spark, dump.ingest_posts(lines, on_bad_number="drop"), "posts")
 
 
 def ingest_users_dump(spark, tables_dir):
+    """Ingest the users dump into a new users lake table and read it back."""
     use_utc(spark)
     return _ingested(spark, dump.ingest_users(_dump_lines(spark, tables_dir, "users")), "users")
 
 
 def ingest_tags_dump(spark, tables_dir):
+    """Ingest the tags dump into a new tags lake table and read it back."""
     use_utc(spark)
     return _ingested(spark, dump.ingest_tags(_dump_lines(spark, tables_dir, "tags")), "tags")
 
 
 def ingest_dump(spark, tables_dir):
+    """Ingest all three dumps into new lake tables; returns their sizes."""
     use_utc(spark)
     lines = [_dump_lines(spark, tables_dir, n) for n in ("tags", "users", "posts")]
     return jobs.ingest_dump(spark, *lines, new_run_dir(spark, "lake"))
 
 
 def dump_line_rejects(spark, tables_dir):
+    """Dump lines that ingestion skips, per dump."""
     use_utc(spark)
     lines = [_dump_lines(spark, tables_dir, n) for n in ("posts", "users", "tags")]
     return dump.dump_line_rejects(*lines)
 
 
 def analyze_dump(spark, tables_dir):
+    """Write every serving table into a new folder; returns the stage counts."""
     p, u, t = _open(spark, tables_dir, "posts", "users", "tags")
     out = new_run_dir(spark, "serving")
     counts = jobs.analyze_dump(spark, p, u, t, out, trends.DEFAULT_RUN_TS)
@@ -236,12 +268,14 @@ def analyze_dump(spark, tables_dir):
 
 
 def dump_to_tag_profiles(spark, tables_dir):
+    """From the raw dumps to the tag dashboard in one run."""
     use_utc(spark)
     lines = [_dump_lines(spark, tables_dir, n) for n in ("tags", "users", "posts")]
     return jobs.dump_to_tag_profiles(spark, *lines, new_run_dir(spark, "dump-profiles"))
 
 
 def publish_post_events(spark, tables_dir):
+    """Posts as feed messages, also written as text files."""
     (p,) = _open(spark, tables_dir, "posts")
     events = feed.publish_post_events(p)
     folder = new_run_dir(spark, "published")
@@ -250,16 +284,19 @@ def publish_post_events(spark, tables_dir):
 
 
 def decode_post_events(spark, tables_dir):
+    """Feed messages decoded into live posts, malformed ones marked."""
     (f,) = _open(spark, tables_dir, "post_feed")
     return live.decode_post_events(f)
 
 
 def match_experts(spark, tables_dir):
+    """Each live question paired with every expert of its tag."""
     f, p, u = _open(spark, tables_dir, "post_feed", "posts", "users")
     return live.match_experts(live.decode_post_events(f), ex.tag_experts(p, u))
 
 
 def route_questions(spark, tables_dir):
+    """Each live question id with the union of its experts."""
     f, p, u = _open(spark, tables_dir, "post_feed", "posts", "users")
     lists = ex.expert_lists(ex.tag_experts(p, u))
     return live.route_questions(live.decode_post_events(f), lists)
@@ -279,51 +316,63 @@ def live_run(spark: SparkSession, tables_dir: str, **options) -> str:
 
 
 def run_live_job(spark, tables_dir):
+    """The whole live job over the feed; returns the hourly routed table."""
     return live_job.read_routed(spark, live_run(spark, tables_dir))
 
 
 def route_live_questions(spark, tables_dir):
+    """The hourly routed table kept by the live job."""
     return live_job.read_routed(spark, live_run(spark, tables_dir, outputs=ROUTING))
 
 
 def archive_live_posts(spark, tables_dir):
+    """The day archive kept by the live job."""
     return live_job.read_archive(spark, live_run(spark, tables_dir, outputs=ARCHIVE))
 
 
 def live_rejects(spark, tables_dir):
+    """The quarantine of undecodable feed messages kept by the live job."""
     return live_job.read_rejects(spark, live_run(spark, tables_dir, outputs=("rejects",))).select(*live.REJECT_COLUMNS)
 
 
 def hour_index(spark, tables_dir):
+    """Hours holding routed questions, from the live job's period index."""
     return live_job.read_hour_index(spark, live_run(spark, tables_dir, outputs=ROUTING))
 
 
 def trending_tags(spark, tables_dir):
+    """Trending windows by event time, as the live job emits them."""
     return live_job.read_windows(spark, live_run(spark, tables_dir, outputs=TRENDS))
 
 
 def trending_tags_arrival_time(spark, tables_dir):
+    """Trending windows by arrival time."""
     return live_job.read_windows(spark, live_run(spark, tables_dir, time_col="arrival_ts", outputs=TRENDS))
 
 
 def trending_tags_split_tags(spark, tables_dir):
+    """Trending windows counting each tag of a 'a;b' field."""
     return live_job.read_windows(spark, live_run(spark, tables_dir, tag_sep=";", outputs=TRENDS))
 
 
 def live_tag_counts(spark, tables_dir):
+    """The trending snapshot of the newest emitted window."""
     return live_job.read_snapshot(spark, live_run(spark, tables_dir, outputs=TRENDS))
 
 
 def live_tag_counts_with_zero(spark, tables_dir):
+    """The trending snapshot with earlier tags at zero."""
     return live_job.read_snapshot(spark, live_run(spark, tables_dir, outputs=TRENDS), include_zero=True)
 
 
 def top_live_tags(spark, tables_dir):
+    """The ten top tags of the trending snapshot."""
     snapshot = live_job.read_snapshot(spark, live_run(spark, tables_dir, outputs=TRENDS))
     return lookups.top_live_tags(snapshot, DASHBOARD_ROWS)
 
 
 def latest_routed(spark, tables_dir):
+    """The ten newest routed questions of the newest indexed hour."""
     out = live_run(spark, tables_dir, outputs=ROUTING)
     routed = live_job.read_routed(spark, out)
     return lookups.latest_routed(routed, live_job.read_hour_index(spark, out), DASHBOARD_ROWS)
@@ -334,11 +383,13 @@ def _newest_day(archive: DataFrame) -> DataFrame:
 
 
 def latest_archived(spark, tables_dir):
+    """The ten newest archived posts of the newest day."""
     archive = live_job.read_archive(spark, live_run(spark, tables_dir, outputs=ARCHIVE))
     return lookups.latest_archived(archive, _newest_day(archive), DASHBOARD_ROWS)
 
 
 def compact_live_archive(spark, tables_dir):
+    """Compact the newest day of the archive and return the compacted copy."""
     out = live_run(spark, tables_dir, outputs=ARCHIVE)
     archive = live_job.read_archive(spark, out)
     day = _newest_day(archive).first()["group_day"]
@@ -346,12 +397,14 @@ def compact_live_archive(spark, tables_dir):
 
 
 def period_index(spark, tables_dir):
+    """The shared period index: months and routed hours."""
     (p,) = _open(spark, tables_dir, "posts")
     out = live_run(spark, tables_dir, outputs=ROUTING)
     return live.period_index(trends.month_index(p), live_job.read_hour_index(spark, out))
 
 
 def list_periods(spark, tables_dir):
+    """The ten newest months of the period index."""
     (p,) = _open(spark, tables_dir, "posts")
     out = live_run(spark, tables_dir, outputs=ROUTING)
     index = live.period_index(trends.month_index(p), live_job.read_hour_index(spark, out))
@@ -359,6 +412,7 @@ def list_periods(spark, tables_dir):
 
 
 def replay_dump_as_stream(spark, tables_dir):
+    """Replay the dump's posts through the live routing as a stream."""
     p, u = _open(spark, tables_dir, "posts", "users")
     run = new_run_dir(spark, "replay")
     feed.write_post_events(feed.publish_post_events(p), f"{run}/messages")
@@ -372,6 +426,7 @@ def replay_dump_as_stream(spark, tables_dir):
 
 
 def approx_trending_tags(spark, tables_dir):
+    """Trending windows with bounded memory per window."""
     use_utc(spark)
     source = feed.landed_feed_stream(spark, tables_dir, file_glob="post_feed.parquet")
     return approx_trending.approx_trending_tags(spark, source, new_run_dir(spark, "approx-trends"))
