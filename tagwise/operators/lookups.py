@@ -336,3 +336,15 @@ TOP_UNANSWERED_SQL = _top_faq_sql(FAQ_UNANSWERED_SQL)
 TOP_EXPERTS_SQL = _top_experts_sql(TAG_EXPERTS_SQL)
 TOP_TAGS_FOR_MONTH_SQL = _top_tags_for_month_sql(TAG_COUNTS_BY_MONTH_SQL)
 TAG_PROFILES_SQL = _tag_profiles_sql(FAQ_ANSWERED_SQL, FAQ_UNANSWERED_SQL, TAG_EXPERTS_SQL)
+
+MONTH_TAGS_JSON_SQL = f"""
+WITH r AS ({TOP_TAGS_FOR_MONTH_SQL})
+SELECT to_json({{'tags': coalesce((SELECT list({{'name': name, 'count': count}} ORDER BY rank) FROM r),
+                               [])}})::VARCHAR AS json
+"""
+
+API_TAGS_JSON_SQL = f"""
+WITH r AS ({TOP_TAGS_SQL})
+SELECT to_json({{'tags': coalesce((SELECT list({{'id': id, 'name': name, 'count': count}} ORDER BY rank)
+                                 FROM r), [])}})::VARCHAR AS json
+"""

@@ -31,6 +31,8 @@ BATCH = {
     "top_unanswered": (ft.top_unanswered, lookups.TOP_UNANSWERED_SQL),
     "top_experts": (ft.top_experts, lookups.TOP_EXPERTS_SQL),
     "tag_profiles": (ft.tag_profiles, lookups.TAG_PROFILES_SQL),
+    "month_tags_json": (ft.month_tags_json, lookups.MONTH_TAGS_JSON_SQL),
+    "api_json": (ft.api_json, lookups.API_TAGS_JSON_SQL),
     "analyze_dump": (ft.analyze_dump, posts.STAGE_COUNTS_SQL),
     "publish_post_events": (ft.publish_post_events, feed.PUBLISH_POST_EVENTS_SQL),
     "decode_post_events": (ft.decode_post_events, live.DECODE_SQL),
