@@ -17,6 +17,7 @@ from tagwise.operators import faq, lookups, posts, trends
 from tagwise.plans import tables
 from tagwise.schemas import PERIOD_INDEX_SCHEMA
 from tagwise.sources import dump
+from tagwise.sources.dump import INGEST_POSTS_SQL, INGEST_TAGS_SQL, INGEST_USERS_SQL
 from tagwise.sources.lake import write_lake
 
 SERVING_TABLES = [
@@ -125,3 +126,17 @@ def dump_to_tag_profiles(
         tags,
         n,
     )
+
+
+def _over_ingested_sql(query_sql: str) -> str:
+    """``query_sql`` evaluated over tables ingested from the dumps instead of the lake."""
+    body = query_sql.strip().removeprefix("WITH ")
+    return f"""
+WITH posts AS ({INGEST_POSTS_SQL}),
+users AS ({INGEST_USERS_SQL}),
+tags AS ({INGEST_TAGS_SQL}),
+{body}"""
+
+
+# Reference SQL (DuckDB): the tag dashboard over tables ingested from the dumps.
+DUMP_TO_TAG_PROFILES_SQL = _over_ingested_sql(lookups.TAG_PROFILES_SQL)

@@ -5,7 +5,8 @@ from helpers import data_dir, diff, duckdb_rows, spark_rows
 
 from tagwise.operators import experts, faq, live, lookups, posts, trends
 from tagwise.plans import from_tables as ft
-from tagwise.sources import feed
+from tagwise.plans import jobs
+from tagwise.sources import dump, feed
 
 BATCH = {
     "post_tags": (ft.post_tags, posts.POST_TAGS_SQL),
@@ -33,6 +34,13 @@ BATCH = {
     "tag_profiles": (ft.tag_profiles, lookups.TAG_PROFILES_SQL),
     "month_tags_json": (ft.month_tags_json, lookups.MONTH_TAGS_JSON_SQL),
     "api_json": (ft.api_json, lookups.API_TAGS_JSON_SQL),
+    "ingest_posts_dump": (ft.ingest_posts_dump, dump.INGEST_POSTS_SQL),
+    "ingest_posts_drop_bad_numbers": (ft.ingest_posts_drop_bad_numbers, dump.INGEST_POSTS_DROP_BAD_NUMBERS_SQL),
+    "ingest_users_dump": (ft.ingest_users_dump, dump.INGEST_USERS_SQL),
+    "ingest_tags_dump": (ft.ingest_tags_dump, dump.INGEST_TAGS_SQL),
+    "ingest_dump": (ft.ingest_dump, dump.INGEST_DUMP_SQL),
+    "dump_line_rejects": (ft.dump_line_rejects, dump.DUMP_LINE_REJECTS_SQL),
+    "dump_to_tag_profiles": (ft.dump_to_tag_profiles, jobs.DUMP_TO_TAG_PROFILES_SQL),
     "analyze_dump": (ft.analyze_dump, posts.STAGE_COUNTS_SQL),
     "publish_post_events": (ft.publish_post_events, feed.PUBLISH_POST_EVENTS_SQL),
     "decode_post_events": (ft.decode_post_events, live.DECODE_SQL),
