@@ -138,6 +138,34 @@ def route_questions(decoded: DataFrame, lists: DataFrame) -> DataFrame:
     )
 
 
+def route_questions_top_experts(decoded: DataFrame, experts: DataFrame, n: int = 3) -> DataFrame:
+    """Each live question id with the ``n`` best experts of its tag, best first.
+
+    Experts rank by accepted answers, then name descending. The cut is a
+    per-tag window limit, so the join sees at most ``n`` names per tag; the
+    least (creation_date, title, tags) of an id's rows supplies those columns.
+    Columns: group_hour, id, creation_date, title, tags, experts (joined by ',').
+    """
+    if not isinstance(n, int) or n < 1:
+        raise ValueError("n must be a positive integer")
+    order = Window.partitionBy("tag").orderBy(F.desc("ans_count"), F.desc("expert_name"))
+    best = (
+        experts.withColumn("_r", F.row_number().over(order))
+        .filter(F.col("_r") <= n)
+        .groupBy(F.col("tag").alias("tags"))
+        .agg(F.sort_array(F.collect_list(F.struct("_r", "expert_name"))).alias("_l"))
+        .select("tags", F.col("_l.expert_name").alias("names"))
+    )
+    first = live_questions(decoded).join(best, "tags").groupBy("id").agg(
+        F.min(F.struct("creation_date", "title", "tags", "names")).alias("_q")
+    )
+    return first.select(
+        hour_key("_q.creation_date").alias("group_hour"),
+        "id", "_q.creation_date", "_q.title", "_q.tags",
+        F.array_join("_q.names", ",").alias("experts"),
+    )
+
+
 def routed_rows(decoded: DataFrame, lists: DataFrame) -> DataFrame:
     """Questions with experts keyed by (group_hour, creation_date, id), names kept as arrays.
 
@@ -381,3 +409,16 @@ WITH replayed_feed AS (
   FROM ({publish_sql})),
 {routed.strip().removeprefix("WITH ")}
 """
+
+ROUTE_QUESTIONS_TOP_EXPERTS_SQL = f"""
+WITH d AS ({DECODE_SQL}), e AS ({TAG_EXPERTS_SQL}),
+b AS (SELECT tag, string_agg(expert_name, ',' ORDER BY ans_count DESC, expert_name DESC) AS experts
+      FROM (SELECT *, row_number() OVER (PARTITION BY tag ORDER BY ans_count DESC, expert_name DESC) AS r
+            FROM e) WHERE r <= 3 GROUP BY tag),
+q AS (SELECT d.id, d.creation_date, d.title, d.tags, b.experts,
+             row_number() OVER (PARTITION BY d.id ORDER BY d.creation_date, d.title, d.tags) AS rn
+      FROM d JOIN b ON b.tag = d.tags WHERE d.is_valid AND d.post_type_id = '1')
+SELECT strftime(creation_date AT TIME ZONE 'UTC', '%Y.%m.%d %H') AS group_hour, id, creation_date,
+       title, tags, experts
+FROM q WHERE rn = 1
+"""

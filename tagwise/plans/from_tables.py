@@ -302,6 +302,12 @@ def route_questions(spark, tables_dir):
     return live.route_questions(live.decode_post_events(f), lists)
 
 
+def route_questions_top_experts(spark, tables_dir):
+    """Each live question with the three best experts of its tag."""
+    f, p, u = _open(spark, tables_dir, "post_feed", "posts", "users")
+    return live.route_questions_top_experts(live.decode_post_events(f), ex.tag_experts(p, u), 3)
+
+
 def live_run(spark: SparkSession, tables_dir: str, **options) -> str:
     """Run the live job over the folder's feed until it has caught up; returns its output root."""
     p, u = _open(spark, tables_dir, "posts", "users")

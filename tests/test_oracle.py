@@ -46,6 +46,7 @@ BATCH = {
     "decode_post_events": (ft.decode_post_events, live.DECODE_SQL),
     "match_experts": (ft.match_experts, live.MATCH_EXPERTS_SQL),
     "route_questions": (ft.route_questions, live.ROUTE_QUESTIONS_SQL),
+    "route_questions_top_experts": (ft.route_questions_top_experts, live.ROUTE_QUESTIONS_TOP_EXPERTS_SQL),
 }
 
 LIVE = {
