@@ -402,19 +402,23 @@ def compact_live_archive(spark, tables_dir):
     return live_job.compact_archive_day(spark, out, day)
 
 
-def period_index(spark, tables_dir):
-    """The shared period index: months and routed hours."""
-    (p,) = _open(spark, tables_dir, "posts")
+def _shared_period_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the live routing and the batch analysis into one folder, so both write
+    the shared period index, and read the merged index back."""
+    p, u, t = _open(spark, tables_dir, "posts", "users", "tags")
     out = live_run(spark, tables_dir, outputs=ROUTING)
-    return live.period_index(trends.month_index(p), live_job.read_hour_index(spark, out))
+    jobs.analyze_dump(spark, p, u, t, out, trends.DEFAULT_RUN_TS).collect()
+    return jobs.read_period_index(spark, out)
+
+
+def period_index(spark, tables_dir):
+    """The shared period index: months written by the analysis, hours by the live job."""
+    return _shared_period_index(spark, tables_dir)
 
 
 def list_periods(spark, tables_dir):
-    """The ten newest months of the period index."""
-    (p,) = _open(spark, tables_dir, "posts")
-    out = live_run(spark, tables_dir, outputs=ROUTING)
-    index = live.period_index(trends.month_index(p), live_job.read_hour_index(spark, out))
-    return lookups.list_periods(index, trends.MONTHLY_TABLE, DASHBOARD_ROWS)
+    """The ten newest months of the shared period index."""
+    return lookups.list_periods(_shared_period_index(spark, tables_dir), trends.MONTHLY_TABLE, DASHBOARD_ROWS)
 
 
 def replay_dump_as_stream(spark, tables_dir):
