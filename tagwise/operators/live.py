@@ -82,20 +82,25 @@ def archive_rows(decoded: DataFrame) -> DataFrame:
     )
 
 
-def resolve_archive(rows: DataFrame) -> DataFrame:
-    """One row per (group_day, creation_date, id): the latest arrival supplies the other columns."""
-    newest = F.max_by(
-        F.struct(*ARCHIVE_COLUMNS[3:]),
-        F.struct("arrival_ts", "source_partition", "source_offset"),
-    )
+ARRIVAL_COLUMNS = ["arrival_ts", "source_partition", "source_offset"]
+
+
+def merge_archive(rows: DataFrame) -> DataFrame:
+    """Stored archive rows merged to one per (group_day, creation_date, id), arrival fields kept."""
+    others = [c for c in ARCHIVE_COLUMNS[3:]] + ARRIVAL_COLUMNS
+    newest = F.max_by(F.struct(*others), F.struct(*ARRIVAL_COLUMNS))
     return (
         rows.groupBy("group_day", "creation_date", "id")
         .agg(newest.alias("_v"))
-        .select("group_day", "id", "creation_date", "_v.*")
-        .select(*ARCHIVE_COLUMNS)
+        .select("group_day", "id", "creation_date", *[F.col(f"_v.{c}").alias(c) for c in others])
     )
 
 
+def resolve_archive(rows: DataFrame) -> DataFrame:
+    """One row per (group_day, creation_date, id): the latest arrival supplies the other columns."""
+    return merge_archive(rows).select(*ARCHIVE_COLUMNS)
+
+
 def archive_live_posts(decoded: DataFrame) -> DataFrame:
     """Every valid live post, questions and answers, once per key under its creation day."""
     return resolve_archive(archive_rows(decoded))
@@ -179,15 +184,19 @@ def routed_rows(decoded: DataFrame, lists: DataFrame) -> DataFrame:
     )
 
 
-def resolve_routed(rows: DataFrame) -> DataFrame:
-    """One row per (group_hour, creation_date, id): least (title, tags), union of expert names."""
+def merge_routed(rows: DataFrame) -> DataFrame:
+    """Stored routed rows merged to one per (group_hour, creation_date, id), names kept as an array."""
     merged = rows.groupBy("group_hour", "creation_date", "id").agg(
         F.min(F.struct("title", "tags")).alias("_first"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("names")))).alias("_names"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("names")))).alias("names"),
     )
-    return merged.select(
-        "group_hour", "id", "creation_date", "_first.title", "_first.tags",
-        F.array_join("_names", ",").alias("experts"),
+    return merged.select("group_hour", "id", "creation_date", "_first.title", "_first.tags", "names")
+
+
+def resolve_routed(rows: DataFrame) -> DataFrame:
+    """One row per (group_hour, creation_date, id): least (title, tags), union of expert names."""
+    return merge_routed(rows).select(
+        "group_hour", "id", "creation_date", "title", "tags", F.array_join("names", ",").alias("experts")
     )
 
 

@@ -260,44 +260,19 @@ def run_until_caught_up(queries: list[StreamingQuery]) -> None:
             raise q.exception()
 
 
-def archive_paths(spark: SparkSession, out_root: str, day: str | None = None) -> list[str]:
-    """The archive partitions a reader needs: per day, its newest compacted copy
-    and the batches that copy does not cover, or every batch if none."""
-    root = LiveTables(out_root).archive
-    days = [d for d in tables.list_subdirs(spark, root) if d.startswith("group_day=")]
-    if day is not None:
-        days = [d for d in days if d == f"group_day={day}"]
-    paths = []
-    for d in days:
-        batches = [b for b in tables.list_subdirs(spark, f"{root}/{d}") if b.startswith("batch=")]
-        manifest_root = f"{root}/_compactions/{d}"
-        version = tables.current_version(spark, manifest_root)
-        if version is None:
-            paths += [f"{root}/{d}/{b}" for b in batches]
-            continue
-        covered = {r.batch for r in spark.read.parquet(f"{manifest_root}/version={version}").collect()}
-        keep = [b for b in batches if b == f"batch=compacted-{version}" or b not in covered]
-        paths += [f"{root}/{d}/{b}" for b in keep]
-    return paths
-
-
 def read_archive(spark: SparkSession, out_root: str, day: str | None = None) -> DataFrame:
     """The day archive: one row per (group_day, creation_date, id), latest arrival winning.
 
-    With ``day`` only that day's partitions are listed and read.
+    With ``day`` only that day's partitions are listed and read; a compacted
+    day is read from its copy and any later batches.
     """
-    root = LiveTables(out_root).archive
-    paths = archive_paths(spark, out_root, day)
-    full = T.StructType(list(ARCHIVE_SCHEMA.fields) + [T.StructField("batch", S)])
-    if not paths:
-        return live.resolve_archive(tables.empty_frame(spark, full).drop("batch"))
-    rows = spark.read.schema(full).option("basePath", root).parquet(*paths).drop("batch")
+    rows = tables.read_partitions(spark, LiveTables(out_root).archive, ARCHIVE_SCHEMA, "group_day", day)
     return live.resolve_archive(rows)
 
 
-def read_routed(spark: SparkSession, out_root: str) -> DataFrame:
+def read_routed(spark: SparkSession, out_root: str, hour: str | None = None) -> DataFrame:
     """The hourly routed questions: one row per (group_hour, creation_date, id)."""
-    rows = tables.read_batches(spark, LiveTables(out_root).routed, ROUTED_SCHEMA, ["group_hour"])
+    rows = tables.read_partitions(spark, LiveTables(out_root).routed, ROUTED_SCHEMA, "group_hour", hour)
     return live.resolve_routed(rows)
 
 
@@ -330,34 +305,23 @@ def read_snapshot(spark: SparkSession, out_root: str, include_zero: bool = False
 
 
 def compact_archive_day(spark: SparkSession, out_root: str, day: str, version: str | None = None) -> DataFrame:
-    """Rewrite one day of the archive as a single resolved copy, and return that copy.
+    """Rewrite one closed day of the archive as a single merged copy, and return it.
 
-    The copy is written as its own batch partition of the day; then a manifest
-    naming the batch partitions it covers is committed. Readers that list the
-    day before the manifest lands read every batch, readers after it read the
-    copy and any later batches; both resolve to the same rows. Nothing is
-    deleted: covered partitions are left for a retention job.
+    Readers switch to the copy (plus any later batches of that day) once its
+    manifest is committed, and see the same rows before and after.
     """
-    out = LiveTables(out_root)
-    root = out.archive
-    version = version or tables.new_version()
-    covered = [b for b in tables.list_subdirs(spark, f"{root}/group_day={day}") if b.startswith("batch=")]
-    full = T.StructType(list(ARCHIVE_SCHEMA.fields) + [T.StructField("batch", S)])
-    keyed = spark.read.schema(full).option("basePath", root).parquet(*archive_paths(spark, out_root, day))
-    newest = F.max_by(
-        F.struct(*[c for c in ARCHIVE_SCHEMA.names if c not in ("group_day", "creation_date", "id")]),
-        F.struct("arrival_ts", "source_partition", "source_offset"),
-    )
-    resolved = (
-        keyed.groupBy("group_day", "creation_date", "id").agg(newest.alias("_v"))
-        .select("group_day", "id", "creation_date", "_v.*")
-        .select(*ARCHIVE_SCHEMA.names)
+    path = tables.compact_partition(
+        spark, LiveTables(out_root).archive, ARCHIVE_SCHEMA, "group_day", day, live.merge_archive, version
     )
-    label = f"compacted-{version}"
-    tables.write_batch(resolved, root, label, ["group_day"])
-    manifest = spark.createDataFrame([(b,) for b in covered] or [("",)], "batch string")
-    tables.replace_table(manifest, f"{root}/_compactions/group_day={day}", version=version)
-    path = f"{root}/group_day={day}/batch={label}"
     return spark.read.schema(ARCHIVE_SCHEMA).parquet(path).select(
         F.lit(day).alias("group_day"), *live.ARCHIVE_COLUMNS[1:]
     )
+
+
+def compact_routed_hour(spark: SparkSession, out_root: str, hour: str, version: str | None = None) -> DataFrame:
+    """Rewrite one closed hour of the routed table as a single merged copy, and return it."""
+    path = tables.compact_partition(
+        spark, LiveTables(out_root).routed, ROUTED_SCHEMA, "group_hour", hour, live.merge_routed, version
+    )
+    rows = spark.read.schema(ROUTED_SCHEMA).parquet(path).withColumn("group_hour", F.lit(hour))
+    return live.resolve_routed(rows)

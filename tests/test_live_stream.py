@@ -217,7 +217,9 @@ def test_compaction_keeps_rows_and_later_batches(spark):
     copy = live_job.compact_archive_day(spark, out, "2024.01.02")
     assert rows(copy) == sorted(r for r in before if r[0] == "2024.01.02")
     assert rows(live_job.read_archive(spark, out)) == before
-    paths = live_job.archive_paths(spark, out, "2024.01.02")
+    from tagwise.plans import tables
+
+    paths = tables.batch_paths(spark, live_job.LiveTables(out).archive, "group_day", "2024.01.02")
     assert len(paths) == 1 and "compacted-" in paths[0]
     land(spark, f"{root}/landed", LINES[8:], start=8)
     out = run(spark, f"{root}/landed", root)
@@ -235,3 +237,14 @@ def test_kafka_records_become_feed_rows(spark):
     assert [tuple(r) for r in rows_] == [(LINES[0], BASE.replace(tzinfo=None), 3, 41)]
     decoded = live.decode_post_events(feed.feed_from_kafka_records(records)).first()
     assert decoded.is_valid and decoded.id == "p1"
+
+
+
+def test_routed_hour_compaction(spark):
+    root = f"{shared_root(spark)}/test-live-{uuid.uuid4().hex}"
+    land(spark, f"{root}/landed", LINES)
+    out = run(spark, f"{root}/landed", root)
+    before = rows(live_job.read_routed(spark, out))
+    copy = live_job.compact_routed_hour(spark, out, "2024.01.02 00")
+    assert rows(copy) == sorted(r for r in before if r[0] == "2024.01.02 00")
+    assert rows(live_job.read_routed(spark, out)) == before
