@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagwise.functions.columns import feed_time_text, join_names, preview
+from tagwise.session import shared_root
 from tagwise.operators.experts import TAG_EXPERTS_SQL
 from tagwise.operators.faq import FAQ_ANSWERED_SQL, FAQ_UNANSWERED_SQL
 from tagwise.operators.trends import TAG_COUNTS_BY_MONTH_SQL
@@ -45,6 +46,9 @@ def ranked(df: DataFrame, order: list[Column], n: int | None = None) -> DataFram
     if n is not None:
         top = df.orderBy(*order).limit(n)
         return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(f"{shared_root(df.sparkSession)}/tagwise/checkpoints")
     spread = df.repartitionByRange(*order).sortWithinPartitions(*order).checkpoint()
     spread = spread.withColumn("_part", F.spark_partition_id())
     within = spread.withColumn(
