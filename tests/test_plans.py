@@ -53,3 +53,12 @@ def test_expert_counts_are_pre_aggregated(spark):
     text = plan(experts.tag_experts(p, u))
     assert text.count("HashAggregate") >= 4
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_no_python_evaluation(spark):
+    tables = data_dir("sf0.001")
+    for fn in (ft.tag_experts, ft.faq_answered, ft.tag_profiles, ft.stage_counts, ft.route_questions,
+               ft.decode_post_events, ft.month_tags_json, ft.dump_line_rejects):
+        text = plan(fn(spark, tables))
+        for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
+            assert node not in text, (fn.__name__, node)
