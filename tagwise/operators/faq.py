@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from tagwise.functions.columns import epoch_seconds
 from tagwise.operators.posts import answered_posts, unanswered_questions
 
-FAQ_COLUMNS = ["id", "tags", "creation_date", "cdate", "view_count", "title"]
-
-
 def top_distinct_views(candidates: DataFrame, ranks: int = 5) -> DataFrame:
     """Per tag, the rows holding the ``ranks`` greatest distinct view counts.
 

@@ -15,14 +15,9 @@ from tagwise.operators.experts import TAG_EXPERTS_SQL
 from tagwise.operators.lookups import HOURLY_TABLE
 from tagwise.operators.trends import MONTH_INDEX_SQL
 
-DECODED_COLUMNS = [
-    "source_partition", "source_offset", "arrival_ts", "raw", "is_valid",
-    "id", "post_type_id", "parent_id", "creation_date", "tags", "title", "accepted_answer_id",
-]
 ARCHIVE_COLUMNS = [
     "group_day", "id", "creation_date", "post_type_id", "accepted_answer_id", "parent_id", "title", "tags",
 ]
-ROUTED_COLUMNS = ["group_hour", "id", "creation_date", "title", "tags", "experts"]
 REJECT_COLUMNS = ["source_partition", "source_offset", "arrival_ts", "raw"]
 
 WINDOW = "20 seconds"

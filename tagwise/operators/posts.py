@@ -24,8 +24,6 @@ ANSWERED_COLUMNS = [
     "id", "post_type_id", "accepted_answer_id", "creation_date", "title", "view_count", "tags",
 ]
 
-STAGES = ["tags", "users", "posts", "questions", "unanswered", "answered", "accepted_answers"]
-
 
 def is_question() -> Column:
     return F.col("post_type_id") == "1"

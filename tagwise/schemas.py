@@ -30,9 +30,4 @@ FEED_SCHEMA = T.StructType([
     T.StructField("source_partition", T.IntegerType()), T.StructField("source_offset", L),
 ])
 
-# The seven fields of a live post, in message order.
-LIVE_POST_FIELDS = [
-    "id", "post_type_id", "parent_id", "creation_date", "tags", "title", "accepted_answer_id",
-]
-
 PERIOD_INDEX_SCHEMA = T.StructType([T.StructField("table_name", S), T.StructField("group_val", S)])
