@@ -16,7 +16,7 @@ from tagwise.operators import experts as ex
 from tagwise.operators import faq, live, lookups, posts, trends
 from tagwise.plans import jobs
 from tagwise.streaming import approx_trending, live_job
-from tagwise.session import new_run_dir, use_utc
+from tagwise.session import new_run_dir, streaming_session, use_utc
 from tagwise.sources import dump, feed
 from tagwise.sources.lake import write_lake
 
@@ -309,12 +309,18 @@ def route_questions_top_experts(spark, tables_dir):
 
 
 def live_run(spark: SparkSession, tables_dir: str, **options) -> str:
-    """Run the live job over the folder's feed until it has caught up; returns its output root."""
-    p, u = _open(spark, tables_dir, "posts", "users")
+    """Run the live job over the folder's feed until it has caught up; returns its output root.
+
+    The job runs in its own session, whose shuffle setting fixes the number of
+    state partitions of its streams.
+    """
+    use_utc(spark)
+    stream = streaming_session(spark)
+    p, u = (table(stream, tables_dir, n) for n in ("posts", "users"))
     run = new_run_dir(spark, "live")
-    source = feed.landed_feed_stream(spark, tables_dir, file_glob="post_feed.parquet")
+    source = feed.landed_feed_stream(stream, tables_dir, file_glob="post_feed.parquet")
     queries = live_job.run_live_job(
-        spark, source, ex.tag_experts(p, u), f"{run}/tables", f"{run}/checkpoint",
+        stream, source, ex.tag_experts(p, u), f"{run}/tables", f"{run}/checkpoint",
         trigger={"availableNow": True}, **options,
     )
     live_job.run_until_caught_up(queries)
@@ -423,12 +429,14 @@ def list_periods(spark, tables_dir):
 
 def replay_dump_as_stream(spark, tables_dir):
     """Replay the dump's posts through the live routing as a stream."""
-    p, u = _open(spark, tables_dir, "posts", "users")
+    use_utc(spark)
+    stream = streaming_session(spark)
+    p, u = (table(stream, tables_dir, n) for n in ("posts", "users"))
     run = new_run_dir(spark, "replay")
     feed.write_post_events(feed.publish_post_events(p), f"{run}/messages")
-    source = feed.text_post_stream(spark, f"{run}/messages")
+    source = feed.text_post_stream(stream, f"{run}/messages")
     queries = live_job.run_live_job(
-        spark, source, ex.tag_experts(p, u), f"{run}/tables", f"{run}/checkpoint",
+        stream, source, ex.tag_experts(p, u), f"{run}/tables", f"{run}/checkpoint",
         trigger={"availableNow": True}, outputs=("routing",),
     )
     live_job.run_until_caught_up(queries)
@@ -438,5 +446,8 @@ def replay_dump_as_stream(spark, tables_dir):
 def approx_trending_tags(spark, tables_dir):
     """Trending windows with bounded memory per window."""
     use_utc(spark)
-    source = feed.landed_feed_stream(spark, tables_dir, file_glob="post_feed.parquet")
-    return approx_trending.approx_trending_tags(spark, source, new_run_dir(spark, "approx-trends"))
+    stream = streaming_session(spark)
+    source = feed.landed_feed_stream(stream, tables_dir, file_glob="post_feed.parquet")
+    root = new_run_dir(spark, "approx-trends")
+    approx_trending.approx_trending_tags(stream, source, root)
+    return approx_trending.read_approx_windows(spark, root)
