@@ -98,7 +98,7 @@ def read_serving(spark: SparkSession, out_root: str, name: str) -> DataFrame:
 
 def read_period_index(spark: SparkSession, out_root: str) -> DataFrame:
     """The merged period index: one row per (table_name, group_val)."""
-    rows = tables.read_batches(spark, f"{out_root}/{PERIOD_INDEX}", PERIOD_INDEX_SCHEMA)
+    rows = tables.read_partitions(spark, f"{out_root}/{PERIOD_INDEX}", PERIOD_INDEX_SCHEMA)
     return rows.select("table_name", "group_val").distinct()
 
 

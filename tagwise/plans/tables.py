@@ -114,32 +114,38 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType, partition
     )
 
 
-def batch_paths(spark: SparkSession, root: str, part_col: str, value: str | None = None) -> list[str]:
+def _part_dirs(spark: SparkSession, root: str, part_col: str | None, value: str | None) -> list[str]:
+    """Relative folders holding batches: one per partition value, or the table root."""
+    if part_col is None:
+        return [""]
+    parts = [d for d in list_subdirs(spark, root) if d.startswith(f"{part_col}=")]
+    return [d for d in parts if value is None or d == f"{part_col}={value}"]
+
+
+def batch_paths(spark: SparkSession, root: str, part_col: str | None = None, value: str | None = None) -> list[str]:
     """The batch partitions a reader of a keyed table needs.
 
-    For each value of ``part_col`` (or just ``value``): the newest compacted
-    copy and the batches its manifest does not cover, or every batch when the
-    partition was never compacted.
+    For each value of ``part_col`` (or just ``value``; the whole table when
+    ``part_col`` is None): the newest compacted copy and the batches its
+    manifest does not cover, or every batch when it was never compacted.
     """
-    parts = [d for d in list_subdirs(spark, root) if d.startswith(f"{part_col}=")]
-    if value is not None:
-        parts = [d for d in parts if d == f"{part_col}={value}"]
     paths = []
-    for part in parts:
-        batches = [b for b in list_subdirs(spark, f"{root}/{part}") if b.startswith("batch=")]
-        manifests = f"{root}/_compactions/{part}"
+    for part in _part_dirs(spark, root, part_col, value):
+        folder = f"{root}/{part}" if part else root
+        batches = [b for b in list_subdirs(spark, folder) if b.startswith("batch=")]
+        manifests = f"{root}/_compactions/{part or 'all'}"
         version = current_version(spark, manifests)
         if version is not None:
             covered = {r.batch for r in spark.read.parquet(f"{manifests}/version={version}").collect()}
             batches = [b for b in batches if b == f"batch=compacted-{version}" or b not in covered]
-        paths += [f"{root}/{part}/{b}" for b in batches]
+        paths += [f"{folder}/{b}" for b in batches]
     return paths
 
 
 def read_partitions(
-    spark: SparkSession, root: str, schema: T.StructType, part_col: str, value: str | None = None
+    spark: SparkSession, root: str, schema: T.StructType, part_col: str | None = None, value: str | None = None
 ) -> DataFrame:
-    """The rows of a keyed table partitioned by ``part_col``, skipping covered batches."""
+    """The rows of a keyed table, skipping batches a compacted copy covers."""
     full = T.StructType(list(schema.fields) + [T.StructField("batch", T.StringType())])
     paths = batch_paths(spark, root, part_col, value)
     if not paths:
@@ -151,24 +157,27 @@ def compact_partition(
     spark: SparkSession,
     root: str,
     schema: T.StructType,
-    part_col: str,
-    value: str,
+    part_col: str | None,
+    value: str | None,
     merge,
     version: str | None = None,
 ) -> str:
-    """Rewrite one partition of a keyed table as a single merged copy; returns its path.
+    """Rewrite one partition of a keyed table (the whole table when ``part_col``
+    is None) as a single merged copy; returns the copy's path.
 
-    ``merge`` turns the partition's rows into one row per key in the stored
-    form (``schema``). The copy is written as its own batch partition, then a
+    ``merge`` turns the rows into one row per key in the stored form
+    (``schema``). The copy is written as its own batch partition, then a
     manifest naming the batches it covers is committed, so readers switch from
     all batches to the copy in one step and see the same merged rows either
     way. Nothing is deleted; covered batches are left for a retention job.
     """
     version = version or new_version()
-    covered = [b for b in list_subdirs(spark, f"{root}/{part_col}={value}") if b.startswith("batch=")]
+    part = f"{part_col}={value}" if part_col else ""
+    folder = f"{root}/{part}" if part else root
+    covered = [b for b in list_subdirs(spark, folder) if b.startswith("batch=")]
     merged = merge(read_partitions(spark, root, schema, part_col, value)).select(*schema.names)
     label = f"compacted-{version}"
-    write_batch(merged, root, label, [part_col])
+    write_batch(merged, root, label, [part_col] if part_col else [])
     manifest = spark.createDataFrame([(b,) for b in covered] or [("",)], "batch string")
-    replace_table(manifest, f"{root}/_compactions/{part_col}={value}", version=version)
-    return f"{root}/{part_col}={value}/batch={label}"
+    replace_table(manifest, f"{root}/_compactions/{part or 'all'}", version=version)
+    return f"{folder}/batch={label}"

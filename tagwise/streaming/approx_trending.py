@@ -134,7 +134,7 @@ def run_approx_trending(
 
 def read_approx_windows(spark: SparkSession, root: str) -> DataFrame:
     """Every window emitted so far with its estimated counts."""
-    rows = tables.read_batches(spark, f"{root}/windows", WINDOWS_SCHEMA)
+    rows = tables.read_partitions(spark, f"{root}/windows", WINDOWS_SCHEMA)
     return rows.dropDuplicates(["window_start", "window_end", "name"])
 
 

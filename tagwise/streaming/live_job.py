@@ -276,16 +276,28 @@ def read_routed(spark: SparkSession, out_root: str, hour: str | None = None) ->
     return live.resolve_routed(rows)
 
 
+def _distinct_rejects(rows: DataFrame) -> DataFrame:
+    return rows.dropDuplicates(["source_partition", "source_offset"])
+
+
+def _distinct_windows(rows: DataFrame) -> DataFrame:
+    return rows.dropDuplicates(["window_start", "window_end", "name"])
+
+
+def _distinct_periods(rows: DataFrame) -> DataFrame:
+    return rows.select("table_name", "group_val").distinct()
+
+
 def read_rejects(spark: SparkSession, out_root: str) -> DataFrame:
     """Quarantined messages, once per feed row."""
-    rows = tables.read_batches(spark, LiveTables(out_root).rejects, REJECTS_SCHEMA)
-    return rows.dropDuplicates(["source_partition", "source_offset"])
+    rows = tables.read_partitions(spark, LiveTables(out_root).rejects, REJECTS_SCHEMA)
+    return _distinct_rejects(rows)
 
 
 def read_period_index(spark: SparkSession, root: str) -> DataFrame:
     """The period index under ``root``: one row per (table_name, group_val)."""
-    rows = tables.read_batches(spark, LiveTables(root).period_index, PERIOD_INDEX_SCHEMA)
-    return rows.select("table_name", "group_val").distinct()
+    rows = tables.read_partitions(spark, LiveTables(root).period_index, PERIOD_INDEX_SCHEMA)
+    return _distinct_periods(rows)
 
 
 def read_hour_index(spark: SparkSession, out_root: str) -> DataFrame:
@@ -294,8 +306,21 @@ def read_hour_index(spark: SparkSession, out_root: str) -> DataFrame:
 
 def read_windows(spark: SparkSession, out_root: str) -> DataFrame:
     """Every trending window emitted so far."""
-    rows = tables.read_batches(spark, LiveTables(out_root).windows, WINDOWS_SCHEMA)
-    return rows.dropDuplicates(["window_start", "window_end", "name"])
+    rows = tables.read_partitions(spark, LiveTables(out_root).windows, WINDOWS_SCHEMA)
+    return _distinct_windows(rows)
+
+
+def compact_log(spark: SparkSession, out_root: str, name: str, version: str | None = None) -> str:
+    """Fold all batches of an unpartitioned live table (``rejects``, ``windows`` or
+    ``period_index``) into one copy; returns its path."""
+    out = LiveTables(out_root)
+    kinds = {
+        "rejects": (out.rejects, REJECTS_SCHEMA, _distinct_rejects),
+        "windows": (out.windows, WINDOWS_SCHEMA, _distinct_windows),
+        "period_index": (out.period_index, PERIOD_INDEX_SCHEMA, _distinct_periods),
+    }
+    root, schema, merge = kinds[name]
+    return tables.compact_partition(spark, root, schema, None, None, merge, version)
 
 
 def read_snapshot(spark: SparkSession, out_root: str, include_zero: bool = False) -> DataFrame:

@@ -248,3 +248,21 @@ def test_routed_hour_compaction(spark):
     copy = live_job.compact_routed_hour(spark, out, "2024.01.02 00")
     assert rows(copy) == sorted(r for r in before if r[0] == "2024.01.02 00")
     assert rows(live_job.read_routed(spark, out)) == before
+
+
+def test_log_tables_compact(spark):
+    root = f"{shared_root(spark)}/test-live-{uuid.uuid4().hex}"
+    land(spark, f"{root}/landed", LINES)
+    out = run(spark, f"{root}/landed", root)
+    readers = {"rejects": live_job.read_rejects, "windows": live_job.read_windows,
+               "period_index": live_job.read_period_index}
+    for name, read in readers.items():
+        before = rows(read(spark, out))
+        live_job.compact_log(spark, out, name)
+        assert rows(read(spark, out)) == before, name
+        from tagwise.plans import tables
+
+        root_of = {"rejects": live_job.LiveTables(out).rejects, "windows": live_job.LiveTables(out).windows,
+                   "period_index": live_job.LiveTables(out).period_index}[name]
+        paths = tables.batch_paths(spark, root_of)
+        assert len(paths) == 1 and "compacted-" in paths[0], name
