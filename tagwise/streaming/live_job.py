@@ -122,7 +122,8 @@ def record_batch(
 ) -> None:
     """Apply one micro-batch of feed rows to the rejects, archive, routing and hour index.
 
-    The batch is decoded once and kept; the independent writes then run as
+    The batch is decoded once and kept, and valid and invalid messages are
+    counted in the same pass; the writes that have rows then run as
     concurrent Spark jobs. The hour index is written only after the routed
     rows it points to.
     """
@@ -143,10 +144,12 @@ def record_batch(
         finally:
             routed.unpersist()
 
-    steps = [step for name, step in (("rejects", rejects), ("archive", archive), ("routing", routing))
-             if name in outputs]
     try:
-        decoded.count()
+        sizes = {r.is_valid: r["count"] for r in decoded.groupBy("is_valid").count().collect()}
+        needed = {"rejects": sizes.get(False, 0) > 0, "archive": sizes.get(True, 0) > 0,
+                  "routing": sizes.get(True, 0) > 0}
+        steps = [step for name, step in (("rejects", rejects), ("archive", archive), ("routing", routing))
+                 if name in outputs and needed[name]]
         with ThreadPoolExecutor(max_workers=len(steps) or 1) as pool:
             for done in [pool.submit(step) for step in steps]:
                 done.result()
