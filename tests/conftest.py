@@ -1,12 +1,18 @@
 import os
 import sys
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
+# Spark hands timestamps to Python as naive local times; the expectations here
+# are UTC, so the test process runs with UTC as its local zone.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 @pytest.fixture(scope="session")
 def spark():
