@@ -91,9 +91,10 @@ def analyze_dump(
     return posts.stage_counts(posts_df.drop("body"), users, tags)
 
 
-def read_serving(spark: SparkSession, out_root: str, name: str) -> DataFrame:
-    """The current contents of one serving table."""
-    return tables.read_replaced(spark, f"{out_root}/{name}")
+def read_serving(spark: SparkSession, out_root: str, name: str, cache: bool = False) -> DataFrame:
+    """The current contents of one serving table; ``cache`` keeps it in memory for repeated reads."""
+    df = tables.read_replaced(spark, f"{out_root}/{name}")
+    return df.cache() if cache else df
 
 
 def read_period_index(spark: SparkSession, out_root: str) -> DataFrame:

@@ -266,3 +266,21 @@ def test_log_tables_compact(spark):
                    "period_index": live_job.LiveTables(out).period_index}[name]
         paths = tables.batch_paths(spark, root_of)
         assert len(paths) == 1 and "compacted-" in paths[0], name
+
+
+def test_streaming_session_fixes_state_partitions(spark):
+    import json
+
+    from tagwise.session import streaming_session
+
+    root = f"{shared_root(spark)}/test-live-{uuid.uuid4().hex}"
+    land(spark, f"{root}/landed", LINES[:4])
+    stream = streaming_session(spark, state_partitions=3)
+    source = feed.landed_feed_stream(stream, f"{root}/landed/*")
+    queries = live_job.run_live_job(stream, source, experts(stream), f"{root}/tables", f"{root}/checkpoint",
+                                    trigger={"availableNow": True}, outputs=("trends",))
+    live_job.run_until_caught_up(queries)
+    offsets = spark.read.text(f"{root}/checkpoint/trends/offsets/0").collect()
+    metadata = json.loads(offsets[1].value)
+    assert metadata["conf"]["spark.sql.shuffle.partitions"] == "3"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
