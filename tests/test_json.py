@@ -34,3 +34,36 @@ def test_api_documents(spark):
     for item in doc["faq"]:
         assert set(item) == {"name", "creation_date", "count"}
         assert len(item["creation_date"]) == 23
+
+
+def test_remaining_api_endpoints(spark):
+    from tagwise.operators import experts, faq, live
+
+    folder = data_dir("odd")
+    p, u, f = (spark.read.parquet(f"{folder}/{n}.parquet") for n in ("posts", "users", "post_feed"))
+    found = experts.tag_experts(p, u)
+    tag = found.orderBy(found["ans_count"].desc(), found["expert_name"].desc()).first().tag
+
+    doc = json.loads(lookups.api_json("experts", experts=found, arg=tag, n=2).first().json)
+    want = [{"name": r.name, "count": r["count"]} for r in lookups.top_experts(found, tag, 2).orderBy("rank").collect()]
+    assert doc == {"expert": want}
+
+    unanswered = faq.faq_unanswered(p)
+    doc = json.loads(lookups.api_json("unanswered", faq_unanswered=unanswered, arg=tag, n=3).first().json)
+    assert [item["count"] for item in doc["faq"]] == sorted((item["count"] for item in doc["faq"]), reverse=True)
+
+    months = trends.month_index(p)
+    doc = json.loads(lookups.api_json("periods", index=months, arg="tag_counts_by_month", n=3).first().json)
+    assert doc["table_data"] == sorted(doc["table_data"], key=lambda d: d["group_val"], reverse=True)
+    assert len(doc["table_data"]) == 3
+
+    decoded = live.decode_post_events(f)
+    routed = live.route_live_questions(decoded, experts.expert_lists(found))
+    doc = json.loads(lookups.api_json("live_posts", routed=routed, index=live.hour_index(routed), n=5).first().json)
+    assert 0 < len(doc["posts"]) <= 5
+    assert set(doc["posts"][0]) == {"id", "creation_date", "title", "experts", "tags"}
+    newest = max(r.group_hour for r in routed.select("group_hour").distinct().collect())
+    assert all(item["creation_date"].replace("-", ".")[:13] == newest for item in doc["posts"])
+
+    empty = lookups.api_json("live_posts", routed=routed.limit(0), index=live.hour_index(routed.limit(0)))
+    assert json.loads(empty.first().json) == {"posts": []}
