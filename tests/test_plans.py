@@ -62,3 +62,12 @@ def test_no_python_evaluation(spark):
         text = plan(fn(spark, tables))
         for node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas"):
             assert node not in text, (fn.__name__, node)
+
+
+def test_latest_routed_prunes_hour_partitions(spark):
+    from tagwise.streaming import live_job
+
+    out = ft.live_run(spark, data_dir("odd"), outputs=ft.ROUTING)
+    df = lookups.latest_routed(live_job.read_routed(spark, out), live_job.read_hour_index(spark, out), 10)
+    df.collect()
+    assert "dynamicpruning" in plan(df).lower()
