@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 CONTEXT_BYTES = 3
-SAMPLE_DOCS = 2000
+SAMPLE_DOCS = 2048
+SAMPLE_PARTS = 64
 MIN_CONTEXT_COUNT = 8
 BLOCK = 1 << 20
 LETTER = re.compile(r"[^\W\d_]")
@@ -65,12 +66,16 @@ class ContextTrees:
 
 
 def training_sample(labelled: DataFrame, doc_id: str, text: str, lang: str, sample_docs: int) -> DataFrame:
-    """Up to ``sample_docs`` rows (lang, text) of each language, chosen by the hash of their id."""
+    """Up to ``sample_docs`` rows (lang, text) of each language, chosen by the hash of their id.
+
+    Each language is dealt to ``SAMPLE_PARTS`` parts that give equally many, so
+    that a common language is not ranked in one task.
+    """
     known = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
+    order = Window.partitionBy("lang", F.pmod("place", F.lit(SAMPLE_PARTS))).orderBy("place", "id")
     chosen = (
-        known.select(F.col(doc_id).alias("id"), F.col(lang).alias("lang"))
-        .withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample_docs).select("id").distinct()
+        known.select(F.col(doc_id).alias("id"), F.col(lang).alias("lang")).withColumn("place", F.xxhash64("id"))
+        .withColumn("n", F.row_number().over(order)).where(F.col("n") <= -(-sample_docs // SAMPLE_PARTS)).select("id").distinct()
     )
     rows = known.select(F.col(doc_id).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text"))
     # At most sample_docs ids for each language.

@@ -7,9 +7,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagwise.llm import bpe, exact_dedup, language_id, mixture, simhash
+from tagwise.llm import bpe, exact_dedup, language_id, mixture, simhash, vector_search, warc
 from tagwise.llm.words import ascii_lower
 from tagwise.plans.from_tables import table
+from tagwise.session import new_run_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 MIX_SHARE = 0.8
@@ -85,3 +86,16 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = table(spark, tables_dir, "documents")
     trees = language_id.train(docs.where(~held_out(F.col("doc_id"))))
     return language_id.predict_language(docs, trees).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page as its record in the web archives says, written and read back."""
+    path = new_run_dir(spark, "warc")
+    warc.write_archives(table(spark, tables_dir, "pages"), path)
+    return warc.page_records(warc.read_archives(spark, path))
+
+
+def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest other vectors for every fiftieth one."""
+    vectors = table(spark, tables_dir, "embeddings")
+    return vector_search.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), 5)
