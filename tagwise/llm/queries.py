@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagwise.llm import bpe, exact_dedup, language_id, mixture, simhash, vector_search, warc
+from tagwise.llm import bpe, exact_dedup, language_id, mixture, simhash, substring_dedup, vector_search, warc
 from tagwise.llm.words import ascii_lower
 from tagwise.plans.from_tables import table
 from tagwise.session import new_run_dir
@@ -99,3 +99,9 @@ def vector_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest other vectors for every fiftieth one."""
     vectors = table(spark, tables_dir, "embeddings")
     return vector_search.nearest_neighbours(vectors, vectors.where("vec_id % 50 = 0"), 5)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document lie in passages of 35 words found elsewhere, and a digest of the rest."""
+    stripped = substring_dedup.remove_repeats(table(spark, tables_dir, "documents"))
+    return stripped.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
