@@ -30,7 +30,7 @@ LEXICON_WORDS = 65_536
 LEAST_IN_BATCH = 8
 CACHED_PIECES = 200_000
 LONG_PIECE = 200
-DOCS_OUT = 500
+DOCS_AT_ONCE = 1000
 NO_MERGE = 1 << 62
 ID_BITS = 24
 
@@ -140,6 +140,13 @@ class WordBpe:
         return [i for i in ids if i is not None]
 
 
+def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in smaller ones, so that what is made of them stays small, too."""
+    for batch in batches:
+        for at in range(0, len(batch), DOCS_AT_ONCE):
+            yield batch.slice(at, DOCS_AT_ONCE)
+
+
 def words_of(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
     """Where each text's words begin in the list of all, with its length at the end, and that list."""
     split = pc.ascii_split_whitespace(texts)
@@ -208,13 +215,10 @@ def encode(docs: DataFrame, tokenizer_file: str, doc_id: str = "doc_id", text: s
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lexicon = Lexicon(np.load(SparkFiles.get(name), mmap_mode="r"))
-        for batch in batches:
+        for batch in slices(batches):
             ids, ends = encode_batch(batch.column(1), shared.value, lexicon)
-            for at in range(0, len(batch), DOCS_OUT):
-                part = batch.slice(at, DOCS_OUT)
-                own = ends[at: at + len(part) + 1]
-                binary = [ids[lo:hi].astype("<u4").tobytes() for lo, hi in zip(own, own[1:])]
-                yield pa.record_batch([part.column(0), pa.array(np.diff(own)), pa.array(binary, pa.binary())], names=["doc_id", "n_tokens", "ids"])
+            binary = [ids[lo:hi].astype("<u4").tobytes() for lo, hi in zip(ends, ends[1:])]
+            yield pa.record_batch([batch.column(0), pa.array(np.diff(ends)), pa.array(binary, pa.binary())], names=["doc_id", "n_tokens", "ids"])
 
     kind = docs.schema[doc_id].dataType.simpleString()
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
@@ -235,7 +239,7 @@ def decode(encoded: DataFrame, tokenizer_file: str, ids: str = "ids") -> DataFra
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = shared.value.__getitem__
-        for batch in batches:
+        for batch in slices(batches):
             column = batch.column(batch.schema.get_field_index(ids))
             texts = [" ".join(map(token, np.frombuffer(v.as_py() or b"", "<u4").tolist())) for v in column]
             yield batch.append_column("decoded", pa.array(texts, pa.string()))
