@@ -20,6 +20,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +31,6 @@ from tagwise.llm.words import split_words
 WINDOW_WORDS = 35
 ANCHOR_WORDS = 8
 CROWDED_PASSAGES = 1000
-BROADCAST_RANGES = 4_000_000
 PLACE_BITS = 28
 DOCS_AT_ONCE = 200
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -103,8 +103,9 @@ def cut_passages(suspects: DataFrame, size: int) -> DataFrame:
     """
 
     def rows(batch):
+        unpack = zstandard.ZstdDecompressor().decompress
         for doc_id, copy, text, anchors, places in zip(*(c.to_pylist() for c in batch.columns)):
-            words = split_words(text)
+            words = unpack(text).split()
             for anchor, place in zip(anchors, places):
                 begin, windows = abs(place) >> 16, abs(place) & 0xFFFF
                 if place >= 0:
@@ -170,9 +171,15 @@ def repeated_stretches(distinct: DataFrame, size: int) -> DataFrame:
     )
 
 
-def beside_documents(docs: DataFrame, lists: DataFrame, ranges: int, how: str) -> DataFrame:
-    """``docs`` with their rows of ``lists``, which hold ``ranges`` entries; few enough are sent to the documents."""
-    return docs.join(F.broadcast(lists) if ranges <= BROADCAST_RANGES else lists, ["id", "copy"], how)
+def compressed(docs: DataFrame) -> DataFrame:
+    """``docs (doc, id, copy, text)`` with compressed texts, which halves what a join has to move."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor().compress
+        for batch in slices(batches):
+            yield batch.set_column(3, "text", pa.array([pack(t.as_py().encode()) for t in batch.column(3)], pa.binary()))
+
+    return docs.mapInArrow(run, "doc long, id long, copy long, text binary")
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", window_words: int = WINDOW_WORDS,
@@ -188,14 +195,15 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("doc"), F.coalesce(text, F.lit("")).alias("text"))
     # Null ids get a value, for joins; the hash of the text tells apart documents with one id.
-    rows = rows.select(F.coalesce("doc", F.lit(-(2**63) + 1)).alias("id"), F.xxhash64("text").alias("copy"), "text", "doc")
+    rows = rows.select("doc", F.coalesce("doc", F.lit(-(2**63) + 1)).alias("id"), F.xxhash64("text").alias("copy"), "text")
     every = written(anchored(rows.select("id", "copy", "text"), window_words), "passages")
-    often = every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Written first, the counts leave the join free to split anchors that very many passages have.
+    often = written(every.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "repeated-anchors")
     place = F.when(F.col("n") > crowded_passages, -F.col("place")).otherwise(F.col("place"))
     suspected = written(every.join(often, "anchor").select("anchor", "id", "copy", place.alias("place")), "suspected-passages")
     # Repeated rows would list their passages more than once for each of them.
     lists = suspected.distinct().groupBy("id", "copy").agg(F.collect_list("anchor").alias("anchors"), F.collect_list("place").alias("places"))
-    asked = beside_documents(rows.select("id", "copy", "text"), lists, suspected.count(), "inner")
+    asked = compressed(rows).join(lists, ["id", "copy"])
     cut = written(cut_passages(asked.select("id", "copy", "text", "anchors", "places"), window_words), "cut-passages")
     distinct = cut.groupBy("key", "body").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("count"))
     found = repeated_stretches(distinct, window_words)
@@ -208,10 +216,11 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     lists = lists.select("id", "copy", F.transform("ranges", lambda r: r["begin"]).alias("begins"), F.transform("ranges", lambda r: r["end"]).alias("ends"))
 
     def strip(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for batch in slices(batches):
             out = []
             for doc, text, begins, ends in zip(*(c.to_pylist() for c in batch.columns)):
-                words, kept, at = split_words(text), [], 0
+                words, kept, at = unpack(text).split(), [], 0
                 for begin, end in zip(begins or (), ends or ()):
                     kept += words[at: begin]
                     at = max(at, end)
@@ -220,5 +229,5 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             if out:
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(),) * 3 + (pa.string(),))], names=["doc", "n_words", "n_removed", "kept"])
 
-    joined = beside_documents(rows, lists, ranges.count(), "left").select("doc", "text", "begins", "ends")
+    joined = compressed(rows).join(lists, ["id", "copy"], "left").select("doc", "text", "begins", "ends")
     return joined.mapInArrow(strip, "doc long, n_words long, n_removed long, kept string").withColumnRenamed("doc", doc_id)
