@@ -145,8 +145,8 @@ def repeats_of_anchor(passages_: list[tuple[int, bytes, int]], size: int) -> Ite
                 first = i
 
 
-def repeated_stretches(distinct: DataFrame, size: int) -> DataFrame:
-    """(key, body, skip, windows): the repeated windows of each distinct passage (key, body, text, count)."""
+def repeated_stretches(cut: DataFrame, size: int) -> DataFrame:
+    """(key, body, skip, windows): the repeated windows of each distinct passage of ``cut_passages``."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, held = None, []
@@ -164,10 +164,12 @@ def repeated_stretches(distinct: DataFrame, size: int) -> DataFrame:
     def packed(rows):
         return pa.record_batch([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 4)], names=["key", "body", "skip", "windows"])
 
+    # Anchors that are not crowded have few passages, so these are dealt by anchor once and counted there.
+    distinct = cut.where("text is not null").repartition("key").groupBy("key", "body").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("count"))
+    windows = cut.where("text is null").groupBy("key", "body").count().where("count > 1")
     return (
-        distinct.where("text is not null").select("key", "body", "text", "count").repartition("key").sortWithinPartitions("key")
-        .mapInArrow(run, "key long, body long, skip long, windows long")
-        .union(distinct.where("text is null and count > 1").select("key", "body", F.lit(0).cast("long"), F.lit(1).cast("long")))
+        distinct.sortWithinPartitions("key").mapInArrow(run, "key long, body long, skip long, windows long")
+        .union(windows.select("key", "body", F.lit(0).cast("long"), F.lit(1).cast("long")))
     )
 
 
@@ -205,8 +207,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     lists = suspected.distinct().groupBy("id", "copy").agg(F.collect_list("anchor").alias("anchors"), F.collect_list("place").alias("places"))
     asked = compressed(rows).join(lists, ["id", "copy"])
     cut = written(cut_passages(asked.select("id", "copy", "text", "anchors", "places"), window_words), "cut-passages")
-    distinct = cut.groupBy("key", "body").agg(F.first("text").alias("text"), F.count(F.lit(1)).alias("count"))
-    found = repeated_stretches(distinct, window_words)
+    found = repeated_stretches(cut, window_words)
     ranges = written(
         cut.select("key", "body", "id", "copy", "place").join(found, ["key", "body"]).select(
             "id", "copy", (F.col("place") + F.col("skip")).alias("begin"), (F.col("place") + F.col("skip") + F.col("windows") + window_words - 1).alias("end")).distinct(),
