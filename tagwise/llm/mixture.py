@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from tagwise.llm.scratch import written
 
-BUCKET_DOCS = 10_000
-
 
 @dataclass(frozen=True)
 class Level:
@@ -79,10 +77,11 @@ def leaf_budgets(leaves: DataFrame, levels: list[Level], share: float, epochs: i
 
 
 def mix_sources(docs: DataFrame, levels: list[Level], tokens: Column, share: float, doc_id: str = "doc_id",
-                epochs: int = 1, seed: int = 0, bucket_docs: int = BUCKET_DOCS) -> DataFrame:
+                epochs: int = 1, seed: int = 0, bucket_docs: int | None = None) -> DataFrame:
     """One row for each copy of a document in the mixture: doc_id, the level names, n_tokens and epoch (from 0).
 
-    The mixture holds ``share`` times the tokens of ``docs``, or less where
+    ``bucket_docs`` is the number of documents that a task sorts at once, by
+    default the square root of its leaf's. The mixture holds ``share`` times the tokens of ``docs``, or less where
     ``epochs`` passes over all that has a weight do not give as many.
     A leaf never goes over its budget, and misses it by less than the document
     after its prefix. Level keys that are null count as empty names, null
@@ -101,7 +100,7 @@ def mix_sources(docs: DataFrame, levels: list[Level], tokens: Column, share: flo
         leaf_budgets(leaves, levels, share, epochs)
         .withColumn("whole", F.coalesce(F.floor(F.try_divide("budget", "supply")), F.lit(0)))
         .withColumn("rest", F.col("budget") - F.col("whole") * F.col("supply"))
-        .withColumn("buckets", F.ceil(F.col("docs") / F.lit(bucket_docs)))
+        .withColumn("buckets", F.ceil(F.col("docs") / bucket_docs if bucket_docs else F.sqrt("docs")))
         .select(*names, "whole", "rest", "buckets")
     )
     plan = written(plan, "mixture-plan")

@@ -37,13 +37,13 @@ def test_prefixes_fill_the_budget(spark):
     rows += [(600, None, None, None, None, None), (601, "", "a", "s1", None, None), (1, "x", "a", "s1", "n", "n"), (None, "xx", "a", "s1", None, None)]
     docs = spark.createDataFrame(rows, SCHEMA)
     runs = {}
-    for buckets in (10_000, 7):
+    for buckets in (10_000, 7, None):
         found = mix_sources(docs, levels(), F.length("text"), 0.5, seed=3, bucket_docs=buckets).collect()
         runs[buckets] = sorted(((r.doc_id, r.source_, r.epoch) for r in found), key=str)
         total = sum(len(r[1] or "") for r in rows)
         # Four sources, each short of its budget by less than one document.
         assert 0.5 * total - 4 * 7 <= sum(r.n_tokens for r in found) <= 0.5 * total
-    assert runs[7] == runs[10_000]
+    assert runs[7] == runs[10_000] == runs[None]
     twice = mix_sources(docs, levels(), F.length("text"), 1.5, epochs=2, seed=3).collect()
     assert {r.epoch for r in twice} == {0, 1}
     assert mix_sources(docs.limit(0), levels(), F.length("text"), 0.5).collect() == []
