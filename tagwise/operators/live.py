@@ -215,19 +215,28 @@ def period_index(*indexes: DataFrame) -> DataFrame:
     return out.distinct()
 
 
-def question_events(decoded: DataFrame, time_col: str = "creation_date", tag_sep: str | None = None) -> DataFrame:
-    """Questions as (event_time, name) for trending.
+def question_times(decoded: DataFrame, time_col: str = "creation_date") -> DataFrame:
+    """Questions as (event_time, tags)."""
+    return live_questions(decoded).select(F.col(time_col).alias("event_time"), "tags")
+
+
+def named_events(questions: DataFrame, tag_sep: str | None = None) -> DataFrame:
+    """Questions (event_time, tags) as (event_time, name) for trending.
 
     With ``tag_sep`` the tags field is split at that separator, empty pieces
     dropped, and each distinct piece counts once.
     """
-    q = live_questions(decoded)
     if tag_sep is None:
-        return q.select(F.col(time_col).alias("event_time"), F.col("tags").alias("name"))
+        return questions.select("event_time", F.col("tags").alias("name"))
     pieces = F.array_distinct(
         F.filter(F.split("tags", _regex_literal(tag_sep), -1), lambda p: p != "")
     )
-    return q.select(F.col(time_col).alias("event_time"), F.explode(pieces).alias("name"))
+    return questions.select("event_time", F.explode(pieces).alias("name"))
+
+
+def question_events(decoded: DataFrame, time_col: str = "creation_date", tag_sep: str | None = None) -> DataFrame:
+    """Questions of a decoded feed as (event_time, name)."""
+    return named_events(question_times(decoded, time_col), tag_sep)
 
 
 def _regex_literal(text: str) -> str:
@@ -254,11 +263,13 @@ def live_tag_counts(windows: DataFrame, include_zero: bool = False, seen: DataFr
     Columns: rundate (the window's end), name, count. With ``include_zero``
     every tag of ``seen`` (default: the tags of all given windows) missing from
     the newest window is added at count 0. The newest window end is read as
-    one value first, so the snapshot is a plain filter of the windows.
+    one value first, so the snapshot is a plain filter of the windows. It travels
+    in microseconds, which mean the same in every time zone.
     """
-    newest = windows.agg(F.max("window_end").alias("rundate")).first()["rundate"]
-    rundate = F.lit(newest).cast("timestamp").alias("rundate")
-    current = windows.filter(F.col("window_end") == F.lit(newest).cast("timestamp")).select(
+    newest = windows.agg(F.unix_micros(F.max("window_end")).alias("end")).first()["end"]
+    end = F.timestamp_micros(F.lit(newest).cast("long"))
+    rundate = end.alias("rundate")
+    current = windows.filter(F.col("window_end") == end).select(
         rundate, "name", F.col("count").cast("long")
     )
     if not include_zero:
@@ -340,11 +351,12 @@ def _windows_sql(time_col: str, split: bool) -> str:
     )
     return f"""
 WITH d AS ({DECODE_SQL}),
-q AS (SELECT {time_col} AS t, {name} AS name FROM d WHERE is_valid AND post_type_id = '1'),
+a AS (SELECT {time_col} AS t, tags FROM d WHERE is_valid AND post_type_id = '1'),
+q AS (SELECT t, {name} AS name FROM a),
 b AS (SELECT to_timestamp((epoch_us(t) // 10000000) * 10) AS s, name FROM q),
 w AS (SELECT s AS window_start, name FROM b
       UNION ALL SELECT s - INTERVAL 10 SECOND, name FROM b),
-lim AS (SELECT max(t) - INTERVAL 10 SECOND AS hi FROM q)
+lim AS (SELECT max(t) - INTERVAL 10 SECOND AS hi FROM a)
 SELECT window_start, window_start + INTERVAL 20 SECOND AS window_end, name, count(*)::BIGINT AS count
 FROM w, lim WHERE window_start + INTERVAL 20 SECOND <= hi
 GROUP BY window_start, name

@@ -62,12 +62,28 @@ def replace_table(df: DataFrame, path: str, version: str | None = None) -> str:
 
 def current_version(spark: SparkSession, path: str) -> str | None:
     """The newest committed version of a replaced table, if any."""
-    committed = [
-        d.split("=", 1)[1]
-        for d in list_subdirs(spark, path)
-        if d.startswith("version=") and path_exists(spark, f"{path}/{d}/{COMMIT_MARKER}")
-    ]
-    return max(committed) if committed else None
+    versions = (d.split("=", 1)[1] for d in list_subdirs(spark, path) if d.startswith("version="))
+    return newest_committed(spark, path, sorted(versions, reverse=True))
+
+
+def newest_committed(spark: SparkSession, path: str, versions: list[str]) -> str | None:
+    """The first of ``versions``, given newest first, that was written in full."""
+    return next((v for v in versions if path_exists(spark, f"{path}/version={v}/{COMMIT_MARKER}")), None)
+
+
+def replace_again(df: DataFrame, path: str, written: list[str], version: str | None = None, keep: int = 3) -> None:
+    """``replace_table`` for a job that replaces a table over and over.
+
+    ``written`` lists the versions that this run of the job has written. All of
+    them but the newest ``keep`` are removed, so the table stays small; the
+    ones that stay serve readers that have just begun, and retried batches.
+    """
+    label = replace_table(df, path, version)
+    written.append(label)
+    while len(written) > keep:
+        old, fs = _path(df.sparkSession, f"{path}/version={written.pop(0)}")
+        if old.getName() != f"version={label}":
+            fs.delete(old, True)
 
 
 def read_replaced(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

@@ -37,16 +37,14 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/tagwise/{name}-{uuid.uuid4().hex}"
 
 
-def streaming_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+def streaming_session(spark: SparkSession, state_partitions: int) -> SparkSession:
     """A child session (same cluster, own SQL settings) for starting a streaming job.
 
     A stream's state is split into ``spark.sql.shuffle.partitions`` parts, fixed
-    by its first checkpoint, so the job picks that number here instead of
-    inheriting whatever the calling session uses for batch shuffles. The
-    default is the cluster's default parallelism.
+    by its first checkpoint, so the job picks that number here, for the load that
+    the stream will have, instead of inheriting the calling session's.
     """
     child = spark.newSession()
     use_utc(child)
-    parts = state_partitions or spark.sparkContext.defaultParallelism
-    child.conf.set("spark.sql.shuffle.partitions", str(parts))
+    child.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     return child

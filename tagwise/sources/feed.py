@@ -43,16 +43,13 @@ def feed_from_kafka_records(records: DataFrame) -> DataFrame:
 def landed_feed_stream(
     spark: SparkSession,
     folder: str,
-    file_glob: str | None = None,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Feed rows landing as Parquet files in ``folder``, picked up as they appear.
 
-    ``file_glob`` restricts the files read (e.g. ``post_feed*.parquet``).
+    ``folder`` may be a glob pattern that matches files, folders of files, or both.
     """
     reader = spark.readStream.schema(FEED_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
@@ -62,7 +59,8 @@ def text_post_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
     """Published message lines landing as text files, as a feed stream.
 
     Text files carry no delivery metadata, so the arrival time is the message's
-    own creation time, and the position is the file and line offset hash.
+    own creation time. The position is null; the live job numbers such rows within
+    their batch, so equal lines stay apart.
     """
     reader = spark.readStream
     if max_files_per_trigger:
@@ -72,7 +70,7 @@ def text_post_stream(spark: SparkSession, folder: str, max_files_per_trigger: in
         F.col("value").alias("line"),
         feed_time(F.get(split_fields("value"), 3)).alias("arrival_ts"),
         F.lit(0).alias("source_partition"),
-        F.xxhash64(F.input_file_name(), F.col("value")).alias("source_offset"),
+        F.lit(None).cast("long").alias("source_offset"),
     )
 
 

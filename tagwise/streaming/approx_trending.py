@@ -19,8 +19,6 @@ greatest creation time seen passes its end by the lateness.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,14 +38,12 @@ CLOCK_SCHEMA = T.StructType([T.StructField("max_event_time", T.TimestampType())]
 
 
 def _previous(spark: SparkSession, path: str, batch_id: int, schema: T.StructType) -> DataFrame:
-    versions = [
-        d.split("=", 1)[1] for d in tables.list_subdirs(spark, path)
-        if d.startswith("version=") and tables.path_exists(spark, f"{path}/{d}/{tables.COMMIT_MARKER}")
-    ]
-    earlier = [v for v in versions if int(v) < batch_id]
-    if not earlier:
+    versions = (int(d.split("=", 1)[1]) for d in tables.list_subdirs(spark, path) if d.startswith("version="))
+    earlier = sorted((v for v in versions if v < batch_id), reverse=True)
+    newest = tables.newest_committed(spark, path, [str(v) for v in earlier])
+    if newest is None:
         return tables.empty_frame(spark, schema)
-    return spark.read.schema(schema).parquet(f"{path}/version={max(earlier, key=int)}")
+    return spark.read.schema(schema).parquet(f"{path}/version={newest}")
 
 
 def reduce_summaries(counts: DataFrame, counters: int) -> DataFrame:
@@ -73,22 +69,28 @@ def approx_batch(
     batch_id: int,
     root: str,
     writer: str,
+    written: tuple[list[str], list[str]],
     counters: int = DEFAULT_COUNTERS,
     window: str = live.WINDOW,
     slide: str = live.SLIDE,
     lateness_seconds: int = 10,
 ) -> None:
-    """Fold one micro-batch of feed rows into the window summaries and emit finished windows."""
+    """Fold one micro-batch of feed rows into the window summaries and emit finished windows.
+
+    Times pass through the driver in microseconds, whatever its time zone.
+    ``written`` lists the versions of state and clock that this run has written.
+    """
     spark = batch.sparkSession
     state_path, clock_path, out_path = f"{root}/state", f"{root}/clock", f"{root}/windows"
-    lateness = dt.timedelta(seconds=lateness_seconds)
+    lateness = lateness_seconds * 1_000_000
+    time = lambda micros: F.timestamp_micros(F.lit(micros).cast("long"))
     events = live.question_events(live.decode_post_events(batch)).persist()
     try:
-        before = _previous(spark, clock_path, batch_id, CLOCK_SCHEMA).first()
-        seen = before["max_event_time"] if before else None
-        counted = events if seen is None else events.filter(F.col("event_time") >= F.lit(seen - lateness))
-        newest = events.agg(F.max("event_time").alias("m")).first()["m"]
-        clock = max(t for t in (seen, newest) if t is not None) if (seen or newest) else None
+        before = _previous(spark, clock_path, batch_id, CLOCK_SCHEMA).select(F.unix_micros("max_event_time").alias("m")).first()
+        seen = before["m"] if before else None
+        counted = events if seen is None else events.filter(F.col("event_time") >= time(seen - lateness))
+        newest = events.agg(F.unix_micros(F.max("event_time")).alias("m")).first()["m"]
+        clock = max((t for t in (seen, newest) if t is not None), default=None)
 
         fresh = live.window_counts(counted, window, slide)
         state = _previous(spark, state_path, batch_id, STATE_SCHEMA)
@@ -99,15 +101,14 @@ def approx_batch(
         )
         summaries = reduce_summaries(merged, counters).persist()
         if clock is not None:
-            done = F.col("window_end") <= F.lit(clock - lateness)
+            done = F.col("window_end") <= time(clock - lateness)
             tables.write_batch(summaries.filter(done), out_path, batch_label(writer, batch_id))
             remaining = summaries.filter(~done)
         else:
             remaining = summaries
-        tables.replace_table(remaining, state_path, version=str(batch_id))
-        tables.replace_table(
-            spark.createDataFrame([(clock,)], CLOCK_SCHEMA), clock_path, version=str(batch_id)
-        )
+        tables.replace_again(remaining, state_path, written[0], version=str(batch_id))
+        now = spark.range(1).select(time(clock).alias("max_event_time"))
+        tables.replace_again(now, clock_path, written[1], version=str(batch_id))
         summaries.unpersist()
     finally:
         events.unpersist()
@@ -122,11 +123,11 @@ def run_approx_trending(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Start bounded-memory trending on a feed stream; windows land under ``root/windows``."""
-    writer = writer_label(checkpoint)
+    writer, written = writer_label(checkpoint), ([], [])
     return (
         feed.writeStream.queryName(f"approx-trends-{writer}")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, bid: approx_batch(df, bid, root, writer, counters))
+        .foreachBatch(lambda df, bid: approx_batch(df, bid, root, writer, written, counters))
         .trigger(**(trigger or {"processingTime": "5 seconds"}))
         .start()
     )

@@ -12,8 +12,8 @@ Two streaming queries share the source, each with its own checkpoint:
   watermark passes it; each emitting batch records the windows and replaces
   the trending snapshot.
 
-Experts are computed once at start and written as a table, so every batch
-joins against the same list and the lineage stays short.
+Experts are computed once for each checkpoint and written as a table, so every
+batch, also after a restart, joins against the same list.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,11 +103,21 @@ def batch_label(writer: str, batch_id: int) -> str:
     return f"{writer}-{batch_id:012d}"
 
 
-def save_expert_lists(spark: SparkSession, experts: DataFrame, out: LiveTables) -> DataFrame:
-    """Write each tag's expert names once, and return the written table."""
-    if not tables.path_exists(spark, out.experts):
-        expert_lists(experts).write.parquet(out.experts)
-    return spark.read.parquet(out.experts)
+def save_expert_lists(spark: SparkSession, experts: DataFrame, out: LiveTables, writer: str = "shared") -> DataFrame:
+    """Write each tag's expert names once for ``writer``, and return the written table.
+
+    A list that was only half written when a job stopped is written anew.
+    """
+    path = f"{out.experts}/writer={writer}"
+    if tables.current_version(spark, path) is None:
+        tables.replace_table(expert_lists(experts), path)
+    return tables.read_replaced(spark, path)
+
+
+def with_offsets(batch: DataFrame, batch_id: int) -> DataFrame:
+    """``batch`` with a position for rows whose source gives none: their place in the batch."""
+    place = F.xxhash64(F.lit(batch_id), F.monotonically_increasing_id())
+    return batch.withColumn("source_offset", F.coalesce("source_offset", place))
 
 
 ALL_OUTPUTS = ("rejects", "archive", "routing", "trends")
@@ -128,7 +139,7 @@ def record_batch(
     rows it points to.
     """
     label = batch_label(writer, batch_id)
-    decoded = live.decode_post_events(batch).persist()
+    decoded = live.decode_post_events(with_offsets(batch, batch_id)).persist()
 
     def rejects() -> None:
         tables.write_batch(live.live_rejects(decoded), out.rejects, label)
@@ -139,7 +150,9 @@ def record_batch(
     def routing() -> None:
         routed = live.routed_rows(decoded, lists).persist()
         try:
-            tables.write_batch(routed, out.routed, label, ["group_hour"])
+            # Files follow the size of the batch; sorted, they can be skipped by hour.
+            by_hour = routed.hint("rebalance", "group_hour").sortWithinPartitions("group_hour")
+            tables.write_batch(by_hour, out.routed, label)
             tables.write_batch(live.hour_index(routed), out.period_index, f"live-{label}")
         finally:
             routed.unpersist()
@@ -151,19 +164,21 @@ def record_batch(
         steps = [step for name, step in (("rejects", rejects), ("archive", archive), ("routing", routing))
                  if name in outputs and needed[name]]
         with ThreadPoolExecutor(max_workers=len(steps) or 1) as pool:
-            for done in [pool.submit(step) for step in steps]:
+            # The writes belong to the stream's job group, so stopping the stream stops them.
+            for done in [pool.submit(inheritable_thread_target(batch.sparkSession)(step)) for step in steps]:
                 done.result()
     finally:
         decoded.unpersist()
 
 
-def trend_batch(windows: DataFrame, batch_id: int, out: LiveTables, writer: str) -> None:
+def trend_batch(windows: DataFrame, batch_id: int, out: LiveTables, writer: str, snapshots: list[str]) -> None:
     """Record the windows a batch emits, and replace the trending snapshot if any were emitted.
 
     The windows are written first and the snapshot built from the written
     batch, so the streaming plan runs once and its lineage ends there. The
     snapshot keeps zero rows for tags seen in earlier windows; the plain
-    snapshot is its rows with a count above zero.
+    snapshot is its rows with a count above zero. ``snapshots`` lists those that
+    this run has written, for removing old ones.
     """
     spark = windows.sparkSession
     label = batch_label(writer, batch_id)
@@ -174,7 +189,7 @@ def trend_batch(windows: DataFrame, batch_id: int, out: LiveTables, writer: str)
     emitted = spark.read.schema(WINDOWS_SCHEMA).parquet(written)
     earlier = tables.read_replaced(spark, out.snapshot, SNAPSHOT_SCHEMA).select("name")
     seen = earlier.unionByName(emitted.select("name"))
-    tables.replace_table(live.live_tag_counts(emitted, include_zero=True, seen=seen), out.snapshot)
+    tables.replace_again(live.live_tag_counts(emitted, include_zero=True, seen=seen), out.snapshot, snapshots)
 
 
 def trending_stream(
@@ -185,9 +200,12 @@ def trending_stream(
     time_col: str = "creation_date",
     tag_sep: str | None = None,
 ) -> DataFrame:
-    """Sliding-window question counts per tag on a decoded stream, emitted once per window."""
-    events = live.question_events(decoded, time_col, tag_sep).withWatermark("event_time", lateness)
-    return live.window_counts(events, window, slide)
+    """Sliding-window question counts per tag on a decoded stream, emitted once per window.
+
+    The watermark follows all questions, those without a tag included.
+    """
+    questions = live.question_times(decoded, time_col).withWatermark("event_time", lateness)
+    return live.window_counts(live.named_events(questions, tag_sep), window, slide)
 
 
 def run_live_job(
@@ -215,7 +233,7 @@ def run_live_job(
     """
     out = LiveTables(out_root)
     writer = writer_label(checkpoint_root)
-    lists = save_expert_lists(spark, experts, out) if "routing" in outputs else None
+    lists = save_expert_lists(spark, experts, out, writer).cache() if "routing" in outputs else None
     trig = trigger or {"processingTime": "5 seconds"}
 
     started = []
@@ -229,12 +247,13 @@ def run_live_job(
         )
     if "trends" not in outputs:
         return started
+    snapshots: list[str] = []
     windows = trending_stream(live.decode_post_events(feed), window, slide, lateness, time_col, tag_sep)
     trends = (
         windows.writeStream.queryName(f"trends-{writer}")
         .outputMode("append")
         .option("checkpointLocation", f"{checkpoint_root}/trends")
-        .foreachBatch(lambda df, bid: trend_batch(df, bid, out, writer))
+        .foreachBatch(lambda df, bid: trend_batch(df, bid, out, writer, snapshots))
         .trigger(**trig)
         .start()
     )
@@ -274,9 +293,16 @@ def read_archive(spark: SparkSession, out_root: str, day: str | None = None) ->
 
 
 def read_routed(spark: SparkSession, out_root: str, hour: str | None = None) -> DataFrame:
-    """The hourly routed questions: one row per (group_hour, creation_date, id)."""
-    rows = tables.read_partitions(spark, LiveTables(out_root).routed, ROUTED_SCHEMA, "group_hour", hour)
-    return live.resolve_routed(rows)
+    """The hourly routed questions: one row per (group_hour, creation_date, id).
+
+    With ``hour`` only that hour's stretches of the files are read.
+    """
+    rows = tables.read_partitions(spark, LiveTables(out_root).routed, ROUTED_SCHEMA)
+    return live.resolve_routed(rows if hour is None else rows.filter(F.col("group_hour") == hour))
+
+
+def _merged_routed(rows: DataFrame) -> DataFrame:
+    return live.merge_routed(rows).hint("rebalance", "group_hour").sortWithinPartitions("group_hour")
 
 
 def _distinct_rejects(rows: DataFrame) -> DataFrame:
@@ -314,10 +340,11 @@ def read_windows(spark: SparkSession, out_root: str) -> DataFrame:
 
 
 def compact_log(spark: SparkSession, out_root: str, name: str, version: str | None = None) -> str:
-    """Fold all batches of an unpartitioned live table (``rejects``, ``windows`` or
-    ``period_index``) into one copy; returns its path."""
+    """Fold all batches of an unpartitioned live table (``routed``, ``rejects``,
+    ``windows`` or ``period_index``) into one copy; returns its path."""
     out = LiveTables(out_root)
     kinds = {
+        "routed": (out.routed, ROUTED_SCHEMA, _merged_routed),
         "rejects": (out.rejects, REJECTS_SCHEMA, _distinct_rejects),
         "windows": (out.windows, WINDOWS_SCHEMA, _distinct_windows),
         "period_index": (out.period_index, PERIOD_INDEX_SCHEMA, _distinct_periods),
@@ -345,11 +372,3 @@ def compact_archive_day(spark: SparkSession, out_root: str, day: str, version: s
         F.lit(day).alias("group_day"), *live.ARCHIVE_COLUMNS[1:]
     )
 
-
-def compact_routed_hour(spark: SparkSession, out_root: str, hour: str, version: str | None = None) -> DataFrame:
-    """Rewrite one closed hour of the routed table as a single merged copy, and return it."""
-    path = tables.compact_partition(
-        spark, LiveTables(out_root).routed, ROUTED_SCHEMA, "group_hour", hour, live.merge_routed, version
-    )
-    rows = spark.read.schema(ROUTED_SCHEMA).parquet(path).withColumn("group_hour", F.lit(hour))
-    return live.resolve_routed(rows)

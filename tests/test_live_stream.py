@@ -240,21 +240,11 @@ def test_kafka_records_become_feed_rows(spark):
 
 
 
-def test_routed_hour_compaction(spark):
-    root = f"{shared_root(spark)}/test-live-{uuid.uuid4().hex}"
-    land(spark, f"{root}/landed", LINES)
-    out = run(spark, f"{root}/landed", root)
-    before = rows(live_job.read_routed(spark, out))
-    copy = live_job.compact_routed_hour(spark, out, "2024.01.02 00")
-    assert rows(copy) == sorted(r for r in before if r[0] == "2024.01.02 00")
-    assert rows(live_job.read_routed(spark, out)) == before
-
-
 def test_log_tables_compact(spark):
     root = f"{shared_root(spark)}/test-live-{uuid.uuid4().hex}"
     land(spark, f"{root}/landed", LINES)
     out = run(spark, f"{root}/landed", root)
-    readers = {"rejects": live_job.read_rejects, "windows": live_job.read_windows,
+    readers = {"routed": live_job.read_routed, "rejects": live_job.read_rejects, "windows": live_job.read_windows,
                "period_index": live_job.read_period_index}
     for name, read in readers.items():
         before = rows(read(spark, out))
@@ -262,7 +252,7 @@ def test_log_tables_compact(spark):
         assert rows(read(spark, out)) == before, name
         from tagwise.plans import tables
 
-        root_of = {"rejects": live_job.LiveTables(out).rejects, "windows": live_job.LiveTables(out).windows,
+        root_of = {"routed": live_job.LiveTables(out).routed, "rejects": live_job.LiveTables(out).rejects, "windows": live_job.LiveTables(out).windows,
                    "period_index": live_job.LiveTables(out).period_index}[name]
         paths = tables.batch_paths(spark, root_of)
         assert len(paths) == 1 and "compacted-" in paths[0], name
@@ -284,3 +274,86 @@ def test_streaming_session_fixes_state_partitions(spark):
     metadata = json.loads(offsets[1].value)
     assert metadata["conf"]["spark.sql.shuffle.partitions"] == "3"
     assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+
+
+def test_feed_as_one_file_and_as_a_folder(spark):
+    from helpers import data_dir
+
+    from tagwise.plans import from_tables as ft
+
+    root = f"{shared_root(spark)}/test-layout-{uuid.uuid4().hex}"
+    for name in ("posts", "users"):
+        spark.read.parquet(f"{data_dir('odd')}/{name}.parquet").write.parquet(f"{root}/{name}.parquet")
+    spark.read.parquet(f"{data_dir('odd')}/post_feed.parquet").repartition(3).write.parquet(f"{root}/post_feed.parquet")
+    for fn in (ft.archive_live_posts, ft.run_live_job, ft.live_rejects, ft.trending_tags):
+        found = rows(fn(spark, root))
+        assert found and found == rows(fn(spark, data_dir("odd"))), fn.__name__
+
+
+def test_half_written_expert_list_and_new_checkpoint(spark):
+    root = f"{shared_root(spark)}/test-live-{uuid.uuid4().hex}"
+    land(spark, f"{root}/landed", LINES[:3])
+    # A made-up leftover of a job that was stopped while it wrote the experts.
+    writer = live_job.writer_label(f"{root}/checkpoint")
+    spark.createDataFrame([("junk",)], "half string").write.text(f"{root}/tables/expert_lists/writer={writer}/version=0/_temporary/0")
+    out = run(spark, f"{root}/landed", root)
+    assert {r.experts for r in live_job.read_routed(spark, out).collect()} == {"Ana,Sam"}
+    other = spark.createDataFrame([("sql", "Zoe", 99)], "tag string, expert_name string, ans_count long")
+    source = feed.landed_feed_stream(spark, f"{root}/landed/*")
+    live_job.run_until_caught_up(live_job.run_live_job(
+        spark, source, other, f"{root}/tables", f"{root}/second", trigger={"availableNow": True}, outputs=("routing",)))
+    assert {r.experts for r in live_job.read_routed(spark, out).collect()} == {"Ana,Sam,Zoe"}
+
+
+def test_untagged_question_advances_the_watermark(spark):
+    # Made-up questions; the newest has no tag.
+    lines = ["a,1,,2024-01-02 00:00:05.000,sql;go,One,", "b,1,,2024-01-02 00:01:00.000,,Two,"]
+    root = f"{shared_root(spark)}/test-live-{uuid.uuid4().hex}"
+    land(spark, f"{root}/landed", lines)
+    source = feed.landed_feed_stream(spark, f"{root}/landed/*", max_files_per_trigger=1)
+    live_job.run_until_caught_up(live_job.run_live_job(
+        spark, source, experts(spark), f"{root}/tables", f"{root}/checkpoint", trigger={"availableNow": True}, tag_sep=";", outputs=("trends",)))
+    found = [(normalize(r.window_end), r.name, r["count"]) for r in live_job.read_windows(spark, f"{root}/tables").collect()]
+    assert sorted(found) == [(f"2024-01-02T00:00:{end}", name, 1) for end in (10, 20) for name in ("go", "sql")]
+
+
+def test_snapshot_in_the_hour_that_a_local_clock_repeats(spark):
+    import os
+    import time
+
+    from tagwise.operators import lookups
+
+    # 2024-11-03 06:30 UTC is the second 01:30 of that night in New York.
+    windows = spark.sql("""
+        SELECT timestamp'2024-11-03 06:29:40Z' AS window_start, timestamp'2024-11-03 06:30:00Z' AS window_end, name, n AS count
+        FROM VALUES ('b', 2L), ('a', 2L), ('c', 5L) AS t(name, n)""")
+    zone = os.environ["TZ"]
+    os.environ["TZ"] = "America/New_York"
+    time.tzset()
+    try:
+        snapshot = live.live_tag_counts(windows)
+        top = [(r.rank, r.name, r["count"]) for r in lookups.top_live_tags(snapshot, 10).orderBy("rank").collect()]
+        ends = {r.end for r in snapshot.selectExpr("unix_seconds(rundate) AS end").collect()}
+    finally:
+        os.environ["TZ"] = zone
+        time.tzset()
+    assert top == [(1, "c", 5), (2, "b", 2), (3, "a", 2)]
+    assert ends == {1730615400}
+
+
+def test_replay_writes_few_files(spark):
+    import glob
+
+    # Made-up questions of five years, each in an hour of its own.
+    lines = [f"h{i},1,,{dt.datetime(2019, 1, 1) + dt.timedelta(hours=97 * i):%Y-%m-%d %H:%M:%S}.000,sql,Q,{i}" for i in range(400)]
+    root = f"{shared_root(spark)}/test-replay-{uuid.uuid4().hex}"
+    # Equal bad lines are messages of their own.
+    spark.createDataFrame([(x,) for x in lines + ["bad"] * 3], "line string").coalesce(2).write.text(f"{root}/messages")
+    queries = live_job.run_live_job(
+        spark, feed.text_post_stream(spark, f"{root}/messages"), experts(spark), f"{root}/tables", f"{root}/checkpoint",
+        trigger={"availableNow": True}, outputs=("routing", "rejects"))
+    live_job.run_until_caught_up(queries)
+    files = glob.glob(f"{live_job.LiveTables(f'{root}/tables').routed}/**/part-*", recursive=True)
+    assert 0 < len(files) <= 8
+    assert live_job.read_routed(spark, f"{root}/tables").count() == 400
+    assert live_job.read_rejects(spark, f"{root}/tables").count() == 3
