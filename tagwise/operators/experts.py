@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagwise.functions.columns import join_names
-from tagwise.operators.posts import post_tags, tag_rows_per_post
+from tagwise.operators.posts import only_tags, post_tags, tag_rows_per_post
 
 DEFAULT_THRESHOLD = 10
 
@@ -61,10 +61,10 @@ def accepted_answer_owners(posts: DataFrame, users: DataFrame) -> DataFrame:
     return answers.join(names, "expert_id").select("id", "tag", "expert_id", "expert_name")
 
 
-def accepted_answer_counts(posts: DataFrame) -> DataFrame:
+def accepted_answer_counts(posts: DataFrame, tags: DataFrame | None = None) -> DataFrame:
     """Accepted answers per (tag, expert_id) with an owner, as counts (n)."""
     asked = (
-        post_tags(posts.filter(F.col("accepted_answer_id").isNotNull()))
+        only_tags(post_tags(posts.filter(F.col("accepted_answer_id").isNotNull())), tags)
         .groupBy(F.col("accepted_answer_id").alias("answer_id"), F.col("tags").alias("tag"))
         .agg(F.count(F.lit(1)).alias("q_rows"))
     )
@@ -83,13 +83,13 @@ def _user_names(users: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("user_rows"))
 
 
-def tag_experts(posts: DataFrame, users: DataFrame, threshold: int = DEFAULT_THRESHOLD) -> DataFrame:
+def tag_experts(posts: DataFrame, users: DataFrame, threshold: int = DEFAULT_THRESHOLD, tags: DataFrame | None = None) -> DataFrame:
     """Display names with more than ``threshold`` accepted answers in a tag.
 
     Columns: tag, expert_name, ans_count. Namesakes merge; names and tags
-    compare exactly.
+    compare exactly. With ``tags (name)``, a few rows, only those tags are counted.
     """
-    counts = accepted_answer_counts(posts).join(_user_names(users), "expert_id")
+    counts = accepted_answer_counts(posts, tags).join(_user_names(users), "expert_id")
     return (
         counts.groupBy("tag", "expert_name")
         .agg(F.sum(F.col("n") * F.col("user_rows")).alias("ans_count"))

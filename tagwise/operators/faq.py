@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagwise.functions.columns import epoch_seconds
-from tagwise.operators.posts import answered_posts, unanswered_questions
+from tagwise.operators.posts import answered_posts, only_tags, unanswered_questions
+
 
 def top_distinct_views(candidates: DataFrame, ranks: int = 5) -> DataFrame:
     """Per tag, the rows holding the ``ranks`` greatest distinct view counts.
@@ -35,14 +36,17 @@ def top_distinct_views(candidates: DataFrame, ranks: int = 5) -> DataFrame:
     )
 
 
-def faq_answered(posts: DataFrame, ranks: int = 5) -> DataFrame:
-    """Most viewed posts of any type that name an accepted answer, per tag."""
-    return top_distinct_views(answered_posts(posts), ranks)
+def faq_answered(posts: DataFrame, ranks: int = 5, tags: DataFrame | None = None) -> DataFrame:
+    """Most viewed posts of any type that name an accepted answer, per tag.
+
+    With ``tags (name)``, a few rows, only those tags are ranked.
+    """
+    return top_distinct_views(only_tags(answered_posts(posts), tags), ranks)
 
 
-def faq_unanswered(posts: DataFrame, ranks: int = 5) -> DataFrame:
-    """Most viewed questions without an accepted answer, per tag."""
-    return top_distinct_views(unanswered_questions(posts), ranks)
+def faq_unanswered(posts: DataFrame, ranks: int = 5, tags: DataFrame | None = None) -> DataFrame:
+    """Most viewed questions without an accepted answer, per tag; ``tags`` as in ``faq_answered``."""
+    return top_distinct_views(only_tags(unanswered_questions(posts), tags), ranks)
 
 
 # Reference SQL (DuckDB) over tables registered under their own names.

@@ -207,7 +207,7 @@ def json_document(rows: DataFrame, member: str, fields: list[str]) -> DataFrame:
     """Ranked rows as one JSON object ``{member: [ {field: value, ...}, ... ]}`` in rank order.
 
     Always exactly one row (column ``json``); no rows give an empty array.
-    Times become ``yyyy-MM-dd HH:mm:ss.SSS`` UTC text.
+    Times become ``yyyy-MM-dd HH:mm:ss.SSS`` UTC text; missing values stay as null.
     """
     values = []
     for name in fields:
@@ -217,7 +217,7 @@ def json_document(rows: DataFrame, member: str, fields: list[str]) -> DataFrame:
         F.sort_array(F.collect_list(F.struct("rank", *fields))).alias("_items")
     )
     body = F.transform("_items", lambda s: F.struct(*[s[f].alias(f) for f in fields]))
-    return items.select(F.to_json(F.struct(body.alias(member))).alias("json"))
+    return items.select(F.to_json(F.struct(body.alias(member)), {"ignoreNullFields": "false"}).alias("json"))
 
 
 def month_tags_json(monthly: DataFrame, year, month: int | None = None, n: int | None = None) -> DataFrame:
@@ -233,6 +233,7 @@ API_ENDPOINTS = {
     "unanswered": ("faq", ["name", "creation_date", "count"]),
     "experts": ("expert", ["name", "count"]),
     "periods": ("table_data", ["group_val"]),
+    "live_tags": ("tags", ["name", "count"]),
     "live_posts": ("posts", ["id", "creation_date", "title", "experts", "tags"]),
 }
 
@@ -246,6 +247,7 @@ def api_json(
     experts: DataFrame | None = None,
     index: DataFrame | None = None,
     routed: DataFrame | None = None,
+    live_counts: DataFrame | None = None,
     arg: str | None = None,
     n: int | None = None,
 ) -> DataFrame:
@@ -266,6 +268,8 @@ def api_json(
         rows = top_experts(experts, arg, n)
     elif endpoint == "periods":
         rows = list_periods(index, arg, n)
+    elif endpoint == "live_tags":
+        rows = top_live_tags(live_counts, n)
     else:
         rows = latest_routed(routed, index, n)
     return json_document(rows, member, fields)

@@ -43,6 +43,13 @@ def post_tags(posts: DataFrame) -> DataFrame:
     return posts.select(*POST_TAG_COLUMNS[:-1], F.explode(tags).alias("tags"))
 
 
+def only_tags(tagged: DataFrame, tags: DataFrame | None) -> DataFrame:
+    """The rows of ``tagged`` with a tag in ``tags (name)``, a table of a few rows; all rows without it."""
+    if tags is None:
+        return tagged
+    return tagged.join(F.broadcast(tags.select(F.col("name").alias("tags"))), "tags", "left_semi").select(*tagged.columns)
+
+
 def question_tags(posts: DataFrame) -> DataFrame:
     """Question rows (post type exactly '1') at post-and-tag grain."""
     return post_tags(posts.filter(is_question())).select(*QUESTION_TAG_COLUMNS)

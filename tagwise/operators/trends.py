@@ -52,10 +52,14 @@ def month_index(posts: DataFrame) -> DataFrame:
     Every dated question yields at least one monthly row, so the months are
     taken from the questions directly, without exploding tags.
     """
-    months = _dated_questions(posts).select(
+    return months_of(_dated_questions(posts).select(
         F.year("creation_date").alias("year"), F.month("creation_date").alias("month")
-    ).distinct()
-    return months.select(
+    ))
+
+
+def months_of(monthly: DataFrame) -> DataFrame:
+    """The months (year, month) of a table as period index rows."""
+    return monthly.select("year", "month").distinct().select(
         F.lit(MONTHLY_TABLE).alias("table_name"), month_key("year", "month").alias("group_val")
     )
 

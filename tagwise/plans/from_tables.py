@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwise.operators import experts as ex
-from tagwise.operators import faq, live, lookups, posts, trends
+from tagwise.operators import answers, faq, live, lookups, posts, trends
 from tagwise.plans import jobs
 from tagwise.streaming import approx_trending, live_job
 from tagwise.session import new_run_dir, streaming_session, use_utc
@@ -21,6 +21,9 @@ from tagwise.sources import dump, feed
 from tagwise.sources.lake import write_lake
 
 DASHBOARD_ROWS = 10
+DASHBOARD_TAGS = 20
+# State partitions of the streams started here; a stream keeps them for good.
+STATE_PARTITIONS = 8
 
 # Live outputs a single read needs; the whole live job keeps all of them.
 ROUTING = ("routing",)
@@ -38,9 +41,9 @@ def _open(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
     return [table(spark, tables_dir, n) for n in names]
 
 
-def _top_tag(tags: DataFrame) -> DataFrame:
-    """The most used tag of all time, as a one-row frame (name)."""
-    return lookups.top_tags(trends.tag_counts(tags, trends.DEFAULT_RUN_TS), 1).select("name")
+def _top_tag(tags: DataFrame, n: int = 1) -> DataFrame:
+    """The ``n`` most used tags of all time, as a frame (name)."""
+    return lookups.top_tags(trends.tag_counts(tags, trends.DEFAULT_RUN_TS), n).select("name")
 
 
 def _newest_month(monthly: DataFrame) -> DataFrame:
@@ -175,29 +178,34 @@ def month_tags_json(spark, tables_dir):
 def top_answered(spark, tables_dir):
     """The most used tag's ten most viewed answered posts."""
     p, t = _open(spark, tables_dir, "posts", "tags")
-    return lookups.top_answered(faq.faq_answered(p), _top_tag(t), DASHBOARD_ROWS)
+    top = _top_tag(t)
+    return lookups.top_answered(faq.faq_answered(p, tags=top), top, DASHBOARD_ROWS)
 
 
 def top_unanswered(spark, tables_dir):
     """The most used tag's ten most viewed unanswered questions."""
     p, t = _open(spark, tables_dir, "posts", "tags")
-    return lookups.top_unanswered(faq.faq_unanswered(p), _top_tag(t), DASHBOARD_ROWS)
+    top = _top_tag(t)
+    return lookups.top_unanswered(faq.faq_unanswered(p, tags=top), top, DASHBOARD_ROWS)
 
 
 def top_experts(spark, tables_dir):
     """The most used tag's top ten experts."""
     p, u, t = _open(spark, tables_dir, "posts", "users", "tags")
-    return lookups.top_experts(ex.tag_experts(p, u), _top_tag(t), DASHBOARD_ROWS)
+    top = _top_tag(t)
+    return lookups.top_experts(ex.tag_experts(p, u, tags=top), top, DASHBOARD_ROWS)
 
 
 def tag_profiles(spark, tables_dir):
     """The tag dashboard: top 20 tags with their FAQ lists and experts."""
     p, u, t = _open(spark, tables_dir, "posts", "users", "tags")
+    top = _top_tag(t, DASHBOARD_TAGS)
     return lookups.tag_profiles(
         trends.tag_counts(t, trends.DEFAULT_RUN_TS),
-        faq.faq_answered(p),
-        faq.faq_unanswered(p),
-        ex.tag_experts(p, u),
+        faq.faq_answered(p, tags=top),
+        faq.faq_unanswered(p, tags=top),
+        ex.tag_experts(p, u, tags=top),
+        DASHBOARD_TAGS,
     )
 
 
@@ -208,6 +216,44 @@ def api_json(spark, tables_dir):
     return lookups.api_json("tags", tag_counts=counts, n=DASHBOARD_ROWS)
 
 
+def api_answered_json(spark, tables_dir):
+    """The web API's answer for the most used tag's answered posts."""
+    p, t = _open(spark, tables_dir, "posts", "tags")
+    top = _top_tag(t)
+    return lookups.api_json("answered", faq_answered=faq.faq_answered(p, tags=top), arg=top, n=DASHBOARD_ROWS)
+
+
+def api_experts_json(spark, tables_dir):
+    """The web API's answer for the most used tag's experts."""
+    p, u, t = _open(spark, tables_dir, "posts", "users", "tags")
+    top = _top_tag(t)
+    return lookups.api_json("experts", experts=ex.tag_experts(p, u, tags=top), arg=top, n=DASHBOARD_ROWS)
+
+
+def api_live_posts_json(spark, tables_dir):
+    """The web API's answer for the newest routed questions."""
+    routed, index = _newest_routed(spark, live_run(spark, tables_dir, outputs=ROUTING))
+    return lookups.api_json("live_posts", routed=routed, index=index, n=DASHBOARD_ROWS)
+
+
+def live_tags_json(spark, tables_dir):
+    """The web API's answer for the current trending tags."""
+    snapshot = live_job.read_snapshot(spark, live_run(spark, tables_dir, outputs=TRENDS))
+    return lookups.api_json("live_tags", live_counts=snapshot, n=DASHBOARD_ROWS)
+
+
+def tag_answer_times(spark, tables_dir):
+    """Per tag, how many questions are answered and the median wait for the first answer."""
+    (p,) = _open(spark, tables_dir, "posts")
+    return answers.tag_answer_times(p)
+
+
+def expert_digest(spark, tables_dir):
+    """For every expert, the ten most viewed open questions in their tags."""
+    p, u = _open(spark, tables_dir, "posts", "users")
+    return answers.expert_digest(p, ex.tag_experts_by_id(p, u), DASHBOARD_ROWS)
+
+
 def _dump_lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A stored dump: one row per text line, column ``line``."""
     return table(spark, tables_dir, f"{name}_xml").select("line")
@@ -308,19 +354,22 @@ def route_questions_top_experts(spark, tables_dir):
     return live.route_questions_top_experts(live.decode_post_events(f), ex.tag_experts(p, u), 3)
 
 
+def _feed(stream: SparkSession, tables_dir: str) -> DataFrame:
+    """The folder's feed as a stream, be the table one file or a folder of files."""
+    return feed.landed_feed_stream(stream, f"{tables_dir.rstrip('/')}/post_feed.parquet*")
+
+
 def live_run(spark: SparkSession, tables_dir: str, **options) -> str:
     """Run the live job over the folder's feed until it has caught up; returns its output root.
 
     The job runs in its own session, whose shuffle setting fixes the number of
-    state partitions of its streams.
+    state partitions of its streams. The experts are computed in the caller's.
     """
-    use_utc(spark)
-    stream = streaming_session(spark)
-    p, u = (table(stream, tables_dir, n) for n in ("posts", "users"))
+    p, u = _open(spark, tables_dir, "posts", "users")
+    stream = streaming_session(spark, STATE_PARTITIONS)
     run = new_run_dir(spark, "live")
-    source = feed.landed_feed_stream(stream, tables_dir, file_glob="post_feed.parquet")
     queries = live_job.run_live_job(
-        stream, source, ex.tag_experts(p, u), f"{run}/tables", f"{run}/checkpoint",
+        stream, _feed(stream, tables_dir), ex.tag_experts(p, u), f"{run}/tables", f"{run}/checkpoint",
         trigger={"availableNow": True}, **options,
     )
     live_job.run_until_caught_up(queries)
@@ -383,11 +432,17 @@ def top_live_tags(spark, tables_dir):
     return lookups.top_live_tags(snapshot, DASHBOARD_ROWS)
 
 
+def _newest_routed(spark: SparkSession, out: str) -> tuple[DataFrame, DataFrame]:
+    """The routed questions of the newest indexed hour, and the index."""
+    index = live_job.read_hour_index(spark, out)
+    hour = index.agg(F.max("group_val")).first()[0]
+    return live_job.read_routed(spark, out, hour), index
+
+
 def latest_routed(spark, tables_dir):
     """The ten newest routed questions of the newest indexed hour."""
-    out = live_run(spark, tables_dir, outputs=ROUTING)
-    routed = live_job.read_routed(spark, out)
-    return lookups.latest_routed(routed, live_job.read_hour_index(spark, out), DASHBOARD_ROWS)
+    routed, index = _newest_routed(spark, live_run(spark, tables_dir, outputs=ROUTING))
+    return lookups.latest_routed(routed, index, DASHBOARD_ROWS)
 
 
 def _newest_day(archive: DataFrame) -> DataFrame:
@@ -401,19 +456,19 @@ def latest_archived(spark, tables_dir):
 
 
 def compact_live_archive(spark, tables_dir):
-    """Compact the newest day of the archive and return the compacted copy."""
+    """Compact the newest day of the archive and return the compacted copy; an empty archive has none."""
     out = live_run(spark, tables_dir, outputs=ARCHIVE)
     archive = live_job.read_archive(spark, out)
     day = _newest_day(archive).first()["group_day"]
-    return live_job.compact_archive_day(spark, out, day)
+    return archive if day is None else live_job.compact_archive_day(spark, out, day)
 
 
 def _shared_period_index(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the live routing and the batch analysis into one folder, so both write
-    the shared period index, and read the merged index back."""
-    p, u, t = _open(spark, tables_dir, "posts", "users", "tags")
+    """Let the live routing and the monthly counts write the period index that they
+    share, and read the merged index back."""
+    (p,) = _open(spark, tables_dir, "posts")
     out = live_run(spark, tables_dir, outputs=ROUTING)
-    jobs.analyze_dump(spark, p, u, t, out, trends.DEFAULT_RUN_TS).collect()
+    jobs.add_months(trends.tag_counts_by_month(p), out)
     return jobs.read_period_index(spark, out)
 
 
@@ -429,9 +484,8 @@ def list_periods(spark, tables_dir):
 
 def replay_dump_as_stream(spark, tables_dir):
     """Replay the dump's posts through the live routing as a stream."""
-    use_utc(spark)
-    stream = streaming_session(spark)
-    p, u = (table(stream, tables_dir, n) for n in ("posts", "users"))
+    p, u = _open(spark, tables_dir, "posts", "users")
+    stream = streaming_session(spark, STATE_PARTITIONS)
     run = new_run_dir(spark, "replay")
     feed.write_post_events(feed.publish_post_events(p), f"{run}/messages")
     source = feed.text_post_stream(stream, f"{run}/messages")
@@ -446,8 +500,7 @@ def replay_dump_as_stream(spark, tables_dir):
 def approx_trending_tags(spark, tables_dir):
     """Trending windows with bounded memory per window."""
     use_utc(spark)
-    stream = streaming_session(spark)
-    source = feed.landed_feed_stream(stream, tables_dir, file_glob="post_feed.parquet")
+    stream = streaming_session(spark, STATE_PARTITIONS)
     root = new_run_dir(spark, "approx-trends")
-    approx_trending.approx_trending_tags(stream, source, root)
+    approx_trending.approx_trending_tags(stream, _feed(stream, tables_dir), root)
     return approx_trending.read_approx_windows(spark, root)

@@ -78,19 +78,20 @@ def analyze_dump(
     """Write every serving table under ``out_root`` and return the stage counts.
 
     Each serving table is replaced whole; the months are merged into the
-    period index, so months of earlier runs stay. The run's batch label is
-    derived from ``run_ts``, so running again with the same input and time
-    rewrites the same files.
+    period index, so months of earlier runs stay.
     """
     stamp = run_ts or dt.datetime.now(dt.timezone.utc)
     for name, df in serving_results(posts_df, users, tags, stamp).items():
         tables.replace_table(df, f"{out_root}/{name}")
-    months = trends.month_index(posts_df.drop("body"))
-    batch = "analysis-" + stamp.astimezone(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    tables.write_batch(months, f"{out_root}/{PERIOD_INDEX}", batch)
+    add_months(read_serving(spark, out_root, "tag_counts_by_month"), out_root)
     return posts.stage_counts(posts_df.drop("body"), users, tags)
 
 
+def add_months(monthly: DataFrame, out_root: str) -> None:
+    """Add the months of ``monthly`` counts to the period index; every run has a label of its own."""
+    tables.write_batch(trends.months_of(monthly), f"{out_root}/{PERIOD_INDEX}", f"analysis-{tables.new_version()}")
+
+
 def read_serving(spark: SparkSession, out_root: str, name: str, cache: bool = False) -> DataFrame:
     """The current contents of one serving table; ``cache`` keeps it in memory for repeated reads."""
     df = tables.read_replaced(spark, f"{out_root}/{name}")
@@ -116,9 +117,9 @@ def dump_to_tag_profiles(
     """From raw dumps to the tag dashboard: ingest, analyse, then profile the top tags."""
     lake = f"{work_root}/lake"
     serving = f"{work_root}/serving"
-    ingest_dump(spark, tags_lines, users_lines, posts_lines, lake).collect()
+    ingest_dump(spark, tags_lines, users_lines, posts_lines, lake)
     p, u, t = (spark.read.parquet(f"{lake}/{name}") for name in ("posts", "users", "tags"))
-    analyze_dump(spark, p, u, t, serving, run_ts or trends.DEFAULT_RUN_TS).collect()
+    analyze_dump(spark, p, u, t, serving, run_ts or trends.DEFAULT_RUN_TS)
     return lookups.tag_profiles(
         read_serving(spark, serving, "tag_counts"),
         read_serving(spark, serving, "faq_answered"),

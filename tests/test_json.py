@@ -67,3 +67,13 @@ def test_remaining_api_endpoints(spark):
 
     empty = lookups.api_json("live_posts", routed=routed.limit(0), index=live.hour_index(routed.limit(0)))
     assert json.loads(empty.first().json) == {"posts": []}
+
+
+def test_missing_times_stay_and_live_tags(spark):
+    rows = spark.sql("SELECT 'sql' AS tags, '1' AS id, 'Q' AS title, cast(null AS timestamp) AS creation_date, 3L AS view_count")
+    doc = json.loads(lookups.api_json("answered", faq_answered=rows, arg="sql", n=5).first().json)
+    assert doc == {"faq": [{"name": "Q", "creation_date": None, "count": 3}]}
+    counts = spark.sql("SELECT name, n AS count FROM VALUES ('a', 1L), ('b', 1L), ('c', 2L) AS t(name, n)")
+    doc = json.loads(lookups.api_json("live_tags", live_counts=counts, n=2).first().json)
+    assert doc == {"tags": [{"name": "c", "count": 2}, {"name": "b", "count": 1}]}
+    assert json.loads(lookups.api_json("live_tags", live_counts=counts.limit(0)).first().json) == {"tags": []}

@@ -64,10 +64,21 @@ def test_no_python_evaluation(spark):
             assert node not in text, (fn.__name__, node)
 
 
-def test_latest_routed_prunes_hour_partitions(spark):
-    from tagwise.streaming import live_job
-
+def test_newest_hour_is_filtered_in_the_scan(spark):
     out = ft.live_run(spark, data_dir("odd"), outputs=ft.ROUTING)
-    df = lookups.latest_routed(live_job.read_routed(spark, out), live_job.read_hour_index(spark, out), 10)
-    df.collect()
-    assert "dynamicpruning" in plan(df).lower()
+    routed, index = ft._newest_routed(spark, out)
+    text = plan(lookups.latest_routed(routed, index, 10))
+    assert "EqualTo(group_hour," in text.split("PushedFilters:", 1)[1]
+
+
+def test_tags_are_chosen_before_ranking_and_counting(spark):
+    tables = data_dir("sf0.001")
+
+    for fn in (ft.top_answered, ft.top_unanswered):
+        text = fn(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+        # The window over tags stands above a semi-join with the wanted tags.
+        below = text[text.index("Window [dense_rank"):]
+        assert "LeftSemi" in below, fn.__name__
+    text = ft.top_experts(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in text.split("\n") if "Join " in line]
+    assert "LeftSemi" in text[text.index(joins[-2]):]
