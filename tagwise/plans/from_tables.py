@@ -320,6 +320,23 @@ def dump_to_tag_profiles(spark, tables_dir):
     return jobs.dump_to_tag_profiles(spark, *lines, new_run_dir(spark, "dump-profiles"))
 
 
+def merge_new_dump(spark, tables_dir):
+    """The posts table after a newer dump of posts, users and tags is merged into the lake."""
+    names = ("posts", "users", "tags")
+    lake = dict(zip(names, _open(spark, tables_dir, *names)))
+    out = new_run_dir(spark, "merged-lake")
+    jobs.merge_new_dump(lake, {n: _dump_lines(spark, tables_dir, n) for n in names}, out)
+    return jobs.read_serving(spark, out, "posts")
+
+
+def export_serving_tables(spark, tables_dir):
+    """Save the analysis as ORC tables in a new folder; returns what arrived."""
+    p, u, t = _open(spark, tables_dir, "posts", "users", "tags")
+    out = new_run_dir(spark, "exported")
+    results = jobs.serving_results(p, u, t, trends.DEFAULT_RUN_TS)
+    return jobs.export_serving_tables(spark, results, "orc", lambda name: {"path": f"{out}/{name}"})
+
+
 def publish_post_events(spark, tables_dir):
     """Posts as feed messages, also written as text files."""
     (p,) = _open(spark, tables_dir, "posts")
@@ -354,9 +371,9 @@ def route_questions_top_experts(spark, tables_dir):
     return live.route_questions_top_experts(live.decode_post_events(f), ex.tag_experts(p, u), 3)
 
 
-def _feed(stream: SparkSession, tables_dir: str) -> DataFrame:
+def _feed(stream: SparkSession, tables_dir: str, name: str = "post_feed") -> DataFrame:
     """The folder's feed as a stream, be the table one file or a folder of files."""
-    return feed.landed_feed_stream(stream, f"{tables_dir.rstrip('/')}/post_feed.parquet*")
+    return feed.landed_feed_stream(stream, f"{tables_dir.rstrip('/')}/{name}.parquet*")
 
 
 def live_run(spark: SparkSession, tables_dir: str, **options) -> str:
@@ -445,6 +462,14 @@ def latest_routed(spark, tables_dir):
     return lookups.latest_routed(routed, index, DASHBOARD_ROWS)
 
 
+def add_live_to_history(spark, tables_dir):
+    """Monthly tag counts with the archived live questions added."""
+    (p,) = _open(spark, tables_dir, "posts")
+    out = live_run(spark, tables_dir, outputs=ARCHIVE)
+    jobs.add_live_to_history(spark, p, live_job.read_archive(spark, out), out)
+    return jobs.read_serving(spark, out, "tag_counts_by_month")
+
+
 def _newest_day(archive: DataFrame) -> DataFrame:
     return archive.agg(F.max("group_day").alias("group_day"))
 
@@ -497,10 +522,19 @@ def replay_dump_as_stream(spark, tables_dir):
     return live_job.read_routed(spark, f"{run}/tables")
 
 
-def approx_trending_tags(spark, tables_dir):
-    """Trending windows with bounded memory per window."""
+def _approx_windows(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     use_utc(spark)
     stream = streaming_session(spark, STATE_PARTITIONS)
     root = new_run_dir(spark, "approx-trends")
-    approx_trending.approx_trending_tags(stream, _feed(stream, tables_dir), root)
+    approx_trending.approx_trending_tags(stream, _feed(stream, tables_dir, name), root)
     return approx_trending.read_approx_windows(spark, root)
+
+
+def approx_trending_tags(spark, tables_dir):
+    """Trending windows with bounded memory per window."""
+    return _approx_windows(spark, tables_dir, "post_feed")
+
+
+def approx_trending_tags_many_tags(spark, tables_dir):
+    """Trending windows with bounded memory on a feed with over a thousand tags per window."""
+    return _approx_windows(spark, tables_dir, "busy_feed")

@@ -8,7 +8,10 @@ where. No debug actions run between steps.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,6 +107,69 @@ def read_period_index(spark: SparkSession, out_root: str) -> DataFrame:
     return rows.select("table_name", "group_val").distinct()
 
 
+def merge_newer(lake: DataFrame, newer: DataFrame) -> DataFrame:
+    """``lake`` brought up to date: one row per id, that of ``newer`` where it has the id."""
+    kept = lake.dropDuplicates(["id"]).join(newer.select("id"), "id", "left_anti")
+    return kept.select(*newer.columns).unionByName(newer)
+
+
+def merge_new_dump(lake: dict[str, DataFrame], lines: dict[str, DataFrame], out_root: str) -> None:
+    """Merge a newer dump into the tables ``posts``, ``users`` and ``tags``, written under ``out_root``.
+
+    Each table is replaced whole, so readers see it before or after the merge.
+    Rows are never mixed: an empty value of the dump replaces a filled one.
+    """
+    ingest = {"posts": dump.ingest_posts, "users": dump.ingest_users, "tags": dump.ingest_tags}
+    for name, read in ingest.items():
+        tables.replace_table(merge_newer(lake[name], read(dump.latest_lines(lines[name]))), f"{out_root}/{name}")
+
+
+def add_live_to_history(spark: SparkSession, posts_df: DataFrame, archive: DataFrame, out_root: str) -> None:
+    """Write the monthly tag counts of posts and archived live questions together, and index their months.
+
+    Live questions that the posts already hold are left out, so a later dump
+    that contains them changes no count.
+    """
+    new = archive.filter(F.col("post_type_id") == "1").join(posts_df.select("id"), "id", "left_anti")
+    pieces = F.filter(F.split("tags", ";"), lambda t: t != "")
+    named = F.explode(F.when(F.size(pieces) > 0, pieces).otherwise(F.array(F.lit("")))).alias("name")
+    live = new.select(F.year("creation_date").alias("year"), F.month("creation_date").alias("month"), named)
+    live = live.groupBy("year", "month", "name").agg(F.count(F.lit(1)).alias("count"))
+    both = trends.tag_counts_by_month(posts_df).unionByName(live)
+    tables.replace_table(both.groupBy("year", "month", "name").agg(F.sum("count").alias("count")), f"{out_root}/tag_counts_by_month")
+    add_months(read_serving(spark, out_root, "tag_counts_by_month"), out_root)
+
+
+def export_serving_tables(
+    spark: SparkSession,
+    results: dict[str, DataFrame],
+    table_format: str,
+    options: Callable[[str], dict[str, str]],
+) -> DataFrame:
+    """Save the serving tables to another store and return (table_name, n_rows) as read back from it.
+
+    ``table_format`` is any format that the session knows; ``options(name)``
+    gives the options that lead to one table, such as its path. Tables are
+    replaced whole, but ``period_index`` gains the months that it lacks.
+    """
+    def stored(name: str) -> DataFrame:
+        return spark.read.format(table_format).options(**options(name)).load()
+
+    def save(df: DataFrame, name: str, mode: str) -> None:
+        df.write.format(table_format).options(**options(name)).mode(mode).save()
+
+    for name, df in results.items():
+        save(df, name, "overwrite")
+    months = trends.months_of(stored("tag_counts_by_month"))
+    try:
+        months = months.join(stored("period_index"), ["table_name", "group_val"], "left_anti")
+    except AnalysisException:
+        pass  # The store has no index yet.
+    save(months, "period_index", "append")
+    sizes = [stored(name).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows") for name in [*results, "period_index"]]
+    return reduce(DataFrame.unionByName, sizes)
+
+
 def dump_to_tag_profiles(
     spark: SparkSession,
     tags_lines: DataFrame,

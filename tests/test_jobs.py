@@ -49,3 +49,37 @@ def test_dump_to_tag_profiles_equals_profiles_of_ingested_tables(spark):
         trends.tag_counts(t, trends.DEFAULT_RUN_TS), faq.faq_answered(p), faq.faq_unanswered(p),
         experts.tag_experts(p, u)))
     assert got == want
+
+
+def test_newer_dump_replaces_whole_rows(spark):
+    # Made-up lake rows and dump lines.
+    lake = spark.createDataFrame([("1", "old", 5), ("1", "old", 5), ("2", "kept", 7)], "id string, name string, count long")
+    lines = spark.createDataFrame([('<row Id="1" TagName="" />',), ('<row Id="3" TagName="a" Count="1" />',), ('<row Id="3" TagName="b" Count="1" />',), ("broken",)], "line string")
+    merged = jobs.merge_newer(lake, dump.ingest_tags(dump.latest_lines(lines)))
+    want = [("1", "", 0), ("2", "kept", 7), ("3", "b", 1)]
+    assert sorted(tuple(r) for r in merged.select("id", "name", "count").collect()) == want
+    again = jobs.merge_newer(merged, dump.ingest_tags(dump.latest_lines(lines)))
+    assert sorted(tuple(r) for r in again.select("id", "name", "count").collect()) == want
+
+
+def test_live_questions_join_the_monthly_counts(spark):
+    root = f"{shared_root(spark)}/test-history-{uuid.uuid4().hex}"
+    posts = spark.read.parquet(f"{data_dir('odd')}/posts.parquet")
+    known = posts.where("post_type_id = '1'").first().id
+    archive = spark.sql(f"""SELECT id, '1' AS post_type_id, timestamp'2031-02-03 00:00:00' AS creation_date, tags
+        FROM VALUES ('x1', 'new;;new;b'), ('x2', ''), ('{known}', 'new') AS t(id, tags)""")
+    for _ in range(2):
+        jobs.add_live_to_history(spark, posts, archive, root)
+        found = jobs.read_serving(spark, root, "tag_counts_by_month")
+        assert sorted((r.name, r["count"]) for r in found.where("year = 2031").collect()) == [("", 1), ("b", 1), ("new", 2)]
+        assert found.where("year < 2031").exceptAll(trends.tag_counts_by_month(posts)).isEmpty()
+
+
+def test_export_to_another_format_twice(spark):
+    root = f"{shared_root(spark)}/test-export-{uuid.uuid4().hex}"
+    posts, users, tags = (spark.read.parquet(f"{data_dir('odd')}/{n}.parquet") for n in ("posts", "users", "tags"))
+    results = jobs.serving_results(posts, users, tags, trends.DEFAULT_RUN_TS)
+    want = {name: df.count() for name, df in results.items()} | {"period_index": trends.month_index(posts).count()}
+    for _ in range(2):
+        sizes = jobs.export_serving_tables(spark, results, "orc", lambda name: {"path": f"{root}/{name}"})
+        assert {r.table_name: r.n_rows for r in sizes.collect()} == want
