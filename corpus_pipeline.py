@@ -27,9 +27,15 @@ def staying(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no language: those whose text is missing or has no letter."""
+    """Drop documents in no language: those whose text is missing or has no letter.
+
+    Where no document names its language, nothing can be learned and all stay.
+    """
+    trees = language_id.train(docs)
+    if not trees.languages:
+        return docs
     rows = docs.select(F.struct("*").alias("row"), "text")
-    found = language_id.predict_language(rows, language_id.train(docs), doc_id="row")
+    found = language_id.predict_language(rows, trees, doc_id="row")
     return found.where(F.col("lang_pred") != language_id.UNKNOWN).select("row.*")
 
 
