@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwise.operators import experts as ex
-from tagwise.operators import answers, faq, live, lookups, posts, trends
+from tagwise.operators import answers, backtest, faq, live, lookups, posts, standing, trends
 from tagwise.plans import jobs
 from tagwise.streaming import approx_trending, live_job
 from tagwise.session import new_run_dir, streaming_session, use_utc
@@ -254,6 +254,18 @@ def expert_digest(spark, tables_dir):
     return answers.expert_digest(p, ex.tag_experts_by_id(p, u), DASHBOARD_ROWS)
 
 
+def backtest_routing(spark, tables_dir):
+    """Per year, how often routing to the experts of the time would have reached the solver."""
+    p, u = _open(spark, tables_dir, "posts", "users")
+    return backtest.backtest_routing(p, u)
+
+
+def expert_rank(spark, tables_dir):
+    """Users ranked site-wide by whose questions they answer."""
+    (p,) = _open(spark, tables_dir, "posts")
+    return standing.expert_rank(p)
+
+
 def _dump_lines(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """A stored dump: one row per text line, column ``line``."""
     return table(spark, tables_dir, f"{name}_xml").select("line")

@@ -3,7 +3,7 @@
 import pytest
 from helpers import data_dir, diff, duckdb_rows, spark_rows
 
-from tagwise.operators import answers, experts, faq, live, lookups, posts, trends
+from tagwise.operators import answers, backtest, experts, faq, live, lookups, posts, trends
 from tagwise.plans import from_tables as ft
 from tagwise.plans import jobs
 from tagwise.sources import dump, feed
@@ -34,6 +34,7 @@ BATCH = {
     "tag_profiles": (ft.tag_profiles, lookups.TAG_PROFILES_SQL),
     "month_tags_json": (ft.month_tags_json, lookups.MONTH_TAGS_JSON_SQL),
     "tag_answer_times": (ft.tag_answer_times, answers.TAG_ANSWER_TIMES_SQL),
+    "backtest_routing": (ft.backtest_routing, backtest.BACKTEST_ROUTING_SQL),
     "expert_digest": (ft.expert_digest, answers.EXPERT_DIGEST_SQL),
     "api_json": (ft.api_json, lookups.API_TAGS_JSON_SQL),
     "ingest_posts_dump": (ft.ingest_posts_dump, dump.INGEST_POSTS_SQL),
