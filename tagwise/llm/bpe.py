@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagwise.llm.lexicon import Lexicon, compile_lexicon
+from tagwise.llm.scratch import written
 
 LEXICON_WORDS = 65_536
 LEAST_IN_BATCH = 8
@@ -154,7 +155,11 @@ def words_of(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
 
 
 def frequent_words(docs: DataFrame, text: str, count: int) -> list[str]:
-    """The most frequent words of all texts, those aside that are rare in every batch of rows."""
+    """About ``count`` of the most frequent words of all texts, never more.
+
+    Words that are rare in every batch of rows are not counted. The cut is made
+    at a quantile of the counts, so the driver gets no more than the words chosen.
+    """
 
     def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,8 +168,12 @@ def frequent_words(docs: DataFrame, text: str, count: int) -> list[str]:
             yield pa.record_batch([often.field("values"), often.field("counts")], names=["word", "n"])
 
     texts = docs.select(F.coalesce(text, F.lit("")).alias("text"))
-    top = texts.mapInArrow(tally, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(count)
-    return [row.word for row in top.collect()]
+    counts = written(texts.mapInArrow(tally, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    kinds = counts.count()
+    if kinds > count:
+        least = counts.agg(F.percentile_approx("n", 1 - count / kinds, 10_000).alias("n")).first().n
+        counts = counts.where(F.col("n") > least)
+    return [row.word for row in counts.select("word").limit(count).collect()]
 
 
 def publish_lexicon(docs: DataFrame, rules: WordBpe, text: str, count: int) -> str:
