@@ -57,8 +57,12 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Each document's token ids, with the digest of the text that they decode to."""
-    encoded = bpe.encode(docs, queries.word_tokenizer())
+    """Each document's token ids, with the digest of the text that they decode to.
+
+    The ids are written before they are decoded, so that an executor holds the
+    Python workers of one of the two steps at a time.
+    """
+    encoded = written(bpe.encode(docs, queries.word_tokenizer()), "token-ids")
     return bpe.decode(encoded, queries.word_tokenizer()).select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
