@@ -1,10 +1,11 @@
 """Secret scanning with a random forest that removes false positives.
 
-Long unbroken strings are the candidates. The forest judges each by its
-length, how often the kind of character changes, how much of it looks like the
-corpus's own words, the path that it was found under and the words beside it.
-It learns from findings that people have labelled. All steps are DataFrame
-operations.
+Long unbroken strings are the candidates, and values of any length that are
+assigned to a telling name or stand in a URL's user part. The forest judges
+each by its length, how often the kind of character changes, how much of it
+looks like the corpus's own words, the path that it was found under and the
+words beside it. It learns from findings that people have labelled. All steps
+are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -24,27 +25,50 @@ DICTIONARY_WORDS = 20_000
 TRAINING_FINDINGS = 20_000
 THRESHOLD = 0.5
 #: Words that often stand before a secret, and those that tell an example from a real one.
-NAMING = r"(?i)(token|secret|passw|pwd|api.?key|auth|credential|private|bearer)"
+NAMING = r"(?i)(token|secret|passw|passphrase|pass(?![a-z])|pwd|api.?key|auth|credential|private|bearer)"
 HARMLESS = r"(?i)(example|sample|dummy|test|placeholder|checksum|digest|commit|sha)"
+#: A value in the last word that is assigned to such a name: up to its closing quote, or without quotes to the next field or closing bracket.
+ASSIGNED = (NAMING + r"""([\w.\-\[\]"'`\\]{0,60} ?(?:=>|[:=]{1,3}) ?(?:(?:bearer|basic) )?\\?["'`]?)(?=[^ ]+$)"""
+            r"""((?<=")[^\s"]+|(?<=')[^\s']+|(?<=`)[^\s`]+"""
+            r"""|(?<!["'`])(?![{\[(]+\\?["'`])[^\s"'`=]\S*?(?=[;&,]\w{1,40}[=:]|[,;)\]}>"'`]{0,3}(?:\s|$)))""")
+#: The password of a URL, or its user where it has no password.
+URL_USER = r"(://(?:[^\s/:@]*:)?)([^\s/]+)(?=@)"
+#: Blanks that mark where such a value begins and ends; words hold none.
+BEGIN, END = "\n", "\t"
 FEATURES = ["length", "transitions", "digit_share", "upper_share", "distinct_share", "coverage",
-            "path_depth", "path_harmless", "named", "assigned", "quoted", "harmless"]
+            "path_depth", "path_harmless", "named", "assigned", "quoted", "in_url", "harmless"]
 
 
 def findings(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
     """(doc_id, path, word, candidate, before, next_word) for every candidate of every text.
 
     ``word`` counts the words before it, from 0; ``before`` holds the two words
-    ahead with what precedes the candidate in its own. Null texts have none.
+    ahead with what precedes the candidate in its own. A value with blanks is
+    found by its first word. Null texts have none.
     """
+    def places(words: Column) -> Column:
+        near = lambda i: F.coalesce(F.get(words, i), F.lit(""))
+        ahead = lambda i: F.concat_ws(" ", near(i - 2), near(i - 1))
+        long = lambda i: (F.length(near(i)) >= LEAST_LENGTH) & near(i).rlike(CANDIDATE)
+        told = lambda i: F.concat_ws(" ", ahead(i), near(i)).rlike(NAMING) | near(i).rlike(URL_USER)
+        # A value follows its sign by two words at most, so only the words around signs are looked at closely.
+        signs = F.transform(words, lambda w, i: F.when(w.contains("=") | w.contains(":") | (F.length(w) >= LEAST_LENGTH), i))
+        around = F.transform(F.filter(signs, lambda i: i.isNotNull()), lambda i: F.array(i, i + 1, i + 2))
+        chosen = F.filter(F.array_distinct(F.flatten(around)), lambda i: long(i) | told(i))
+        return F.transform(chosen, lambda i: F.struct(i.alias("word"), ahead(i).alias("ahead"), near(i).alias("own"), near(i + 1).alias("next_word")))
+
+    # Within a function of the array, the text is split once, not for each look at a word.
     words = F.split(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+")
-    places = F.filter(F.transform("words", lambda w, i: F.when((F.length(w) >= LEAST_LENGTH) & w.rlike(CANDIDATE), i)), lambda i: i.isNotNull())
-    near = lambda offset: F.coalesce(F.get("words", F.col("word") + offset), F.lit(""))
+    found = F.flatten(F.transform(F.array(words), places))
+    marked = F.regexp_replace(F.concat_ws(" ", "ahead", "own"), URL_USER, f"$1{BEGIN}$2{END}")
+    marked = F.substring_index(F.regexp_replace(marked, ASSIGNED, f"$1$2{BEGIN}$3{END}"), " ", -1)
+    unmarked = lambda c: F.translate(c, BEGIN + END, "")
     return (
-        docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), words.alias("words"))
-        .select("doc_id", "path", "words", F.explode(places).alias("word"))
-        .select("doc_id", "path", "word", near(0).alias("own"), F.concat_ws(" ", near(-2), near(-1)).alias("ahead"), near(1).alias("next_word"))
-        .select("*", F.explode(F.regexp_extract_all("own", F.lit(CANDIDATE), 0)).alias("candidate"))
-        .select("doc_id", "path", "word", "candidate", F.concat_ws(" ", "ahead", F.expr("substring_index(own, candidate, 1)")).alias("before"), "next_word")
+        docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), F.explode_outer(found).alias("place"))
+        .where("place is not null").select("doc_id", "path", "place.*").withColumn("own", marked)
+        .select("*", F.explode(F.regexp_extract_all("own", F.lit(rf"{BEGIN}[^{BEGIN}{END}]+|{CANDIDATE}"), 0)).alias("found"))
+        .select("doc_id", "path", "word", unmarked(F.col("found")).alias("candidate"),
+                F.concat_ws(" ", "ahead", unmarked(F.expr("substring_index(own, found, 1)"))).alias("before"), "next_word")
     )
 
 
@@ -79,13 +103,14 @@ def with_features(found: DataFrame, triples: DataFrame) -> DataFrame:
         .select(
             "candidate", "length", share(changes).alias("transitions"), share("[0-9]").alias("digit_share"), share("[A-Z]").alias("upper_share"),
             (F.size(F.array_distinct(F.split("candidate", ""))) / F.col("length")).alias("distinct_share"),
-            (F.coalesce("covered", F.lit(0)) / (F.col("length") - 2)).alias("coverage"))
+            (F.coalesce("covered", F.lit(0)) / F.greatest(F.col("length") - 2, F.lit(1))).alias("coverage"))
     )
     flag = lambda condition: condition.cast("double")
     return found.join(measured, "candidate").withColumns({
         "path_depth": F.regexp_count("path", F.lit("/")).cast("double"), "path_harmless": flag(F.col("path").rlike(HARMLESS)),
         "named": flag(F.col("before").rlike(NAMING)), "assigned": flag(F.col("before").rlike(r"[=:]\W*$")),
-        "quoted": flag(F.col("before").rlike("[\"'`]$")), "harmless": flag(F.concat_ws(" ", "before", "next_word").rlike(HARMLESS)),
+        "quoted": flag(F.col("before").rlike("[\"'`]$")), "in_url": flag(F.col("before").rlike(r"://\S*$")),
+        "harmless": flag(F.concat_ws(" ", "before", "next_word").rlike(HARMLESS)),
     })
 
 

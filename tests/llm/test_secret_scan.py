@@ -44,3 +44,17 @@ def test_without_labels_everything_is_reported(spark):
     labelled = findings(docs).withColumn("label", F.lit(None).cast("int"))
     assert [(r.score, r.is_secret) for r in scan_secrets(docs, labelled).collect()] == [(1.0, True)]
     assert scan_secrets(docs.limit(0), labelled).collect() == []
+
+
+def test_short_values_with_signs_are_candidates(spark):
+    cases = {
+        'password = "tr0ub4d!"': ["tr0ub4d!"], "db_password: p@ss$w0rd, next": ["p@ss$w0rd"], "see https://ann:s3c:r3t!@host.example/x now": ["s3c:r3t!"],
+        "DB_PASS=x9!k2;user=ann": ["x9!k2"], """{"auth": {"password": "it's5o"}}""": ["it's5o"], '{"auth":{"token":"a,b;c9"}}': ["a,b;c9"],
+        "Authorization: Basic YW5uOnB3": ["Basic", "YW5uOnB3"], f'secret = "{"k7!" * 9}"': ["k7!" * 9], "password=a&url=ftp://b:c@d": ["a", "c"],
+        "colour = blue at 10:30 and user@host.example": [], "a password is needed: yes": [], f"x={'d' * 30},{'d' * 30}": ["x=" + "d" * 30, "d" * 30],
+    }
+    docs = spark.createDataFrame([(i, text, None, None, None) for i, text in enumerate(cases)], SCHEMA)
+    found = {i: [] for i in range(len(cases))}
+    for r in findings(docs).orderBy("doc_id", "word").collect():
+        found[r.doc_id].append(r.candidate)
+    assert found == dict(enumerate(cases.values()))
