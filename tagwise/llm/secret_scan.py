@@ -114,17 +114,26 @@ def with_features(found: DataFrame, triples: DataFrame) -> DataFrame:
     })
 
 
-def train(labelled: DataFrame, triples: DataFrame, seed: int = 0) -> PipelineModel:
+def training_sample(labelled: DataFrame) -> DataFrame:
+    """Findings to learn from: up to half of ``TRAINING_FINDINGS`` of each label, chosen by hash.
+
+    Secrets are rare among candidates, so each label is drawn by itself.
+    Findings without a label teach nothing.
+    """
+    order = F.xxhash64("doc_id", "word", "candidate")
+    drawn = [labelled.where(F.col("label") == kind).orderBy(order).limit(TRAINING_FINDINGS // 2) for kind in (0, 1)]
+    return drawn[0].union(drawn[1]).withColumn("label", F.col("label").cast("double"))
+
+
+def train(sample: DataFrame, triples: DataFrame, sizes: dict[float, int], seed: int = 0) -> PipelineModel:
     """A forest from findings with a ``label`` of 1 for a secret and 0 for a false positive.
 
-    At most ``TRAINING_FINDINGS`` of them are used, chosen by hash. Findings
-    without a label teach nothing.
+    ``sizes`` has the number of findings of each label; both labels weigh the same in total.
     """
-    rows = labelled.where("label in (0, 1)").withColumn("label", F.col("label").cast("double"))
-    chosen = rows.orderBy(F.xxhash64("doc_id", "word", "candidate")).limit(TRAINING_FINDINGS)
+    weight = F.when(F.col("label") == 1, sum(sizes.values()) / (2 * sizes[1.0])).otherwise(sum(sizes.values()) / (2 * sizes[0.0]))
     assembled = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    forest = RandomForestClassifier(numTrees=40, maxDepth=6, seed=seed, featureSubsetStrategy="sqrt")
-    return Pipeline(stages=[assembled, forest]).fit(written(with_features(chosen, triples), "labelled-findings"))
+    forest = RandomForestClassifier(numTrees=40, maxDepth=6, seed=seed, featureSubsetStrategy="sqrt", weightCol="weight")
+    return Pipeline(stages=[assembled, forest]).fit(written(with_features(sample, triples).withColumn("weight", weight), "labelled-findings"))
 
 
 def scan_secrets(docs: DataFrame, labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
@@ -137,10 +146,11 @@ def scan_secrets(docs: DataFrame, labelled: DataFrame, doc_id: str = "doc_id", t
     """
     found = written(findings(docs, doc_id, text, path), "findings")
     out = [F.col("doc_id").alias(doc_id), F.col("path").alias(path), "word", "candidate"]
-    labelled = written(labelled, "labels")
-    if labelled.where("label in (0, 1)").select("label").distinct().count() < 2:
+    sample = written(training_sample(written(labelled.where("label in (0, 1)"), "labels")), "training-sample")
+    sizes = {row.label: row["count"] for row in sample.groupBy("label").count().collect()}
+    if len(sizes) < 2:
         return found.select(*out, F.lit(1.0).alias("score"), F.lit(True).alias("is_secret"))
     triples = written(dictionary(docs, text), "dictionary")
-    judged = train(labelled, triples).transform(with_features(found, triples))
+    judged = train(sample, triples, sizes).transform(with_features(found, triples))
     score = vector_to_array("probability")[1]
     return judged.select(*out, score.alias("score"), (score >= THRESHOLD).alias("is_secret"))

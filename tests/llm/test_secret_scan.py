@@ -4,6 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from tagwise.llm import secret_scan
 from tagwise.llm.secret_scan import findings, scan_secrets
 
 SCHEMA = "doc_id long, text string, source string, candidate string, length string"
@@ -58,3 +59,13 @@ def test_short_values_with_signs_are_candidates(spark):
     for r in findings(docs).orderBy("doc_id", "word").collect():
         found[r.doc_id].append(r.candidate)
     assert found == dict(enumerate(cases.values()))
+
+
+def test_rare_secrets_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(secret_scan, "TRAINING_FINDINGS", 40)
+    rng = random.Random(11)
+    rows = [r for r in made_up_docs(rng, 0, 2000) if r[0] % 2 or r[0] < 16]
+    labelled = findings(spark.createDataFrame(rows, SCHEMA)).withColumn("label", (F.col("doc_id") % 2 == 0).cast("int"))
+    found = scan_secrets(spark.createDataFrame(made_up_docs(rng, 5000, 100), SCHEMA), labelled).collect()
+    assert sum(r.is_secret for r in found if r.doc_id % 2 == 0) >= 48
+    assert sum(r.is_secret for r in found if r.doc_id % 2) <= 5
