@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from tagwise.llm.scratch import written
 
+#: Relative error allowed where a node's share is compared with its room: dividing by a weight and multiplying again may lose the last bit.
+ROUNDING = 1e-9
+
 
 @dataclass(frozen=True)
 class Level:
@@ -56,7 +59,7 @@ def fill(nodes: DataFrame, parents: list[str]) -> DataFrame:
     sharing = F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
     rate = F.coalesce(F.try_divide(F.col("given") - filled, sharing), F.lit(0.0))
     return (
-        nodes.withColumn("rate", rate).withColumn("full", F.col("room") <= F.col("rate") * F.col("weight"))
+        nodes.withColumn("rate", rate).withColumn("full", F.col("room") <= F.col("rate") * F.col("weight") * (1 + ROUNDING))
         .withColumn("rate", F.coalesce(F.max(F.when(~F.col("full"), F.col("rate"))).over(group), F.lit(0.0)))
         .withColumn("budget", F.when(F.col("full"), F.col("room")).otherwise(F.least("room", F.col("rate") * F.col("weight"))))
         .drop("rate", "full", "given")

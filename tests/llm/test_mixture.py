@@ -1,5 +1,7 @@
 """Mixture budgets worked out by hand, and prefixes of seeded passes."""
 
+import math
+
 from pyspark.sql import functions as F
 
 from tagwise.llm.mixture import Level, leaf_budgets, mix_sources
@@ -47,3 +49,11 @@ def test_prefixes_fill_the_budget(spark):
     twice = mix_sources(docs, levels(), F.length("text"), 1.5, epochs=2, seed=3).collect()
     assert {r.epoch for r in twice} == {0, 1}
     assert mix_sources(docs.limit(0), levels(), F.length("text"), 0.5).collect() == []
+
+
+def test_a_source_taken_whole_keeps_its_last_document(spark):
+    # Lengths that come out smaller when divided by their square root and multiplied again.
+    lengths = [n for n in range(2, 500) if n / math.sqrt(n) * math.sqrt(n) < n][:5]
+    docs = spark.createDataFrame([(n, "x" * n, f"l{n}", "s", None, None) for n in lengths], SCHEMA)
+    tree = [Level("lang_", F.col("lang"), F.lit(1.0)), Level("source_", F.col("source"), F.sqrt("supply"))]
+    assert sorted(r.doc_id for r in mix_sources(docs, tree, F.length("text"), 1.0).collect()) == lengths
