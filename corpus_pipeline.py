@@ -20,6 +20,9 @@ from tagwise.llm.scratch import written
 from tagwise.llm.words import ascii_lower
 from tagwise.plans.from_tables import table
 
+#: The characters that language identification takes for letters, as Spark's regular expressions name them.
+LETTER = r"[\p{L}\p{Nl}\p{No}]"
+
 
 def staying(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose doc_id is in ``kept``."""
@@ -27,16 +30,18 @@ def staying(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in no language: those whose text is missing or has no letter.
+    """Drop documents in no language, whose text is missing or has no letter, and name the language of the others.
 
-    Where no document names its language, nothing can be learned and all stay.
+    A missing ``lang`` becomes the predicted one. Where no document names its
+    language, nothing can be learned and it stays missing.
     """
     trees = language_id.train(docs)
     if not trees.languages:
-        return docs
+        return docs.where(F.col("text").rlike(LETTER))
     rows = docs.select(F.struct("*").alias("row"), "text")
     found = language_id.predict_language(rows, trees, doc_id="row")
-    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select("row.*")
+    named = F.col("row").withField("lang", F.coalesce("row.lang", "lang_pred"))
+    return found.where(F.col("lang_pred") != language_id.UNKNOWN).select(named.alias("row")).select("row.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -47,7 +47,15 @@ def test_empty_and_unlabelled_tables(spark):
     nulls = frame(spark, [(None, None, None, None), (1, None, None, None), (2, "text", None, None)])
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, nulls, None).count() <= 3, name
-    assert corpus_pipeline.known_language(spark, nulls, None).count() == 3
+    assert [r.doc_id for r in corpus_pipeline.known_language(spark, nulls, None).collect()] == [2]
+
+
+def test_missing_languages_are_filled(spark):
+    clean, copies, _ = made_up_documents()
+    named = [(i, text, "aa" if i % 2 else "bb", source) for i, text, _, source in clean]
+    found = corpus_pipeline.known_language(spark, frame(spark, named + copies), None).collect()
+    assert {r.doc_id: r.lang for r in found if r.doc_id < 100} == {r[0]: r[2] for r in named}
+    assert len(found) == len(named + copies) and all(r.lang in ("aa", "bb") for r in found)
 
 
 def test_run_reads_the_documents_table(spark):
