@@ -7,12 +7,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagwise.llm import bpe, exact_dedup, language_id, mixture, simhash, substring_dedup, vector_search, warc
+from tagwise.llm import bpe, byte_bpe, exact_dedup, language_id, mixture, periodic_runs, simhash, substring_dedup, vector_search, warc
 from tagwise.llm.words import ascii_lower
 from tagwise.plans.from_tables import table
 from tagwise.session import new_run_dir
 
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 MIX_SHARE = 0.8
 LANGUAGE_WEIGHTS = {"en": 5, "de": 2, "fr": 2, "es": 2}
 FORM_WEIGHTS = {"note": 1, "article": 4, "book": 3}
@@ -47,6 +48,14 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def byte_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's byte-level token count, and digests of its ids and of the bytes decoded from them."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_RANKS)
+    encoded = byte_bpe.encode(table(spark, tables_dir, "documents"), ranks)
+    return byte_bpe.decode(encoded, ranks).select(
+        "doc_id", "n_tokens", F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def text_form(text: Column) -> Column:
     """The domain of a document by its length: note, article or book."""
     length = F.length(F.coalesce(text, F.lit("")))
@@ -105,3 +114,18 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of each document lie in passages of 35 words found elsewhere, and a digest of the rest."""
     stripped = substring_dedup.remove_repeats(table(spark, tables_dir, "documents"))
     return stripped.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """How many runs of repeating words each document has, the one with most periods, and digests of all and of the text without them.
+
+    The run with the greatest length in periods wins; ties go to the smallest
+    start, then to the smallest period. Without a run its four columns are null.
+    """
+    found = periodic_runs.find_runs(docs)
+    ranked = F.transform("runs", lambda r: F.struct((-r.length / r.period).alias("order"), r.start.alias("start"), r.period.alias("period"), r.length.alias("length")))
+    listed = F.array_join(F.transform("runs", lambda r: F.concat(r.start, F.lit(","), r.length, F.lit(","), r.period, F.lit("\n"))), "")
+    return found.withColumn("best", F.array_min(ranked)).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
