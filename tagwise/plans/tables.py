@@ -43,6 +43,12 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job has written itself."""
+    p, fs = _path(spark, path)
+    fs.delete(p, True)
+
+
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty DataFrame of ``schema``, built without any Python-side rows."""
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -138,24 +144,42 @@ def _part_dirs(spark: SparkSession, root: str, part_col: str | None, value: str
     return [d for d in parts if value is None or d == f"{part_col}={value}"]
 
 
+COPY = "batch=compacted-"
+
+
+def _manifests(root: str, part: str) -> str:
+    return f"{root}/_compactions/{part or 'all'}"
+
+
+def _compacted(spark: SparkSession, root: str, part: str) -> tuple[set[str], set[str]]:
+    """The batches that merged copies cover, and the copies in use, as the newest manifest says."""
+    version = current_version(spark, _manifests(root, part))
+    if version is None:
+        return set(), set()
+    rows = spark.read.schema("batch string, is_copy boolean").parquet(f"{_manifests(root, part)}/version={version}").collect()
+    return {r.batch for r in rows if not r.is_copy}, {r.batch for r in rows if r.is_copy}
+
+
+def live_batches(spark: SparkSession, root: str, part: str = "") -> list[str]:
+    """The folders of one partition that together hold its rows: copies in use, and batches that none covers.
+
+    The manifest is read before the folders are listed. A compaction that ends in
+    between then changes nothing, as its copy is not in use yet for this reader
+    and what it covers stays for a while.
+    """
+    covered, copies = _compacted(spark, root, part)
+    found = [b for b in list_subdirs(spark, f"{root}/{part}".rstrip("/")) if b.startswith("batch=")]
+    return [b for b in found if b in copies or not (b in covered or b.startswith(COPY))]
+
+
 def batch_paths(spark: SparkSession, root: str, part_col: str | None = None, value: str | None = None) -> list[str]:
     """The batch partitions a reader of a keyed table needs.
 
-    For each value of ``part_col`` (or just ``value``; the whole table when
-    ``part_col`` is None): the newest compacted copy and the batches its
-    manifest does not cover, or every batch when it was never compacted.
+    These are the live ones for each value of ``part_col``, or for just
+    ``value``; the whole table is one partition when ``part_col`` is None.
     """
-    paths = []
-    for part in _part_dirs(spark, root, part_col, value):
-        folder = f"{root}/{part}" if part else root
-        batches = [b for b in list_subdirs(spark, folder) if b.startswith("batch=")]
-        manifests = f"{root}/_compactions/{part or 'all'}"
-        version = current_version(spark, manifests)
-        if version is not None:
-            covered = {r.batch for r in spark.read.parquet(f"{manifests}/version={version}").collect()}
-            batches = [b for b in batches if b == f"batch=compacted-{version}" or b not in covered]
-        paths += [f"{folder}/{b}" for b in batches]
-    return paths
+    return [f"{root}/{part}/{b}" if part else f"{root}/{b}"
+            for part in _part_dirs(spark, root, part_col, value) for b in live_batches(spark, root, part)]
 
 
 def read_partitions(
@@ -177,23 +201,30 @@ def compact_partition(
     value: str | None,
     merge,
     version: str | None = None,
+    batches: list[str] | None = None,
+    manifests: list[str] | None = None,
 ) -> str:
     """Rewrite one partition of a keyed table (the whole table when ``part_col``
-    is None) as a single merged copy; returns the copy's path.
+    is None), or only its live ``batches`` given, as a single merged copy; returns the copy's path.
 
     ``merge`` turns the rows into one row per key in the stored form
-    (``schema``). The copy is written as its own batch partition, then a
-    manifest naming the batches it covers is committed, so readers switch from
-    all batches to the copy in one step and see the same merged rows either
-    way. Nothing is deleted; covered batches are left for a retention job.
+    (``schema``). The copy is written first, then a manifest naming the batches
+    it covers is committed, so readers switch from the batches to the copy in one
+    step and see the same merged rows either way. Covered batches stay; a job
+    that runs for long removes its own (``plans.upkeep``), and hands in the list
+    of ``manifests`` that it has written, of which old ones go.
     """
     version = version or new_version()
     part = f"{part_col}={value}" if part_col else ""
     folder = f"{root}/{part}" if part else root
-    covered = [b for b in list_subdirs(spark, folder) if b.startswith("batch=")]
-    merged = merge(read_partitions(spark, root, schema, part_col, value)).select(*schema.names)
-    label = f"compacted-{version}"
-    write_batch(merged, root, label, [part_col] if part_col else [])
-    manifest = spark.createDataFrame([(b,) for b in covered] or [("",)], "batch string")
-    replace_table(manifest, f"{root}/_compactions/{part or 'all'}", version=version)
-    return f"{folder}/batch={label}"
+    covered, copies = _compacted(spark, root, part)
+    folded = live_batches(spark, root, part) if batches is None else batches
+    full = T.StructType(list(schema.fields) + [T.StructField("batch", T.StringType())])
+    rows = spark.read.schema(full).option("basePath", root).parquet(*[f"{folder}/{b}" for b in folded]) if folded else empty_frame(spark, full)
+    copy = f"{COPY}{version}"
+    merge(rows.drop("batch")).select(*[c for c in schema.names if c != part_col]).write.mode("overwrite").parquet(f"{folder}/{copy}")
+    there = set(list_subdirs(spark, folder))
+    named = [(b, False) for b in sorted((covered & there) | set(folded))] + [(b, True) for b in sorted((copies - set(folded)) | {copy})]
+    manifest = spark.createDataFrame(named, "batch string, is_copy boolean").coalesce(1)
+    replace_again(manifest, _manifests(root, part), [] if manifests is None else manifests, version)
+    return f"{folder}/{copy}"

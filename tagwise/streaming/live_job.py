@@ -31,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tagwise.operators import live
 from tagwise.operators.experts import expert_lists
 from tagwise.plans import tables
+from tagwise.plans.upkeep import Upkeep
 from tagwise.schemas import PERIOD_INDEX_SCHEMA
 
 S, TS = T.StringType(), T.TimestampType()
@@ -130,6 +131,7 @@ def record_batch(
     out: LiveTables,
     writer: str,
     outputs: tuple[str, ...] = ALL_OUTPUTS,
+    upkeep: Upkeep | None = None,
 ) -> None:
     """Apply one micro-batch of feed rows to the rejects, archive, routing and hour index.
 
@@ -139,6 +141,10 @@ def record_batch(
     rows it points to.
     """
     label = batch_label(writer, batch_id)
+    if upkeep is not None:
+        for root in (out.rejects, out.archive, out.routed):
+            upkeep.wrote(root, label)
+        upkeep.wrote(out.period_index, f"live-{label}")
     decoded = live.decode_post_events(with_offsets(batch, batch_id)).persist()
 
     def rejects() -> None:
@@ -171,7 +177,7 @@ def record_batch(
         decoded.unpersist()
 
 
-def trend_batch(windows: DataFrame, batch_id: int, out: LiveTables, writer: str, snapshots: list[str]) -> None:
+def trend_batch(windows: DataFrame, batch_id: int, out: LiveTables, writer: str, snapshots: list[str], upkeep: Upkeep | None = None) -> None:
     """Record the windows a batch emits, and replace the trending snapshot if any were emitted.
 
     The windows are written first and the snapshot built from the written
@@ -182,6 +188,8 @@ def trend_batch(windows: DataFrame, batch_id: int, out: LiveTables, writer: str,
     """
     spark = windows.sparkSession
     label = batch_label(writer, batch_id)
+    if upkeep is not None:
+        upkeep.wrote(out.windows, label)
     tables.write_batch(windows, out.windows, label)
     written = f"{out.windows}/batch={label}"
     if not tables.path_exists(spark, written):
@@ -221,6 +229,7 @@ def run_live_job(
     time_col: str = "creation_date",
     tag_sep: str | None = None,
     outputs: tuple[str, ...] = ALL_OUTPUTS,
+    upkeep: Upkeep | None = None,
 ) -> list[StreamingQuery]:
     """Start the live job on a feed stream; returns the started queries.
 
@@ -230,6 +239,9 @@ def run_live_job(
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: a
     micro-batch every 5 seconds). Restarting with the same ``checkpoint_root``
     resumes where the last run stopped.
+
+    A job that runs for long is given an ``upkeep``, and ``maintain_while_running``
+    keeps its tables small.
     """
     out = LiveTables(out_root)
     writer = writer_label(checkpoint_root)
@@ -241,7 +253,7 @@ def run_live_job(
         started.append(
             feed.writeStream.queryName(f"records-{writer}")
             .option("checkpointLocation", f"{checkpoint_root}/records")
-            .foreachBatch(lambda df, bid: record_batch(df, bid, lists, out, writer, outputs))
+            .foreachBatch(lambda df, bid: record_batch(df, bid, lists, out, writer, outputs, upkeep))
             .trigger(**trig)
             .start()
         )
@@ -253,7 +265,7 @@ def run_live_job(
         windows.writeStream.queryName(f"trends-{writer}")
         .outputMode("append")
         .option("checkpointLocation", f"{checkpoint_root}/trends")
-        .foreachBatch(lambda df, bid: trend_batch(df, bid, out, writer, snapshots))
+        .foreachBatch(lambda df, bid: trend_batch(df, bid, out, writer, snapshots, upkeep))
         .trigger(**trig)
         .start()
     )
@@ -339,20 +351,62 @@ def read_windows(spark: SparkSession, out_root: str) -> DataFrame:
     return _distinct_windows(rows)
 
 
+def keyed_tables(out: LiveTables) -> dict[str, tuple]:
+    """The tables that grow by a folder with every batch: root, schema, partition column and how rows merge."""
+    return {
+        "archive": (out.archive, ARCHIVE_SCHEMA, "group_day", live.merge_archive),
+        "routed": (out.routed, ROUTED_SCHEMA, None, _merged_routed),
+        "rejects": (out.rejects, REJECTS_SCHEMA, None, _distinct_rejects),
+        "windows": (out.windows, WINDOWS_SCHEMA, None, _distinct_windows),
+        "period_index": (out.period_index, PERIOD_INDEX_SCHEMA, None, _distinct_periods),
+    }
+
+
 def compact_log(spark: SparkSession, out_root: str, name: str, version: str | None = None) -> str:
     """Fold all batches of an unpartitioned live table (``routed``, ``rejects``,
     ``windows`` or ``period_index``) into one copy; returns its path."""
-    out = LiveTables(out_root)
-    kinds = {
-        "routed": (out.routed, ROUTED_SCHEMA, _merged_routed),
-        "rejects": (out.rejects, REJECTS_SCHEMA, _distinct_rejects),
-        "windows": (out.windows, WINDOWS_SCHEMA, _distinct_windows),
-        "period_index": (out.period_index, PERIOD_INDEX_SCHEMA, _distinct_periods),
-    }
-    root, schema, merge = kinds[name]
+    root, schema, _, merge = keyed_tables(LiveTables(out_root))[name]
     return tables.compact_partition(spark, root, schema, None, None, merge, version)
 
 
+def maintain(spark: SparkSession, out_root: str, upkeep: Upkeep, everything: bool = False) -> None:
+    """Merge what is due in all live tables (or ``everything``), and remove what has been covered for long enough.
+
+    Readers get the same rows before, during and after it.
+    """
+    for root, schema, part_col, merge in keyed_tables(LiveTables(out_root)).values():
+        upkeep.merge(spark, root, schema, part_col, merge, everything)
+    upkeep.remove_covered(spark)
+
+
+def maintain_while_running(spark: SparkSession, queries: list[StreamingQuery], out_root: str, upkeep: Upkeep, every_seconds: float = 60.0) -> None:
+    """Keep the tables of a running live job small until its ``queries`` end; a failure of one is raised."""
+    while any(q.isActive for q in queries):
+        maintain(spark, out_root, upkeep)
+        for q in queries:
+            if q.isActive and q.awaitTermination(every_seconds / len(queries)):
+                break
+    run_until_caught_up(queries)
+
+
+def stored_rows(spark: SparkSession, out_root: str) -> DataFrame:
+    """(table_name, period, n_rows, n_stored) for each archived day and each hour of routed questions.
+
+    ``n_rows`` is what a reader of the period gets, ``n_stored`` what lies in the
+    store for it, repeated and covered rows included.
+    """
+    out, found = LiveTables(out_root), []
+    for root, schema, period, part, rows in (
+        (out.archive, ARCHIVE_SCHEMA, "group_day", ["group_day"], read_archive(spark, out_root)),
+        (out.routed, ROUTED_SCHEMA, "group_hour", None, read_routed(spark, out_root)),
+    ):
+        stored = tables.read_batches(spark, root, schema, part)
+        both = rows.select(period, F.lit(1).alias("read")).unionByName(stored.select(period, F.lit(0).alias("read")))
+        found.append(both.groupBy(F.lit(root.rpartition("/")[2]).alias("table_name"), F.col(period).alias("period")).agg(
+            F.sum("read").alias("n_rows"), F.sum(1 - F.col("read")).alias("n_stored")))
+    return found[0].unionByName(found[1])
+
+
 def read_snapshot(spark: SparkSession, out_root: str, include_zero: bool = False) -> DataFrame:
     """The current trending snapshot (empty before the first window is emitted)."""
     rows = tables.read_replaced(spark, LiveTables(out_root).snapshot, SNAPSHOT_SCHEMA)
