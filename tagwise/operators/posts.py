@@ -34,13 +34,17 @@ def tag_rows_per_post() -> Column:
     return F.greatest(F.size("tag_list"), F.lit(1)).cast("long")
 
 
+def stored_tags() -> Column:
+    """A post's tags as stored; an untagged post has ''."""
+    return F.when(F.size("tag_list") > 0, F.col("tag_list")).otherwise(F.array(F.lit("")))
+
+
 def post_tags(posts: DataFrame) -> DataFrame:
     """One row per element of each post's tag list; an untagged post keeps one row with ''.
 
     Tags are kept as stored: no trimming, case folding or deduplication.
     """
-    tags = F.when(F.size("tag_list") > 0, F.col("tag_list")).otherwise(F.array(F.lit("")))
-    return posts.select(*POST_TAG_COLUMNS[:-1], F.explode(tags).alias("tags"))
+    return posts.select(*POST_TAG_COLUMNS[:-1], F.explode(stored_tags()).alias("tags"))
 
 
 def only_tags(tagged: DataFrame, tags: DataFrame | None) -> DataFrame:

@@ -341,6 +341,13 @@ def merge_new_dump(spark, tables_dir):
     return jobs.read_serving(spark, out, "posts")
 
 
+def refresh_after_new_dump(spark, tables_dir):
+    """Every monthly tag count and expert that changes when a newer dump is taken in."""
+    names = ("posts", "users", "tags")
+    lake = dict(zip(names, _open(spark, tables_dir, *names)))
+    return jobs.refresh_after_new_dump(spark, lake, {n: _dump_lines(spark, tables_dir, n) for n in names}, new_run_dir(spark, "refreshed"))
+
+
 def export_serving_tables(spark, tables_dir):
     """Save the analysis as ORC tables in a new folder; returns what arrived."""
     p, u, t = _open(spark, tables_dir, "posts", "users", "tags")

@@ -11,14 +11,16 @@ import datetime as dt
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tagwise.functions.columns import month_key
 from tagwise.operators import experts as ex
-from tagwise.operators import faq, lookups, posts, trends
+from tagwise.operators import faq, lookups, posts, refresh, trends
 from tagwise.plans import tables
 from tagwise.schemas import PERIOD_INDEX_SCHEMA
+from tagwise.session import new_run_dir
 from tagwise.sources import dump
 from tagwise.sources.dump import INGEST_POSTS_SQL, INGEST_TAGS_SQL, INGEST_USERS_SQL
 from tagwise.sources.lake import write_lake
@@ -27,6 +29,11 @@ SERVING_TABLES = [
     "tag_counts", "tag_counts_by_month", "faq_unanswered", "faq_answered", "tag_experts",
 ]
 PERIOD_INDEX = "posts_data"
+FILE_FORMATS = {"csv", "json", "orc", "parquet", "xml"}
+# What CSV needs to keep padding, quotes and line breaks, unless the caller's options say otherwise.
+EXACT_CSV = {"multiLine": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Read with another mark for null than the empty text, a field without quotes is null and one with quotes is ''.
+EXACT_CSV_READ = EXACT_CSV | {"nullValue": "\0"}
 
 
 def ingest_dump(
@@ -80,13 +87,12 @@ def analyze_dump(
 ) -> DataFrame:
     """Write every serving table under ``out_root`` and return the stage counts.
 
-    Each serving table is replaced whole; the months are merged into the
-    period index, so months of earlier runs stay.
+    The serving tables are replaced whole and all at once; the months are merged
+    into the period index, so months of earlier runs stay.
     """
     stamp = run_ts or dt.datetime.now(dt.timezone.utc)
-    for name, df in serving_results(posts_df, users, tags, stamp).items():
-        tables.replace_table(df, f"{out_root}/{name}")
-    add_months(read_serving(spark, out_root, "tag_counts_by_month"), out_root)
+    index = with_months(spark, trends.month_index(posts_df), out_root)
+    tables.replace_together(spark, out_root, serving_results(posts_df, users, tags, stamp) | {PERIOD_INDEX: index})
     return posts.stage_counts(posts_df.drop("body"), users, tags)
 
 
@@ -95,33 +101,109 @@ def add_months(monthly: DataFrame, out_root: str) -> None:
     tables.write_batch(trends.months_of(monthly), f"{out_root}/{PERIOD_INDEX}", f"analysis-{tables.new_version()}")
 
 
+def with_months(spark: SparkSession, months: DataFrame, out_root: str) -> DataFrame:
+    """The period index that analyses have left under ``out_root``, with ``months`` added."""
+    return tables.snapshot(spark, out_root).read(PERIOD_INDEX, PERIOD_INDEX_SCHEMA).unionByName(months).distinct()
+
+
 def read_serving(spark: SparkSession, out_root: str, name: str, cache: bool = False) -> DataFrame:
-    """The current contents of one serving table; ``cache`` keeps it in memory for repeated reads."""
-    df = tables.read_replaced(spark, f"{out_root}/{name}")
+    """The current contents of one serving table; ``cache`` keeps it in memory for repeated reads.
+
+    Tables that must fit together are read from one ``tables.snapshot``.
+    """
+    df = tables.snapshot(spark, out_root).read(name)
     return df.cache() if cache else df
 
 
 def read_period_index(spark: SparkSession, out_root: str) -> DataFrame:
-    """The merged period index: one row per (table_name, group_val)."""
+    """The merged period index of analyses and live jobs: one row per (table_name, group_val)."""
     rows = tables.read_partitions(spark, f"{out_root}/{PERIOD_INDEX}", PERIOD_INDEX_SCHEMA)
+    rows = rows.unionByName(tables.snapshot(spark, out_root).read(PERIOD_INDEX, PERIOD_INDEX_SCHEMA))
     return rows.select("table_name", "group_val").distinct()
 
 
+def repeated_ids(lake: DataFrame) -> DataFrame:
+    """The ids that several rows of ``lake`` share, found without reading anything else."""
+    return lake.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select("id")
+
+
 def merge_newer(lake: DataFrame, newer: DataFrame) -> DataFrame:
-    """``lake`` brought up to date: one row per id, that of ``newer`` where it has the id."""
-    kept = lake.dropDuplicates(["id"]).join(newer.select("id"), "id", "left_anti")
-    return kept.select(*newer.columns).unionByName(newer)
+    """``lake`` brought up to date: one row per id, that of ``newer`` where it has the id.
+
+    Rows of ``lake`` that stay as they are only pass a check of their id.
+    """
+    repeated, known = repeated_ids(lake), newer.select("id")
+    kept = lake.join(known.unionByName(repeated), "id", "left_anti")
+    once = lake.join(repeated, "id", "left_semi").join(known, "id", "left_anti").dropDuplicates(["id"])
+    return kept.select(*newer.columns).unionByName(once.select(*newer.columns)).unionByName(newer)
+
+
+def _read_dump(lines: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    ingest = {"posts": dump.ingest_posts, "users": dump.ingest_users, "tags": dump.ingest_tags}
+    return {name: read(dump.latest_lines(lines[name])) for name, read in ingest.items()}
 
 
 def merge_new_dump(lake: dict[str, DataFrame], lines: dict[str, DataFrame], out_root: str) -> None:
     """Merge a newer dump into the tables ``posts``, ``users`` and ``tags``, written under ``out_root``.
 
-    Each table is replaced whole, so readers see it before or after the merge.
-    Rows are never mixed: an empty value of the dump replaces a filled one.
+    Readers see all three tables before or all after the merge. Rows are never
+    mixed: an empty value of the dump replaces a filled one.
     """
-    ingest = {"posts": dump.ingest_posts, "users": dump.ingest_users, "tags": dump.ingest_tags}
-    for name, read in ingest.items():
-        tables.replace_table(merge_newer(lake[name], read(dump.latest_lines(lines[name]))), f"{out_root}/{name}")
+    merged = {name: merge_newer(lake[name], newer) for name, newer in _read_dump(lines).items()}
+    tables.replace_together(lake["posts"].sparkSession, out_root, merged)
+
+
+def refresh_after_new_dump(
+    spark: SparkSession, lake: dict[str, DataFrame], lines: dict[str, DataFrame], out_root: str, threshold: int = ex.DEFAULT_THRESHOLD
+) -> DataFrame:
+    """Merge a newer dump into the lake and bring the monthly tag counts and the experts up to date.
+
+    Returns (table_name, name, item, old_count, new_count) for every figure that
+    changed: a month's count of a tag, or a tag's expert. ``lake`` has the tables as
+    they stand. The figures under ``out_root`` are those of that lake; without any, they
+    are counted first. After that only changed rows are counted. Lake, figures and
+    period index are committed together.
+
+    ``expert_counts``, kept beside ``tag_experts``, has everybody's accepted answers, as
+    later dumps may lift them above the threshold.
+    """
+    lean = lake["posts"].select(*refresh.POST_COLUMNS)
+    if not tables.snapshot(spark, out_root).holds("expert_counts"):
+        first = {"tag_counts_by_month": trends.tag_counts_by_month(lake["posts"]), "expert_counts": ex.tag_experts(lake["posts"], lake["users"], 0)}
+        tables.replace_together(spark, out_root, first | {PERIOD_INDEX: with_months(spark, trends.month_index(lean), out_root)})
+    before, scratch = tables.snapshot(spark, out_root), new_run_dir(spark, "refresh")
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{scratch}/{name}")
+        return spark.read.parquet(f"{scratch}/{name}")
+
+    newer = {name: kept(df, f"newer_{name}") for name, df in _read_dump(lines).items()}
+    versions = {name: tables.replace_table(merge_newer(lake[name], newer[name]), f"{out_root}/{name}") for name in newer}
+    merged = {name: spark.read.parquet(f"{out_root}/{name}/version={version}") for name, version in versions.items()}
+    columns = {"posts": refresh.POST_COLUMNS, "users": refresh.USER_COLUMNS}
+    changes = {name: kept(refresh.row_changes(lake[name], merged[name], wanted, newer[name].select("id").unionByName(repeated_ids(lake[name]))), f"changed_{name}")
+               for name, wanted in columns.items()}
+
+    monthly, counts = before.read("tag_counts_by_month"), before.read("expert_counts")
+    months = kept(refresh.changed_figures(monthly, refresh.month_changes(changes["posts"]), refresh.MONTH_KEYS, "count"), "months")
+    answers = kept(refresh.changed_figures(
+        counts, refresh.expert_changes(lean, merged["posts"], changes["posts"], lake["users"], merged["users"], changes["users"]),
+        refresh.EXPERT_KEYS, "ans_count"), "experts")
+    new_counts = refresh.with_figures(counts, answers, refresh.EXPERT_KEYS, "ans_count")
+    results = {
+        "tag_counts_by_month": refresh.with_figures(monthly, months, refresh.MONTH_KEYS, "count"),
+        "expert_counts": new_counts,
+        "tag_experts": new_counts.where(F.col("ans_count") > threshold),
+        PERIOD_INDEX: with_months(spark, trends.months_of(months.where(F.col("new_count") > 0)), out_root),
+    }
+    tables.commit_together(spark, out_root, versions | {name: tables.replace_table(df, f"{out_root}/{name}") for name, df in results.items()})
+
+    def shown(count: str) -> Column:
+        return F.when(F.col(count) > threshold, F.col(count)).otherwise(0).alias(count)
+
+    experts = answers.select("tag", "expert_name", shown("old_count"), shown("new_count")).where(F.col("old_count") != F.col("new_count"))
+    return months.select(F.lit("tag_counts_by_month").alias("table_name"), "name", month_key("year", "month").alias("item"), "old_count", "new_count").unionByName(
+        experts.select(F.lit("tag_experts").alias("table_name"), F.col("tag").alias("name"), F.col("expert_name").alias("item"), "old_count", "new_count"))
 
 
 def add_live_to_history(spark: SparkSession, posts_df: DataFrame, archive: DataFrame, out_root: str) -> None:
@@ -136,7 +218,7 @@ def add_live_to_history(spark: SparkSession, posts_df: DataFrame, archive: DataF
     live = new.select(F.year("creation_date").alias("year"), F.month("creation_date").alias("month"), named)
     live = live.groupBy("year", "month", "name").agg(F.count(F.lit(1)).alias("count"))
     both = trends.tag_counts_by_month(posts_df).unionByName(live)
-    tables.replace_table(both.groupBy("year", "month", "name").agg(F.sum("count").alias("count")), f"{out_root}/tag_counts_by_month")
+    tables.replace_together(spark, out_root, {"tag_counts_by_month": both.groupBy("year", "month", "name").agg(F.sum("count").alias("count"))})
     add_months(read_serving(spark, out_root, "tag_counts_by_month"), out_root)
 
 
@@ -152,21 +234,24 @@ def export_serving_tables(
     gives the options that lead to one table, such as its path. Tables are
     replaced whole, but ``period_index`` gains the months that it lacks.
     """
-    def stored(name: str) -> DataFrame:
-        return spark.read.format(table_format).options(**options(name)).load()
+    csv = table_format == "csv"
+
+    def stored(name: str, schema: T.StructType) -> DataFrame:
+        # Text formats keep no types, so the known ones are given where the format takes them.
+        reader = spark.read.schema(schema) if table_format in FILE_FORMATS else spark.read
+        return reader.format(table_format).options(**(EXACT_CSV_READ if csv else {}) | options(name)).load()
 
     def save(df: DataFrame, name: str, mode: str) -> None:
-        df.write.format(table_format).options(**options(name)).mode(mode).save()
+        df.write.format(table_format).options(**(EXACT_CSV if csv else {}) | options(name)).mode(mode).save()
 
     for name, df in results.items():
         save(df, name, "overwrite")
-    months = trends.months_of(stored("tag_counts_by_month"))
-    try:
-        months = months.join(stored("period_index"), ["table_name", "group_val"], "left_anti")
-    except AnalysisException:
-        pass  # The store has no index yet.
-    save(months, "period_index", "append")
-    sizes = [stored(name).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows") for name in [*results, "period_index"]]
+    months = trends.months_of(results["tag_counts_by_month"])
+    # An empty append makes the index where the store has none yet, so that a failing read is never taken for that.
+    save(tables.empty_frame(spark, PERIOD_INDEX_SCHEMA), "period_index", "append")
+    save(months.join(stored("period_index", PERIOD_INDEX_SCHEMA), ["table_name", "group_val"], "left_anti"), "period_index", "append")
+    schemas = {name: df.schema for name, df in results.items()} | {"period_index": PERIOD_INDEX_SCHEMA}
+    sizes = [stored(name, schema).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows") for name, schema in schemas.items()]
     return reduce(DataFrame.unionByName, sizes)
 
 

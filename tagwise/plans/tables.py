@@ -16,12 +16,14 @@ from __future__ import annotations
 
 import time
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_MARKER = "_SUCCESS"
+TOGETHER = "_together"
 
 
 def _path(spark: SparkSession, path: str):
@@ -103,6 +105,54 @@ def read_replaced(spark: SparkSession, path: str, schema: T.StructType | None =
     return reader.parquet(f"{path}/version={version}")
 
 
+@dataclass(frozen=True)
+class Snapshot:
+    """The versions of several tables under one root that belong together."""
+
+    spark: SparkSession
+    root: str
+    versions: dict[str, str] | None
+
+    def holds(self, name: str) -> bool:
+        return name in (self.versions or {})
+
+    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """One table of the snapshot; if it has none, empty with ``schema``.
+
+        Under a root where no tables were ever committed together, each has its newest version.
+        """
+        if self.versions is None:
+            return read_replaced(self.spark, f"{self.root}/{name}", schema)
+        if name in self.versions:
+            return self.spark.read.parquet(f"{self.root}/{name}/version={self.versions[name]}")
+        if schema is None:
+            raise FileNotFoundError(f"no committed version of {name} under {self.root}")
+        return empty_frame(self.spark, schema)
+
+
+def snapshot(spark: SparkSession, root: str) -> Snapshot:
+    """The tables under ``root`` as they are now. Reads from one snapshot fit together, whatever is committed meanwhile."""
+    version = current_version(spark, f"{root}/{TOGETHER}")
+    if version is None:
+        return Snapshot(spark, root, None)
+    rows = spark.read.parquet(f"{root}/{TOGETHER}/version={version}").collect()
+    return Snapshot(spark, root, {r["name"]: r["version"] for r in rows})
+
+
+def commit_together(spark: SparkSession, root: str, versions: dict[str, str]) -> None:
+    """Switch readers of ``root`` to new ``versions`` of several tables in one step; other tables stay as they are.
+
+    A root has one writer at a time.
+    """
+    named = (snapshot(spark, root).versions or {}) | versions
+    replace_table(spark.createDataFrame(sorted(named.items()), "name string, version string").coalesce(1), f"{root}/{TOGETHER}")
+
+
+def replace_together(spark: SparkSession, root: str, results: dict[str, DataFrame]) -> None:
+    """Replace several tables so that a reader sees all of them before or all after it."""
+    commit_together(spark, root, {name: replace_table(df, f"{root}/{name}") for name, df in results.items()})
+
+
 def write_batch(df: DataFrame, path: str, batch: str, partition_by: list[str] | None = None) -> None:
     """Add one batch of rows to a keyed table; writing the same batch again replaces it."""
     (
