@@ -23,6 +23,8 @@ REJECT_COLUMNS = ["source_partition", "source_offset", "arrival_ts", "raw"]
 WINDOW = "20 seconds"
 SLIDE = "10 seconds"
 LATENESS = "10 seconds"
+# The end, in microseconds, of an expert list that holds until further notice.
+LAST = 1 << 62
 
 
 def decode_post_events(feed: DataFrame) -> DataFrame:
@@ -113,9 +115,18 @@ def match_experts(decoded: DataFrame, experts: DataFrame) -> DataFrame:
 
 
 def _question_lists(decoded: DataFrame, lists: DataFrame) -> DataFrame:
-    """Questions joined to their tag's expert list (one row per tag, from ``expert_lists``)."""
-    tagged = lists.select(F.col("tag").alias("tags"), "names")
-    return live_questions(decoded).join(tagged, "tags")
+    """Questions joined to their tag's expert list (one row per tag, from ``expert_lists``).
+
+    Lists with the columns ``since`` and ``until`` hold for questions that arrive
+    between the two, in microseconds. Without an arrival time the newest list counts.
+    """
+    tagged = lists.withColumnRenamed("tag", "tags")
+    matched = live_questions(decoded).join(tagged, "tags")
+    if "since" not in lists.columns:
+        return matched
+    arrival = F.coalesce(F.unix_micros("arrival_ts"), F.col("until") - 1)
+    newest = F.col("arrival_ts").isNotNull() | (F.col("until") == LAST)
+    return matched.where((arrival >= F.col("since")) & (arrival < F.col("until")) & newest)
 
 
 def route_questions(decoded: DataFrame, lists: DataFrame) -> DataFrame:

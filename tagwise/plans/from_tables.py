@@ -9,12 +9,14 @@ the newest month; lists are cut at the dashboard's sizes.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwise.operators import experts as ex
 from tagwise.operators import answers, backtest, faq, live, lookups, posts, standing, trends
-from tagwise.plans import jobs
+from tagwise.plans import jobs, tables
 from tagwise.streaming import approx_trending, live_job
 from tagwise.session import new_run_dir, streaming_session, use_utc
 from tagwise.sources import dump, feed
@@ -25,6 +27,9 @@ DASHBOARD_TAGS = 20
 # State partitions of the streams started here; a stream keeps them for good.
 STATE_PARTITIONS = 8
 
+# When the live job goes over to the experts of the newer dump.
+SWITCH_TS = dt.datetime(2026, 3, 15, tzinfo=dt.timezone.utc)
+
 # Live outputs a single read needs; the whole live job keeps all of them.
 ROUTING = ("routing",)
 ARCHIVE = ("archive",)
@@ -422,6 +427,21 @@ def route_live_questions(spark, tables_dir):
     return live_job.read_routed(spark, live_run(spark, tables_dir, outputs=ROUTING))
 
 
+def switch_live_experts(spark, tables_dir, switch_ts=SWITCH_TS):
+    """The hourly routed table where messages arriving from ``switch_ts`` on meet the experts of a newer dump."""
+    names = ("posts", "users", "tags")
+    lake = dict(zip(names, _open(spark, tables_dir, *names)))
+    run = new_run_dir(spark, "switched")
+    jobs.merge_new_dump(lake, {n: _dump_lines(spark, tables_dir, n) for n in names}, f"{run}/lake")
+    merged = tables.snapshot(spark, f"{run}/lake")
+    stream = streaming_session(spark, STATE_PARTITIONS)
+    where = f"{run}/tables", f"{run}/checkpoint"
+    live_job.publish_experts(spark, ex.tag_experts(merged.read("posts"), merged.read("users")), *where, switch_ts)
+    live_job.run_until_caught_up(live_job.run_live_job(
+        stream, _feed(stream, tables_dir), ex.tag_experts(lake["posts"], lake["users"]), *where, trigger={"availableNow": True}, outputs=ROUTING))
+    return live_job.read_routed(spark, where[0])
+
+
 def archive_live_posts(spark, tables_dir):
     """The day archive kept by the live job."""
     return live_job.read_archive(spark, live_run(spark, tables_dir, outputs=ARCHIVE))

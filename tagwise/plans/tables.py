@@ -51,6 +51,27 @@ def remove(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file, which appears complete or not at all."""
+    p, fs = _path(spark, path)
+    half, _ = _path(spark, f"{path.rpartition('/')[0]}/.{p.getName()}-{uuid.uuid4().hex}")
+    stream = fs.create(half)
+    stream.write(bytearray(text, "utf-8"))
+    stream.close()
+    fs.rename(half, p)
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, None if there is no such file."""
+    p, fs = _path(spark, path)
+    if not fs.exists(p):
+        return None
+    stream = fs.open(p)
+    text = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    stream.close()
+    return text
+
+
 def empty_frame(spark: SparkSession, schema: T.StructType) -> DataFrame:
     """An empty DataFrame of ``schema``, built without any Python-side rows."""
     return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])

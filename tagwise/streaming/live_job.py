@@ -13,11 +13,13 @@ Two streaming queries share the source, each with its own checkpoint:
   the trending snapshot.
 
 Experts are computed once for each checkpoint and written as a table, so every
-batch, also after a restart, joins against the same list.
+batch, also after a restart, joins against the same list. A newer list can be
+published while the job runs (``publish_experts``).
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -29,10 +31,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tagwise.operators import live
-from tagwise.operators.experts import expert_lists
 from tagwise.plans import tables
 from tagwise.plans.upkeep import Upkeep
 from tagwise.schemas import PERIOD_INDEX_SCHEMA
+from tagwise.streaming.expert_versions import ExpertVersions
 
 S, TS = T.StringType(), T.TimestampType()
 
@@ -110,9 +112,20 @@ def save_expert_lists(spark: SparkSession, experts: DataFrame, out: LiveTables,
     A list that was only half written when a job stopped is written anew.
     """
     path = f"{out.experts}/writer={writer}"
-    if tables.current_version(spark, path) is None:
-        tables.replace_table(expert_lists(experts), path)
-    return tables.read_replaced(spark, path)
+    lists = ExpertVersions(spark, path)
+    if lists.first() is None:
+        lists.publish(experts)
+    return spark.read.parquet(f"{path}/version={lists.first()}")
+
+
+def publish_experts(spark: SparkSession, experts: DataFrame, out_root: str, checkpoint_root: str, start: dt.datetime) -> None:
+    """Give a live job a newer expert list, for the messages that arrive at ``start`` (with a time zone) or later.
+
+    A running job takes it up with its next micro-batch, one that is yet to start
+    with its first. Messages that were routed before keep their experts.
+    """
+    path = f"{LiveTables(out_root).experts}/writer={writer_label(checkpoint_root)}"
+    ExpertVersions(spark, path).publish(experts, start)
 
 
 def with_offsets(batch: DataFrame, batch_id: int) -> DataFrame:
@@ -127,7 +140,7 @@ ALL_OUTPUTS = ("rejects", "archive", "routing", "trends")
 def record_batch(
     batch: DataFrame,
     batch_id: int,
-    lists: DataFrame,
+    experts: ExpertVersions | None,
     out: LiveTables,
     writer: str,
     outputs: tuple[str, ...] = ALL_OUTPUTS,
@@ -154,7 +167,7 @@ def record_batch(
         tables.write_batch(live.archive_rows(decoded), out.archive, label, ["group_day"])
 
     def routing() -> None:
-        routed = live.routed_rows(decoded, lists).persist()
+        routed = live.routed_rows(decoded, experts.lists(label, first_arrival)).persist()
         try:
             # Files follow the size of the batch; sorted, they can be skipped by hour.
             by_hour = routed.hint("rebalance", "group_hour").sortWithinPartitions("group_hour")
@@ -164,7 +177,10 @@ def record_batch(
             routed.unpersist()
 
     try:
-        sizes = {r.is_valid: r["count"] for r in decoded.groupBy("is_valid").count().collect()}
+        counted = decoded.groupBy("is_valid").agg(F.count(F.lit(1)).alias("n"), F.min(F.unix_micros("arrival_ts")).alias("first"))
+        found = {r.is_valid: r for r in counted.collect()}
+        sizes = {valid: r.n for valid, r in found.items()}
+        first_arrival = found[True].first if True in found else None
         needed = {"rejects": sizes.get(False, 0) > 0, "archive": sizes.get(True, 0) > 0,
                   "routing": sizes.get(True, 0) > 0}
         steps = [step for name, step in (("rejects", rejects), ("archive", archive), ("routing", routing))
@@ -245,7 +261,10 @@ def run_live_job(
     """
     out = LiveTables(out_root)
     writer = writer_label(checkpoint_root)
-    lists = save_expert_lists(spark, experts, out, writer).cache() if "routing" in outputs else None
+    versions = None
+    if "routing" in outputs:
+        save_expert_lists(spark, experts, out, writer)
+        versions = ExpertVersions(spark, f"{out.experts}/writer={writer}")
     trig = trigger or {"processingTime": "5 seconds"}
 
     started = []
@@ -253,7 +272,7 @@ def run_live_job(
         started.append(
             feed.writeStream.queryName(f"records-{writer}")
             .option("checkpointLocation", f"{checkpoint_root}/records")
-            .foreachBatch(lambda df, bid: record_batch(df, bid, lists, out, writer, outputs, upkeep))
+            .foreachBatch(lambda df, bid: record_batch(df, bid, versions, out, writer, outputs, upkeep))
             .trigger(**trig)
             .start()
         )

@@ -6,9 +6,11 @@ import uuid
 from helpers import normalize
 
 from tagwise.operators import live
+from tagwise.operators.experts import expert_lists
 from tagwise.session import shared_root
 from tagwise.sources import feed
 from tagwise.streaming import live_job
+from tagwise.streaming.expert_versions import ExpertVersions
 
 # A made-up feed for the test: one message per delivery, in arrival order.
 # p6 has an empty title (invalid), "broken" is not a message, p8 arrives late,
@@ -305,6 +307,38 @@ def test_half_written_expert_list_and_new_checkpoint(spark):
     assert {r.experts for r in live_job.read_routed(spark, out).collect()} == {"Ana,Sam,Zoe"}
 
 
+def test_running_job_takes_up_newer_experts(spark):
+    root = f"{shared_root(spark)}/test-live-{uuid.uuid4().hex}"
+    newer = spark.createDataFrame([("sql", "Zoe", 99), ("go", "Kim", 12)], "tag string, expert_name string, ans_count long")
+    switch = BASE + dt.timedelta(seconds=4)
+    land(spark, f"{root}/landed", LINES[:3])
+    source = feed.landed_feed_stream(spark, f"{root}/landed/*", max_files_per_trigger=4)
+    job = live_job.run_live_job(spark, source, experts(spark), f"{root}/tables", f"{root}/checkpoint", trigger={"processingTime": "1 second"}, outputs=("routing",))
+    job[0].processAllAvailable()
+    live_job.publish_experts(spark, newer, f"{root}/tables", f"{root}/checkpoint", switch)
+    land(spark, f"{root}/landed", LINES[3:], start=3)
+    job[0].processAllAvailable()
+    job[0].stop()
+    decoded = live.decode_post_events(feed_rows(spark, LINES))
+    old, new = (expert_lists(e) for e in (experts(spark), newer))
+    both = live.routed_rows(decoded.where(decoded.arrival_ts < switch), old).unionByName(live.routed_rows(decoded.where(decoded.arrival_ts >= switch), new))
+    found = live_job.read_routed(spark, f"{root}/tables")
+    assert rows(found) == rows(live.resolve_routed(both))
+    # p3 was delivered on both sides of the switch.
+    assert {r.id: r.experts for r in found.collect()} == {"p1": "Ana,Sam", "p3": "Ana,Sam,Zoe", "p7": "Kim", "p8": "Zoe", "p9": "Kim"}
+
+
+def test_retried_batch_keeps_its_expert_lists(spark):
+    lists = ExpertVersions(spark, f"{shared_root(spark)}/test-experts-{uuid.uuid4().hex}")
+    lists.publish(experts(spark))
+    before = lists.known_to("w-1")
+    lists.publish(spark.createDataFrame([("sql", "Zoe", 99)], "tag string, expert_name string, ans_count long"), BASE)
+    assert lists.known_to("w-1") == before and len(lists.known_to("w-2")) == 2
+    assert {n for r in lists.lists("w-1").collect() for n in r.names} == {"Ana", "Sam"}
+    early, late = int(BASE.timestamp() * 10**6) - 1, int(BASE.timestamp() * 10**6)
+    assert lists.lists("w-2", early).count() == 2 and lists.lists("w-2", late).count() == 1
+
+
 def test_untagged_question_advances_the_watermark(spark):
     # Made-up questions; the newest has no tag.
     lines = ["a,1,,2024-01-02 00:00:05.000,sql;go,One,", "b,1,,2024-01-02 00:01:00.000,,Two,"]
