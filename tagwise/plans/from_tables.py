@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwise.operators import experts as ex
-from tagwise.operators import answers, backtest, faq, live, lookups, posts, standing, trends
+from tagwise.operators import answers, assignment, backtest, faq, live, lookups, posts, standing, trends
 from tagwise.plans import jobs, tables
-from tagwise.streaming import approx_trending, live_job
+from tagwise.streaming import approx_trending, live_job, rising
 from tagwise.session import new_run_dir, streaming_session, use_utc
 from tagwise.sources import dump, feed
 from tagwise.sources.lake import write_lake
@@ -577,3 +577,17 @@ def approx_trending_tags(spark, tables_dir):
 def approx_trending_tags_many_tags(spark, tables_dir):
     """Trending windows with bounded memory on a feed with over a thousand tags per window."""
     return _approx_windows(spark, tables_dir, "busy_feed")
+
+
+def rising_tags(spark, tables_dir):
+    """The tags of the busy feed that are asked about far more than usual, window by window."""
+    use_utc(spark)
+    stream, root = streaming_session(spark, STATE_PARTITIONS), new_run_dir(spark, "rising")
+    live_job.run_until_caught_up([rising.run_rising_tags(_feed(stream, tables_dir, "busy_feed"), root, {"availableNow": True})])
+    return rising.read_rising_tags(spark, root)
+
+
+def assign_questions(spark, tables_dir):
+    """Each new question with the one expert who should answer it, none of them flooded."""
+    f, p, u = _open(spark, tables_dir, "post_feed", "posts", "users")
+    return assignment.assign_questions(live.archive_live_posts(live.decode_post_events(f)), ex.tag_experts_by_id(p, u))
