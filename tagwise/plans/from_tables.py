@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwise.operators import experts as ex
-from tagwise.operators import answers, assignment, backtest, faq, live, lookups, posts, standing, trends
+from tagwise.operators import answers, assignment, backtest, faq, findings, live, lookups, posts, standing, trends
 from tagwise.plans import jobs, tables
-from tagwise.streaming import approx_trending, live_job, rising
+from tagwise.streaming import approx_trending, latency, live_job, rising
 from tagwise.session import new_run_dir, streaming_session, use_utc
 from tagwise.sources import dump, feed
 from tagwise.sources.lake import write_lake
@@ -591,3 +591,21 @@ def assign_questions(spark, tables_dir):
     """Each new question with the one expert who should answer it, none of them flooded."""
     f, p, u = _open(spark, tables_dir, "post_feed", "posts", "users")
     return assignment.assign_questions(live.archive_live_posts(live.decode_post_events(f)), ex.tag_experts_by_id(p, u))
+
+
+def live_micro_batch_latency(spark, tables_dir):
+    """How long each micro-batch of 5,000 messages takes to reach every live output."""
+    f, p, u = _open(spark, tables_dir, "post_feed", "posts", "users")
+    stream = streaming_session(spark, STATE_PARTITIONS)
+    return latency.time_micro_batches(spark, stream, f, ex.tag_experts(p, u), new_run_dir(spark, "latency"))
+
+
+def erase_users(spark, tables_dir, user_ids=("3",)):
+    """What is removed and changed when people are forgotten."""
+    f, p, u = _open(spark, tables_dir, "post_feed", "posts", "users")
+    return jobs.erase_users(spark, {"posts": p, "users": u}, live.decode_post_events(f), new_run_dir(spark, "erased"), list(user_ids))
+
+
+def labelled_secret_findings(spark, tables_dir):
+    """Pieces of pasted code that reviewers judged to be secrets or false alarms."""
+    return findings.labelled_findings(*_open(spark, tables_dir, "snippets", "secret_reviews"))

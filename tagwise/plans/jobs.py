@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from tagwise.functions.columns import month_key
 from tagwise.operators import experts as ex
-from tagwise.operators import faq, lookups, posts, refresh, trends
+from tagwise.operators import erasure, faq, live, lookups, posts, refresh, trends
 from tagwise.plans import tables
 from tagwise.schemas import PERIOD_INDEX_SCHEMA
 from tagwise.session import new_run_dir
@@ -206,6 +206,36 @@ def refresh_after_new_dump(
         experts.select(F.lit("tag_experts").alias("table_name"), F.col("tag").alias("name"), F.col("expert_name").alias("item"), "old_count", "new_count"))
 
 
+def erase_users(spark: SparkSession, lake: dict[str, DataFrame], decoded: DataFrame, out_root: str, user_ids: list[str]) -> DataFrame:
+    """Write the lake without the given users, and the experts and routed questions that follow from it.
+
+    Returns (table_name, n_removed, n_changed) for the users, posts, experts and
+    routed questions. ``decoded`` is the decoded feed. The results as they were are
+    written first, to compare with, and are removed once the new ones are in use.
+    ``lake`` itself, and versions that other runs have written, still name these
+    people and are for their owner to remove.
+    """
+    keys = {"tag_experts": ["tag", "expert_name"], live.HOURLY_TABLE: ["group_hour", "creation_date", "id"]}
+
+    def results(tables_now: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        experts = ex.tag_experts(tables_now["posts"], tables_now["users"])
+        return {"tag_experts": experts, live.HOURLY_TABLE: live.route_live_questions(decoded, ex.expert_lists(experts))}
+
+    def stored(found: dict[str, DataFrame]) -> tuple[dict[str, str], dict[str, DataFrame]]:
+        versions = {name: tables.replace_table(df, f"{out_root}/{name}") for name, df in found.items()}
+        return versions, {name: spark.read.schema(df.schema).parquet(f"{out_root}/{name}/version={versions[name]}") for name, df in found.items()}
+
+    outdated, before = stored(results(lake))
+    cleaned, clean = stored({"users": erasure.without_users(lake["users"], user_ids), "posts": erasure.without_authors(lake["posts"], user_ids)})
+    renewed, after = stored(results(clean))
+    counts = erasure.erased_rows(lake["users"], lake["posts"], user_ids) | {name: erasure.touched(before[name], after[name], key) for name, key in keys.items()}
+    tables.replace_table(erasure.report(counts), f"{out_root}/erasures")
+    tables.commit_together(spark, out_root, cleaned | renewed)
+    for name, version in outdated.items():
+        tables.remove(spark, f"{out_root}/{name}/version={version}")
+    return tables.read_replaced(spark, f"{out_root}/erasures")
+
+
 def add_live_to_history(spark: SparkSession, posts_df: DataFrame, archive: DataFrame, out_root: str) -> None:
     """Write the monthly tag counts of posts and archived live questions together, and index their months.
 

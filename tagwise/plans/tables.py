@@ -51,6 +51,13 @@ def remove(spark: SparkSession, path: str) -> None:
     fs.delete(p, True)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder that the calling job has written another name, in one step."""
+    (old, fs), (new, _) = _path(spark, source), _path(spark, target)
+    if not fs.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, which appears complete or not at all."""
     p, fs = _path(spark, path)

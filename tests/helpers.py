@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = [
-    "posts", "users", "tags", "posts_xml", "users_xml", "tags_xml", "post_feed",
+    "posts", "users", "tags", "posts_xml", "users_xml", "tags_xml", "post_feed", "snippets", "secret_reviews",
 ]
 
 

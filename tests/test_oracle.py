@@ -3,7 +3,7 @@
 import pytest
 from helpers import data_dir, diff, duckdb_rows, spark_rows
 
-from tagwise.operators import answers, backtest, experts, faq, live, lookups, posts, trends
+from tagwise.operators import answers, backtest, erasure, experts, faq, live, lookups, posts, trends
 from tagwise.plans import from_tables as ft
 from tagwise.plans import jobs
 from tagwise.sources import dump, feed
@@ -63,6 +63,7 @@ LIVE = {
     "live_tag_counts_with_zero": (ft.live_tag_counts_with_zero, live.LIVE_TAG_COUNTS_WITH_ZERO_SQL),
     "latest_routed": (ft.latest_routed, live.LATEST_ROUTED_SQL),
     "latest_archived": (ft.latest_archived, live.LATEST_ARCHIVED_SQL),
+    "erase_users": (ft.erase_users, erasure.ERASE_USERS_SQL),
     "compact_live_archive": (ft.compact_live_archive, live.COMPACT_LIVE_ARCHIVE_SQL),
     "list_periods": (ft.list_periods, live.LIST_PERIODS_SQL),
     "replay_dump_as_stream": (ft.replay_dump_as_stream, live.replay_sql(feed.PUBLISH_POST_EVENTS_SQL)),
