@@ -7,8 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagwise.llm import bpe, byte_bpe, exact_dedup, language_id, mixture, periodic_runs, simhash, substring_dedup, vector_search, warc
+from tagwise.llm import bpe, byte_bpe, exact_dedup, language_id, mixture, periodic_runs, secret_scan, simhash, substring_dedup, vector_search, warc
 from tagwise.llm.words import ascii_lower
+from tagwise.operators.findings import labelled_findings
 from tagwise.plans.from_tables import table
 from tagwise.session import new_run_dir
 
@@ -129,3 +130,20 @@ def run_digests(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), "best.start", "best.length", "best.period",
         F.expr("1000 * best.length div best.period").alias("exponent_milli"),
         F.sha2(listed, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def reviewed_candidates(snippets: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The scan's candidates in pasted code that reviewers judged, with ``label`` 1 for a secret, and ``held_out``.
+
+    A reviewed piece that the scan cuts differently is no candidate and is left out.
+    """
+    judged = labelled_findings(snippets, reviews).groupBy("snippet_id", "candidate").agg(
+        F.max(F.col("is_secret").cast("int")).alias("label"), F.first("held_out").alias("held_out"))
+    found = secret_scan.findings(snippets.withColumn("path", F.lit("")), "snippet_id", path="path")
+    return found.join(judged.withColumnRenamed("snippet_id", "doc_id"), ["doc_id", "candidate"])
+
+
+def scanned_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every candidate for a secret in all documents, judged by a forest that learned from reviewers' verdicts on pasted code."""
+    known = reviewed_candidates(table(spark, tables_dir, "snippets"), table(spark, tables_dir, "secret_reviews"))
+    return secret_scan.scan_secrets(table(spark, tables_dir, "documents"), known.where(~F.col("held_out")))

@@ -5,6 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from tagwise.llm import secret_scan
+from tagwise.llm.queries import reviewed_candidates
 from tagwise.llm.secret_scan import findings, scan_secrets
 
 SCHEMA = "doc_id long, text string, source string, candidate string, length string"
@@ -69,3 +70,15 @@ def test_rare_secrets_are_learned(spark, monkeypatch):
     found = scan_secrets(spark.createDataFrame(made_up_docs(rng, 5000, 100), SCHEMA), labelled).collect()
     assert sum(r.is_secret for r in found if r.doc_id % 2 == 0) >= 48
     assert sum(r.is_secret for r in found if r.doc_id % 2) <= 5
+
+
+def test_reviewed_pieces_label_the_candidates(spark):
+    code = "0f3a9c" * 6
+    texts = {1: f'token = "{code}" and password = hunter2!', 2: f"commit {code}", 3: None}
+    snippets = spark.createDataFrame(list(texts.items()), "snippet_id long, text string")
+    pieces = [(1, code, True), (1, "hunter2!", False), (1, "and", True), (2, code, False)]
+    reviews = [(i, n, texts[n].index(piece), len(piece), secret) for i, (n, piece, secret) in enumerate(pieces)]
+    frame = spark.createDataFrame(reviews, "review_id long, snippet_id long, start_pos long, n_chars long, is_secret boolean")
+    found = reviewed_candidates(snippets, frame.withColumn("reviewed_at", F.timestamp_seconds("review_id"))).collect()
+    assert {(r.doc_id, r.candidate, r.label) for r in found} == {(1, code, 1), (1, "hunter2!", 0), (2, code, 0)}
+    assert len({r.held_out for r in found if r.candidate == code}) == 1
