@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 #: The split pattern that the rank files are made for.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-DOCS_AT_ONCE = 1000
+DOCS_AT_ONCE = 500
 KNOWN_PIECES = 600_000
-BYTES_AT_ONCE = 500_000
+BYTES_AT_ONCE = 250_000
 #: Rows that one recursive query may gather, over all its steps.
 ROWS_AT_ONCE = 20_000_000
 DUCKDB = {"threads": 1, "memory_limit": "700MB"}
