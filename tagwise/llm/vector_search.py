@@ -1,16 +1,20 @@
 """Approximate nearest neighbours by cosine over robustly pruned graphs.
 
 Vectors are dealt to shards. A task builds the directed graph of its shard: a
-greedy search from a fixed start proposes neighbours for each new vector, and
+greedy search from fixed entries proposes neighbours for each new vector, and
 pruning keeps those that no kept neighbour is much closer to, so edges lead in
 different directions. The queries then follow the shard's vectors through the
 same task and are answered by beam search; the best of all shards are kept.
 
+The entries lie far apart, so that every tight cluster has one, and whatever
+no edge leads to becomes an entry itself. No vector is out of reach.
+
 All searches of a block take their steps together, as array operations.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -24,6 +28,8 @@ BUILD_BEAM = 64
 QUERY_BEAM = 256
 EXPAND = 4
 RELAX = 1.2
+#: Entries for each unit of the square root of a shard's size.
+ENTRIES = 2
 BLOCK = 1024
 
 
@@ -37,17 +43,40 @@ class NeighbourGraph:
     def __init__(self, vectors: np.ndarray, degree: int = DEGREE, beam: int = BUILD_BEAM, relax: float = RELAX):
         self.vectors, self.degree, self.beam, self.relax = vectors, degree, beam, relax
         self.links = np.full((len(vectors), 2 * degree), -1, np.int64)
-        self.start = int((vectors @ vectors.mean(0)).argmax())
+        self.entries = self.spread(ENTRIES * math.isqrt(len(vectors)))
         order = np.random.default_rng(0).permutation(len(vectors))
-        order = np.concatenate(([self.start], order[order != self.start]))
+        order = np.concatenate((self.entries, order[~np.isin(order, self.entries)]))
         # New vectors come in blocks no larger than what is linked already; then all are linked once more.
-        at = 1
+        at = len(self.entries)
         while at < len(order):
             size = min(at, BLOCK)
             self.insert(order[at: at + size])
             at += size
         for at in range(0, len(order), BLOCK):
             self.insert(order[at: at + BLOCK])
+        seen = np.zeros(len(vectors), bool)
+        self.reach(self.entries, seen)
+        while not seen.all():
+            lost = np.array([seen.argmin()])
+            self.entries = np.concatenate((self.entries, lost))
+            self.reach(lost, seen)
+
+    def spread(self, n: int) -> np.ndarray:
+        """Up to ``n`` vectors: the most central one, then always the farthest from all chosen before."""
+        chosen = [int((self.vectors @ self.vectors.mean(0)).argmax())]
+        near = self.vectors @ self.vectors[chosen[0]]
+        for _ in range(n - 1):
+            chosen.append(int(near.argmin()))
+            near = np.maximum(near, self.vectors @ self.vectors[chosen[-1]])
+        return np.unique(chosen)
+
+    def reach(self, ahead: np.ndarray, seen: np.ndarray) -> None:
+        """Mark in ``seen`` the vectors ``ahead`` and all that links lead to from there."""
+        while len(ahead):
+            seen[ahead] = True
+            ahead = np.unique(self.links[ahead])
+            ahead = ahead[ahead >= 0]
+            ahead = ahead[~seen[ahead]]
 
     def insert(self, new: np.ndarray) -> None:
         found, _ = self.search(self.vectors[new], self.beam)
@@ -102,8 +131,11 @@ class NeighbourGraph:
         ids = np.full((len(queries), beam), -1, np.int64)
         near = np.full((len(queries), beam), -np.inf, np.float32)
         done = np.ones((len(queries), beam), bool)
-        ids[:, 0], near[:, 0], done[:, 0] = self.start, queries @ self.vectors[self.start], False
-        seen[:, self.start] = True
+        first = queries @ self.vectors[self.entries].T
+        order = np.argsort(-first, 1, kind="stable")[:, :beam]
+        held = order.shape[1]
+        ids[:, :held], near[:, :held], done[:, :held] = self.entries[order], np.take_along_axis(first, order, 1), False
+        seen[rows, ids[:, :held]] = True
         while not done.all():
             # The beam is sorted, so the first open entries are the nearest.
             pick = np.argsort(done, 1, kind="stable")[:, :EXPAND]

@@ -3,8 +3,9 @@
 import math
 
 import numpy as np
+import pytest
 
-from tagwise.llm.vector_search import nearest_neighbours
+from tagwise.llm.vector_search import Shard, nearest_neighbours
 
 SCHEMA = "vec_id long, embedding array<float>, shard string, score string"
 
@@ -49,6 +50,26 @@ def test_odd_vectors_ties_and_copies(spark):
     assert nearest_neighbours(frame.limit(0), frame.limit(0), 5).collect() == []
 
 
+@pytest.mark.parametrize("clusters", [10, 20, 30])
+def test_no_tight_cluster_is_lost(clusters):
+    rng = np.random.default_rng(clusters)
+    centres = rng.normal(size=(clusters, 16))
+    vectors = centres[rng.integers(clusters, size=2500)] + 0.03 * rng.normal(size=(2500, 16))
+    shard = Shard(np.arange(2500), vectors)
+    seen = np.zeros(2500, bool)
+    shard.graph.reach(shard.graph.entries, seen)
+    assert seen.all()
+    queries = np.arange(0, 2500, 25)
+    found = {}
+    for query, near, _ in shard.nearest(queries, vectors[queries], 5, 256):
+        found.setdefault(query, set()).add(near)
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    scores = unit[queries] @ unit.T
+    scores[np.arange(len(queries)), queries] = -2
+    hits = [len(found[q] & set(near.tolist())) for q, near in zip(queries.tolist(), np.argsort(-scores, 1)[:, :5])]
+    assert min(hits) > 0 and sum(hits) >= 0.98 * 5 * len(queries)
+
+
 def test_recall(spark):
     rng = np.random.default_rng(9)
     vectors = rng.normal(size=(3000, 32)).astype(np.float32)
