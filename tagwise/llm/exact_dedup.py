@@ -3,7 +3,8 @@
 Each task first groups its own rows, so that copies of one text leave it as a
 single row, however many there are. Those rows are shuffled by the hash of the
 text and grouped again. A group is found by comparing complete contents; the
-hash only chooses the bucket.
+hash only chooses the bucket. Copies leave the first pass as they are read, so
+a task's memory does not grow with their number.
 """
 
 from __future__ import annotations
@@ -24,7 +25,10 @@ TABLE_BYTES = 64 << 20
 FANOUT_BITS = 4
 ROWS_OUT = 4096
 
-Record = tuple[int, "int | None", int, int, str]
+#: (hash, id, row, name, n, text): ``name`` is what others call the record, ``row`` the input row that has the id.
+Record = tuple[int, "int | None", int, int, int, str]
+#: (id, row, head, n, text), see ``same_content``.
+Grouped = tuple["int | None", int, int, "int | None", "str | None"]
 
 
 class ContentTable:
@@ -34,7 +38,9 @@ class ContentTable:
         self.slots = [-1] * capacity
         self.hashes: list[int] = []
         self.texts: list[str] = []
-        self.members: list[list[tuple]] = []
+        self.heads: list[int] = []
+        self.sizes: list[int] = []
+        self.best: list[tuple] = []
         self.bytes = 0
 
     def find(self, key: int, text: str) -> int:
@@ -47,11 +53,13 @@ class ContentTable:
             at = (at + 1) & mask
         return at
 
-    def insert(self, at: int, key: int, text: str) -> int:
+    def insert(self, at: int, key: int, text: str, head: int) -> int:
         entry = self.slots[at] = len(self.texts)
         self.hashes.append(key)
         self.texts.append(text)
-        self.members.append([])
+        self.heads.append(head)
+        self.sizes.append(0)
+        self.best.append(())
         self.bytes += len(text) + 200
         if 2 * len(self.texts) > len(self.slots):
             self.grow()
@@ -71,7 +79,7 @@ class SpillFiles:
     """Records that did not fit, dealt to files by the next bits of their hash."""
 
     SCHEMA = pa.schema([("hash", pa.int64()), ("id", pa.int64()), ("row", pa.int64()),
-                        ("n", pa.int64()), ("text", pa.large_string())])
+                        ("name", pa.int64()), ("n", pa.int64()), ("text", pa.large_string())])
 
     def __init__(self, folder: str, depth: int):
         self.folder, self.depth = folder, depth
@@ -82,7 +90,7 @@ class SpillFiles:
     def add(self, record: Record) -> None:
         bucket = (record[0] >> (FANOUT_BITS * self.depth)) % (1 << FANOUT_BITS)
         self.waiting.setdefault(bucket, []).append(record)
-        self.sizes[bucket] = self.sizes.get(bucket, 0) + len(record[4]) + 100
+        self.sizes[bucket] = self.sizes.get(bucket, 0) + len(record[5]) + 100
         if self.sizes[bucket] > 1 << 20:
             self.flush(bucket)
 
@@ -112,8 +120,11 @@ class SpillFiles:
             yield from zip(*(c.to_pylist() for c in file.get_batch(i).columns))
 
 
-def same_content(records: Iterable[Record], table_bytes: int, folder: str, depth: int = 0) -> Iterator[tuple[str, list[tuple]]]:
-    """Each distinct text with its members (id, row, n).
+def same_content(records: Iterable[Record], table_bytes: int, folder: str, depth: int = 0) -> Iterator[Grouped]:
+    """Rows (id, name, head, null, null) for each record, and one (id, row, head, n, text) for each distinct text.
+
+    ``head`` is the name of the text's first record. A text's own row comes
+    after those of its records, with its best id, that id's row and its size.
 
     The table takes new texts until it is full. Later records of a text that
     it holds still join their group; all others go to spill files, which are
@@ -122,7 +133,7 @@ def same_content(records: Iterable[Record], table_bytes: int, folder: str, depth
     """
     table, spill = ContentTable(), None
     for record in records:
-        key, doc, row, n, text = record
+        key, doc, row, name, n, text = record
         at = table.find(key, text)
         entry = table.slots[at]
         if entry < 0:
@@ -130,51 +141,54 @@ def same_content(records: Iterable[Record], table_bytes: int, folder: str, depth
                 spill = spill or SpillFiles(folder, depth)
                 spill.add(record)
                 continue
-            entry = table.insert(at, key, text)
-        table.members[entry].append((doc, row, n))
-    yield from zip(table.texts, table.members)
+            entry = table.insert(at, key, text, name)
+        table.sizes[entry] += n
+        table.best[entry] = max(table.best[entry], preference(doc, row))
+        yield doc, name, table.heads[entry], None, None
+    for (known, doc, row), head, n, text in zip(table.best, table.heads, table.sizes, table.texts):
+        yield doc if known else None, -row, head, n, text
     del table
     if spill:
         for bucket in spill.buckets():
             yield from same_content(bucket, table_bytes, folder, depth + 1)
 
 
-def best_member(members: list[tuple]) -> tuple:
-    """The member with the largest id; a missing id is the smallest, ties go to the first row."""
-    return max(members, key=lambda m: (m[0] is not None, m[0] or 0, -m[1]))
+def preference(doc: int | None, row: int) -> tuple[bool, int, int]:
+    """The greatest stays: that with the largest id. A missing id is the smallest, ties go to the first row."""
+    return doc is not None, doc or 0, -row
 
 
 def first_pass(batches: Iterable[pa.RecordBatch], table_bytes: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Rows (id, row, head, n, text): the head of each group carries its size and text."""
+    """The rows of ``same_content``, each record being named by its row."""
     start = TaskContext.get().partitionId() << 40
 
     def records():
         row = start
         for batch in batches:
             for key, doc, text in zip(*(c.to_pylist() for c in batch.columns)):
-                yield key, doc, row, 1, text
+                yield key, doc, row, row, 1, text
                 row += 1
 
-    def rows(folder):
-        for text, members in same_content(records(), table_bytes, folder):
-            head = best_member(members)[1]
-            for doc, row, _ in members:
-                yield (doc, row, head, len(members), text) if row == head else (doc, row, head, None, None)
-
     with tempfile.TemporaryDirectory() as folder:
-        yield from in_batches(rows(folder), schema)
+        yield from in_batches(same_content(records(), table_bytes, folder), schema)
 
 
 def second_pass(batches: Iterable[pa.RecordBatch], table_bytes: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Rows (head, keep_row, keep_id, group_size, text_sha256) for each head of the first pass."""
+    """Rows (head, keep_row, keep_id, group_size, text_sha256) for each head of the first pass.
+
+    A text has one head for each task of that pass at most.
+    """
     records = (r for batch in batches for r in zip(*(c.to_pylist() for c in batch.columns)))
 
     def rows(folder):
-        for text, members in same_content(records, table_bytes, folder):
-            keep_id, keep_row, _ = best_member(members)
-            size, digest = sum(m[2] for m in members), hashlib.sha256(text.encode()).hexdigest()
-            for _, row, _ in members:
-                yield row, keep_row, keep_id, size, digest
+        heads: dict[int, list[int]] = {}
+        for doc, row, head, size, text in same_content(records, table_bytes, folder):
+            if text is None:
+                heads.setdefault(head, []).append(row)
+                continue
+            digest = hashlib.sha256(text.encode()).hexdigest()
+            for first in heads.pop(head):
+                yield first, row, doc, size, digest
 
     with tempfile.TemporaryDirectory() as folder:
         yield from in_batches(rows(folder), schema)
@@ -214,11 +228,11 @@ def exact_duplicates(docs: DataFrame, content: Column, doc_id: str = "doc_id", t
     second = pa.schema([("head", pa.int64()), ("keep_row", pa.int64()), ("keep_id", pa.int64()), ("group_size", pa.int64()), ("text_sha256", pa.string())])
     heads = (
         grouped.where("text is not null")
-        .select(F.xxhash64("text").alias("hash"), "id", "row", "n", "text")
+        .select(F.xxhash64("text").alias("hash"), "id", "row", "head", "n", "text")
         .repartition("hash")
         .mapInArrow(lambda b: second_pass(b, table_bytes, second), "head long, keep_row long, keep_id long, group_size long, text_sha256 string")
     )
-    return grouped.drop("text", "n").join(heads, "head").select(
+    return grouped.where("text is null").drop("text", "n").join(heads, "head").select(
         F.col("id").alias(doc_id), "keep_id", "group_size",
         (F.col("row") == F.col("keep_row")).alias("kept"), "text_sha256",
     )

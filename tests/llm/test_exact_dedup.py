@@ -1,6 +1,7 @@
 """Exact duplicates against a dictionary of complete texts."""
 
 import hashlib
+import tracemalloc
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,6 +43,19 @@ def test_no_rows(spark):
 
 
 def test_equal_hashes_are_told_apart_by_content(tmp_path):
-    records = [(5, i, i, 1, f"text {i % 3}") for i in range(30)]
-    found = {text: sorted(m[0] for m in members) for text, members in same_content(records, 1, str(tmp_path))}
-    assert found == {f"text {k}": list(range(k, 30, 3)) for k in range(3)}
+    records = [(5, i, i, i, 1, f"text {i % 3}") for i in range(30)]
+    found = list(same_content(records, 1, str(tmp_path)))
+    texts = {head: text for _, _, head, _, text in found if text is not None}
+    members = {text: sorted(i for i, _, h, _, own in found if own is None and h == head) for head, text in texts.items()}
+    assert members == {f"text {k}": list(range(k, 30, 3)) for k in range(3)}
+    assert sorted((text, best, row, n) for best, row, _, n, text in found if text is not None) == [
+        (f"text {k}", 27 + k, 27 + k, 10) for k in range(3)]
+
+
+def test_memory_does_not_grow_with_copies(tmp_path):
+    tracemalloc.start()
+    copies = ((5, i, i, i, 1, "") for i in range(200_000))
+    assert sum(text is None for *_, text in same_content(copies, 1 << 20, str(tmp_path))) == 200_000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 1 << 20
