@@ -23,10 +23,10 @@ BROADCAST_ROWS = 200_000
 
 
 def payload_copies(pages: DataFrame) -> DataFrame:
-    """(id, refers_to) for each page whose payload another page with a smaller id has; short payloads aside."""
-    sized = pages.where(F.octet_length("payload") >= LEAST_SHARED_BYTES).select("id", F.sha2("payload", 256).alias("digest"))
+    """(id, digest, refers_to) for each page whose payload another page with a smaller id has; short payloads aside."""
+    sized = pages.where(F.octet_length("payload") >= LEAST_SHARED_BYTES).select("id", "digest")
     first = sized.groupBy("digest").agg(F.min("id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return sized.join(first, "digest").where("id <> refers_to").select("id", "refers_to").distinct()
+    return sized.join(first, "digest").where("id <> refers_to").select("id", "digest", "refers_to").distinct()
 
 
 def header(fields: dict[str, Column]) -> Column:
@@ -42,8 +42,13 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
     Null html is an empty payload. Of equal payloads of at least 100 bytes the
     page with the smallest id holds the payload, and the others are revisits
     of it. Line breaks in a url become spaces, a null url leaves its field out.
+
+    Every row gets its record, also where ids repeat: rows with one id and
+    different payloads are different pages, and of repeated rows each holds the
+    payload. A page without an id always holds its payload.
     """
     rows = pages.select(F.col(page_id).cast("long").alias("id"), F.col(url).alias("url"), F.coalesce(F.col(html), F.lit("")).alias("payload"))
+    rows = rows.withColumn("digest", F.sha2("payload", 256))
     copies = written(payload_copies(rows), "page-copies")
     # A small table of copies spares shuffling every payload.
     if copies.count() <= BROADCAST_ROWS:
@@ -56,14 +61,14 @@ def write_archives(pages: DataFrame, path: str, page_id: str = "page_id", url: s
         "WARC-Record-ID": name(F.coalesce(F.col("id").cast("string"), F.lit(""))),
         "WARC-Date": F.lit(date),
         "WARC-Target-URI": F.regexp_replace("url", r"[\r\n]+", " "),
-        "WARC-Payload-Digest": F.concat(F.lit("sha256:"), F.sha2("payload", 256)),
+        "WARC-Payload-Digest": F.concat(F.lit("sha256:"), "digest"),
         "WARC-Payload-Length": F.octet_length("payload"),
         "WARC-Refers-To": name(F.col("refers_to")),
         "Content-Type": F.lit("application/http; msgtype=response"),
         "Content-Length": F.octet_length("block"),
     }), "block")
     # The line separator is the gap that ends a record.
-    rows.join(copies, "id", "left").withColumn("block", block).select(record.alias("value")).write.option("lineSep", GAP).text(path)
+    rows.join(copies, ["id", "digest"], "left").withColumn("block", block).select(record.alias("value")).write.option("lineSep", GAP).text(path)
 
 
 def pieces(spark: SparkSession, path: str) -> DataFrame:

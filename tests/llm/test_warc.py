@@ -45,5 +45,18 @@ def test_round_trip_with_magics_inside(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
 
 
+def test_repeated_and_missing_ids(spark, tmp_path):
+    shared, own = "shared page " * 20, "a page of its own " * 20
+    rows = [(1, None, shared, None, None), (2, None, shared, None, None), (2, None, own, None, None), (3, None, own, None, None),
+            (3, None, own, None, None), (4, None, "twice " * 30, None, None), (4, None, "twice " * 30, None, None), (None, None, shared, None, None)]
+    write_archives(spark.createDataFrame(rows, SCHEMA).repartition(2), str(tmp_path / "ids"))
+    found = page_records(read_archives(spark, str(tmp_path / "ids"))).collect()
+    digest = {text: hashlib.sha256(text.encode()).hexdigest() for text in (shared, own, "twice " * 30)}
+    assert sorted(((r.page_id, r.payload_digest, r.record_type, r.refers_to) for r in found), key=str) == sorted([
+        (1, digest[shared], "response", None), (2, digest[shared], "revisit", 1), (2, digest[own], "response", None),
+        (3, digest[own], "revisit", 2), (3, digest[own], "revisit", 2),
+        (4, digest["twice " * 30], "response", None), (4, digest["twice " * 30], "response", None), (None, digest[shared], "response", None)], key=str)
+
+
 def test_no_pages(spark, tmp_path):
     check(spark, [], str(tmp_path / "none"))
