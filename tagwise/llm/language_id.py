@@ -12,12 +12,12 @@ once: scoring a text is one table look-up per byte and language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,7 +27,7 @@ SAMPLE_DOCS = 2048
 SAMPLE_PARTS = 64
 MIN_CONTEXT_COUNT = 8
 BLOCK = 1 << 20
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 
 
 @dataclass(frozen=True)

@@ -23,10 +23,10 @@ def test_held_out_texts_and_odd_ones(spark):
     assert trees.languages == ["aa", "bb", "cc"]
     asked = [(i, made_up_text(rng, lang, 8), lang, None) for i, lang in enumerate(list(SYLLABLES) * 50)]
     odd = [(1000, None, None, None), (1001, "", None, None), (1002, "12 _ +3!", None, None), (1003, "漢字", None, None),
-           (1004, made_up_text(rng, "cc", 200_000), None, None), (None, "the the", None, None)]
+           (1004, made_up_text(rng, "cc", 200_000), None, None), (None, "the the", None, None), (1005, "½ 10²", None, None), (1006, "Ⅳ", None, None)]
     found = {r.doc_id: r for r in predict_language(spark.createDataFrame(asked + odd, SCHEMA), trees).collect()}
     assert sum(found[i].lang_pred == lang for i, _, lang, _ in asked) >= 0.98 * len(asked)
-    assert [found[i].lang_pred for i in (1000, 1001, 1002)] == ["und"] * 3
+    assert [found[i].lang_pred for i in (1000, 1001, 1002, 1005, 1006)] == ["und"] * 5
     assert found[1003].lang_pred in trees.languages and found[1004].lang_pred == "cc" and found[None].lang_pred == "aa"
     assert all(0 <= r.score <= 1 for r in found.values())
 
