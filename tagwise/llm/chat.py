@@ -93,7 +93,8 @@ def read_chats(chats: DataFrame) -> DataFrame:
     ``loss_text`` joins the stretches under the loss mask; placeholders stay in
     the texts as they are.
     """
-    spans = F.slice(F.split("formatted", r"<\|im_end\|>\n"), F.lit(1), F.col("n_turns").cast("int"))
+    # Every turn begins with its mark, so only what follows the last one is empty.
+    spans = F.filter(F.split("formatted", r"<\|im_end\|>\n"), lambda span: span != "")
 
     def said(span: Column) -> Column:
         parts = F.split(F.substr(span, F.lit(len(START) + 1)), "\n", 2)
@@ -115,5 +116,5 @@ def chat_digests(turns: DataFrame) -> DataFrame:
     chats = read_chats(format_chats(turns.select("conv_id", "turn", "role", text_part(F.col("text")).alias("parts"))))
     whole = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return chats.select(
-        "conv_id", "n_turns", F.sha2(whole, 256).alias("turns_sha256"), F.length("loss_text").cast("long").alias("loss_chars"),
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(whole, 256).alias("turns_sha256"), F.length("loss_text").cast("long").alias("loss_chars"),
         F.sha2("loss_text", 256).alias("loss_sha256"), F.length("formatted").cast("long").alias("formatted_chars"))
