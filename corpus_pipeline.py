@@ -21,7 +21,7 @@ from tagwise.llm.words import ascii_lower
 from tagwise.plans.from_tables import table
 
 #: The characters that language identification takes for letters, as Spark's regular expressions name them.
-LETTER = r"[\p{L}\p{Nl}\p{No}]"
+LETTER = r"\p{L}"
 
 
 def staying(docs: DataFrame, kept: DataFrame) -> DataFrame:
