@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tagwise.operators.experts import TAG_EXPERTS_BY_ID_SQL
 from tagwise.operators.posts import is_question
+from tagwise.session import new_run_dir
 
 MICROS = 1_000_000
+#: Ranges of values between a number and its double, when a median is searched.
+RANGES_PER_DOUBLING = 1024
 
 
 def _own_tags():
@@ -22,12 +25,40 @@ def _distinct_questions(posts: DataFrame, *columns: str) -> DataFrame:
     return rows.groupBy("id").agg(*(F.first(c).alias(c) for c in columns))
 
 
+def exact_medians(counted: DataFrame, key: str, value: str, n: str) -> DataFrame:
+    """(key, median) of the non-negative numbers in ``value``, each of which occurs ``n`` times in its row.
+
+    Null keys and values don't count, and keys without values have no row.
+    Values are counted by range first, and only the ranges that hold the middle
+    are sorted, so no task gets all values of a key. A range spans less than a
+    thousandth of its values. ``counted`` is read twice.
+    """
+    counts = counted.filter(F.col(value).isNotNull()).select(F.col(key).alias("key"), F.col(value).alias("value"), F.col(n).alias("n"))
+    counts = counts.withColumn("range", F.floor(F.log2(F.col("value") + 1 / MICROS) * RANGES_PER_DOUBLING))
+    whole = Window.partitionBy("key")
+    upto = whole.orderBy("range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # For an even number the two middle values count, for an odd one the same value twice.
+    low, high = F.expr("(total + 1) div 2"), F.expr("total div 2 + 1")
+    middle = (
+        counts.groupBy("key", "range").agg(F.sum("n").alias("held"))
+        .withColumns({"total": F.sum("held").over(whole), "before": F.sum("held").over(upto) - F.col("held")})
+        .filter((F.col("before") < high) & (F.col("before") + F.col("held") >= low))
+        .select("key", "range", "before", low.alias("low"), high.alias("high"))
+    )
+    within = Window.partitionBy("key", "range").orderBy("value").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = counts.join(middle, ["key", "range"]).withColumn("last", F.col("before") + F.sum("n").over(within))
+    at = lambda place: F.min(F.when(F.col("last") >= F.col(place), F.col("value")))
+    return placed.groupBy("key").agg((0.5 * at("low") + 0.5 * at("high")).alias("median")).withColumnRenamed("key", key)
+
+
 def tag_answer_times(posts: DataFrame) -> DataFrame:
     """(tag, n_questions, n_answered, n_accepted, median_wait_s) for each tag of questions.
 
     A question waits from its creation to the first answer created at or after
     it. Answers are joined to their question as one row for each (question,
     time, id), and reduced to one row per question before tags are looked at.
+    Equal waits of a tag are one row of a table in the shared folder, from which
+    totals and medians come.
     """
     questions = _distinct_questions(posts, "creation_date", "accepted_answer_id", "tag_list")
     answers = posts.filter(F.col("post_type_id") == "2").select(
@@ -38,9 +69,14 @@ def tag_answer_times(posts: DataFrame) -> DataFrame:
     wait = (F.unix_micros("first_at") - F.unix_micros("creation_date")) / MICROS
     rows = questions.join(found.withColumn("answered", F.lit(1)), "id", "left").select(
         F.explode(_own_tags()).alias("tag"), "answered", F.col("accepted").cast("int").alias("accepted"), wait.alias("wait"))
-    return rows.groupBy("tag").agg(
-        F.count(F.lit(1)).alias("n_questions"), F.count("answered").alias("n_answered"),
-        F.coalesce(F.sum("accepted"), F.lit(0)).cast("long").alias("n_accepted"), F.median("wait").alias("median_wait_s"))
+    spark, path = posts.sparkSession, new_run_dir(posts.sparkSession, "waits")
+    rows.groupBy("tag", "wait").agg(
+        F.count(F.lit(1)).alias("n"), F.count("answered").alias("answered"), F.coalesce(F.sum("accepted"), F.lit(0)).alias("accepted"),
+    ).write.parquet(path)
+    waits = spark.read.parquet(path)
+    totals = waits.groupBy("tag").agg(
+        F.sum("n").alias("n_questions"), F.sum("answered").alias("n_answered"), F.sum("accepted").alias("n_accepted"))
+    return totals.join(exact_medians(waits, "tag", "wait", "n").withColumnRenamed("median", "median_wait_s"), "tag", "left")
 
 
 def expert_digest(posts: DataFrame, experts: DataFrame, n: int = 10) -> DataFrame:
