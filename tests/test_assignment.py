@@ -37,6 +37,15 @@ def test_equals_taking_turns(spark, seed, limit, spread_s):
     assert all(r.expert_name == (r.expert_id and f"name {r.expert_id}") for r in found)
 
 
+def test_busy_hour_is_dealt_in_stretches(spark):
+    rng, start = random.Random(4), dt.datetime(2026, 3, 14, 22, 30, tzinfo=dt.timezone.utc)
+    experts = [(t, f"{e}", f"name {e}", rng.randint(11, 14)) for t in ("busy", "a", "b") for e in rng.sample(range(20), 12)]
+    questions = [(start + dt.timedelta(seconds=rng.randint(0, 2400)), f"p{i}", rng.choice(["busy", "busy", "a", "b"])) for i in range(300)]
+    archive = spark.createDataFrame([(i, t, "1", tag) for t, i, tag in questions], ARCHIVE)
+    found = assign_questions(archive, spark.createDataFrame(experts, EXPERTS), 9, stretch=60).collect()
+    assert {(r.group_hour, r.creation_date, r.id): r.expert_id for r in found} == by_turns(questions, experts, 9)
+
+
 def test_limit_must_be_positive(spark):
     with pytest.raises(ValueError):
         assign_questions(spark.createDataFrame([], ARCHIVE), spark.createDataFrame([], EXPERTS), 0)
