@@ -115,20 +115,45 @@ def match_experts(decoded: DataFrame, experts: DataFrame) -> DataFrame:
 
 
 def _question_lists(decoded: DataFrame, lists: DataFrame) -> DataFrame:
-    """Questions joined to their tag's expert list (one row per tag, from ``expert_lists``).
+    """Questions with ``list_id``, which names the expert list of their tag (one row per tag, from ``expert_lists``).
 
+    The names themselves stay behind: they would be repeated for every question.
     Lists with the columns ``since`` and ``until`` hold for questions that arrive
     between the two, in microseconds. Without an arrival time the newest list counts.
     """
-    tagged = lists.withColumnRenamed("tag", "tags")
-    matched = live_questions(decoded).join(tagged, "tags")
-    if "since" not in lists.columns:
+    times = [c for c in ("since", "until") if c in lists.columns]
+    tagged = _identified(lists).select(F.col("tag").alias("tags"), "list_id", *times)
+    # One short row for each tag that has experts.
+    matched = live_questions(decoded).join(F.broadcast(tagged), "tags")
+    if not times:
         return matched
     arrival = F.coalesce(F.unix_micros("arrival_ts"), F.col("until") - 1)
     newest = F.col("arrival_ts").isNotNull() | (F.col("until") == LAST)
     return matched.where((arrival >= F.col("since")) & (arrival < F.col("until")) & newest)
 
 
+def _identified(lists: DataFrame) -> DataFrame:
+    """``lists`` with ``list_id``; where there is one list for each tag, the tag will do."""
+    return lists if "list_id" in lists.columns else lists.withColumn("list_id", F.col("tag"))
+
+
+def list_texts(questions: DataFrame, lists: DataFrame) -> DataFrame:
+    """(list_ids, experts) for each distinct ``list_ids`` of the questions: all names of those lists, ascending, joined by ','."""
+    wanted = questions.select("list_ids").distinct().select("list_ids", F.explode("list_ids").alias("list_id"))
+    names = F.array_sort(F.array_distinct(F.flatten(F.collect_list("names"))))
+    found = wanted.join(_identified(lists).select("list_id", "names"), "list_id")
+    return found.groupBy("list_ids").agg(F.array_join(names, ",").alias("experts"))
+
+
+def name_experts(questions: DataFrame, lists: DataFrame) -> DataFrame:
+    """``questions`` with ``experts`` in place of ``list_ids``.
+
+    The names are joined last, once for each distinct set of lists. What is
+    grouped and shuffled before grows with the questions, not with their experts.
+    """
+    return questions.join(list_texts(questions, lists), "list_ids").drop("list_ids")
+
+
 def route_questions(decoded: DataFrame, lists: DataFrame) -> DataFrame:
     """One row per question id with the union of its experts.
 
@@ -137,16 +162,15 @@ def route_questions(decoded: DataFrame, lists: DataFrame) -> DataFrame:
     ``lists`` holds one row per tag (``expert_lists``), so the join never fans a
     question out to one row per expert.
     """
-    matched = _question_lists(decoded, lists)
-    per_id = matched.groupBy("id").agg(
+    per_id = _question_lists(decoded, lists).groupBy("id").agg(
         F.min(F.struct("creation_date", "title", "tags")).alias("_first"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("names")))).alias("_names"),
+        F.array_sort(F.collect_set("list_id")).alias("list_ids"),
     )
-    return per_id.select(
+    first = per_id.select(
         hour_key("_first.creation_date").alias("group_hour"),
-        "id", "_first.creation_date", "_first.title", "_first.tags",
-        F.array_join("_names", ",").alias("experts"),
+        "id", "_first.creation_date", "_first.title", "_first.tags", "list_ids",
     )
+    return name_experts(first, lists)
 
 
 def route_questions_top_experts(decoded: DataFrame, experts: DataFrame, n: int = 3) -> DataFrame:
@@ -177,38 +201,47 @@ def route_questions_top_experts(decoded: DataFrame, experts: DataFrame, n: int =
     )
 
 
-def routed_rows(decoded: DataFrame, lists: DataFrame) -> DataFrame:
-    """Questions with experts keyed by (group_hour, creation_date, id), names kept as arrays.
+def listed_questions(decoded: DataFrame, lists: DataFrame) -> DataFrame:
+    """Questions with experts keyed by (group_hour, creation_date, id), with the ids of the lists they met.
 
-    This is the form the hourly routed table stores; ``resolve_routed`` merges
-    rows sharing a key, whichever micro-batches they came from.
+    This is the form the hourly routed table stores; ``merge_listed`` merges rows
+    sharing a key, whichever micro-batches they came from, and ``name_experts``
+    puts in the names.
     """
-    matched = _question_lists(decoded, lists)
-    return matched.select(
+    return _question_lists(decoded, lists).select(
         hour_key("creation_date").alias("group_hour"),
-        "id", "creation_date", "title", "tags", F.col("names"),
+        "id", "creation_date", "title", "tags", F.array("list_id").alias("list_ids"),
     )
 
 
-def merge_routed(rows: DataFrame) -> DataFrame:
-    """Stored routed rows merged to one per (group_hour, creation_date, id), names kept as an array."""
+def _merged(rows: DataFrame, union: str) -> DataFrame:
+    """One row per (group_hour, creation_date, id): least (title, tags), and the union of an array column."""
     merged = rows.groupBy("group_hour", "creation_date", "id").agg(
         F.min(F.struct("title", "tags")).alias("_first"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set("names")))).alias("names"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set(union)))).alias(union),
     )
-    return merged.select("group_hour", "id", "creation_date", "_first.title", "_first.tags", "names")
+    return merged.select("group_hour", "id", "creation_date", "_first.title", "_first.tags", union)
+
+
+def merge_listed(rows: DataFrame) -> DataFrame:
+    """Stored routed rows merged to one per (group_hour, creation_date, id), with all lists they met."""
+    return _merged(rows, "list_ids")
+
+
+def routed_rows(decoded: DataFrame, lists: DataFrame) -> DataFrame:
+    """``listed_questions`` with the names as arrays, for merging rows of unrelated lists (``resolve_routed``)."""
+    names = _identified(lists).select(F.array("list_id").alias("list_ids"), "names")
+    return listed_questions(decoded, lists).join(names, "list_ids").drop("list_ids")
 
 
 def resolve_routed(rows: DataFrame) -> DataFrame:
     """One row per (group_hour, creation_date, id): least (title, tags), union of expert names."""
-    return merge_routed(rows).select(
-        "group_hour", "id", "creation_date", "title", "tags", F.array_join("names", ",").alias("experts")
-    )
+    return _merged(rows, "names").withColumn("experts", F.array_join("names", ",")).drop("names")
 
 
 def route_live_questions(decoded: DataFrame, lists: DataFrame) -> DataFrame:
     """The hourly routed table over a whole feed, as the live job leaves it."""
-    return resolve_routed(routed_rows(decoded, lists))
+    return name_experts(merge_listed(listed_questions(decoded, lists)), lists)
 
 
 def hour_index(routed: DataFrame) -> DataFrame:

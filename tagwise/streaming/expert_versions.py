@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagwise.operators.experts import expert_lists
@@ -28,6 +28,11 @@ def since(version: str) -> int:
     return int(version.rpartition("-since")[2]) if "-since" in version else ALWAYS
 
 
+def list_id(writer: Column, version: Column) -> Column:
+    """What names the expert list of a tag in one version of a job's lists."""
+    return F.concat_ws("/", writer, version, "tag").alias("list_id")
+
+
 class ExpertVersions:
     """The lists under ``path``, which belong to one live job."""
 
@@ -68,7 +73,7 @@ class ExpertVersions:
         return found
 
     def lists(self, batch: str, first_arrival: int | None = None) -> DataFrame:
-        """(tag, names, since, until) of the lists that a micro-batch needs; its messages arrive from ``first_arrival`` on."""
+        """(tag, names, list_id, since, until) of the lists that a micro-batch needs; its messages arrive from ``first_arrival`` on."""
         known = self.known_to(batch)
         ends = [since(v) for v in known[1:]] + [LAST]
         first = ALWAYS if first_arrival is None else first_arrival
@@ -79,7 +84,7 @@ class ExpertVersions:
             held = None
             for version, end in needed:
                 rows = self.spark.read.parquet(f"{self.path}/version={version}").select(
-                    "tag", "names", F.lit(since(version)).alias("since"), F.lit(end).alias("until"))
+                    "tag", "names", list_id(F.lit(self.path.rpartition("=")[2]), F.lit(version)), F.lit(since(version)).alias("since"), F.lit(end).alias("until"))
                 held = rows if held is None else held.unionByName(rows)
             self.held = needed, held.cache()
         return self.held[1]

@@ -14,7 +14,8 @@ Two streaming queries share the source, each with its own checkpoint:
 
 Experts are computed once for each checkpoint and written as a table, so every
 batch, also after a restart, joins against the same list. A newer list can be
-published while the job runs (``publish_experts``).
+published while the job runs (``publish_experts``). Routed questions are stored
+with the ids of their lists, and readers put in the names.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from tagwise.operators import live
 from tagwise.plans import tables
 from tagwise.plans.upkeep import Upkeep
 from tagwise.schemas import PERIOD_INDEX_SCHEMA
-from tagwise.streaming.expert_versions import ExpertVersions
+from tagwise.streaming.expert_versions import ExpertVersions, list_id
 
 S, TS = T.StringType(), T.TimestampType()
 
@@ -47,7 +48,10 @@ ARCHIVE_SCHEMA = T.StructType([
 ])
 ROUTED_SCHEMA = T.StructType([
     T.StructField("group_hour", S), T.StructField("id", S), T.StructField("creation_date", TS),
-    T.StructField("title", S), T.StructField("tags", S), T.StructField("names", T.ArrayType(S)),
+    T.StructField("title", S), T.StructField("tags", S), T.StructField("list_ids", T.ArrayType(S)),
+])
+LISTS_SCHEMA = T.StructType([
+    T.StructField("tag", S), T.StructField("names", T.ArrayType(S)), T.StructField("writer", S), T.StructField("version", S),
 ])
 REJECTS_SCHEMA = T.StructType([
     T.StructField("source_partition", T.IntegerType()), T.StructField("source_offset", T.LongType()),
@@ -167,11 +171,10 @@ def record_batch(
         tables.write_batch(live.archive_rows(decoded), out.archive, label, ["group_day"])
 
     def routing() -> None:
-        routed = live.routed_rows(decoded, experts.lists(label, first_arrival)).persist()
+        routed = live.listed_questions(decoded, experts.lists(label, first_arrival)).persist()
         try:
-            # Files follow the size of the batch; sorted, they can be skipped by hour.
-            by_hour = routed.hint("rebalance", "group_hour").sortWithinPartitions("group_hour")
-            tables.write_batch(by_hour, out.routed, label)
+            # Files follow the parts of the batch; sorted, they can be skipped by hour.
+            tables.write_batch(routed.sortWithinPartitions("group_hour"), out.routed, label)
             tables.write_batch(live.hour_index(routed), out.period_index, f"live-{label}")
         finally:
             routed.unpersist()
@@ -328,12 +331,22 @@ def read_routed(spark: SparkSession, out_root: str, hour: str | None = None) ->
 
     With ``hour`` only that hour's stretches of the files are read.
     """
+    lists = LiveTables(out_root).experts
+    if tables.path_exists(spark, lists):
+        known = spark.read.schema(LISTS_SCHEMA).option("basePath", lists).parquet(lists)
+    else:
+        known = tables.empty_frame(spark, LISTS_SCHEMA)
+    return live.name_experts(_read_listed(spark, out_root, hour), known.select("names", list_id(F.col("writer"), F.col("version"))))
+
+
+def _read_listed(spark: SparkSession, out_root: str, hour: str | None = None) -> DataFrame:
+    """The hourly routed questions with the ids of their expert lists."""
     rows = tables.read_partitions(spark, LiveTables(out_root).routed, ROUTED_SCHEMA)
-    return live.resolve_routed(rows if hour is None else rows.filter(F.col("group_hour") == hour))
+    return live.merge_listed(rows if hour is None else rows.filter(F.col("group_hour") == hour))
 
 
 def _merged_routed(rows: DataFrame) -> DataFrame:
-    return live.merge_routed(rows).hint("rebalance", "group_hour").sortWithinPartitions("group_hour")
+    return live.merge_listed(rows).hint("rebalance", "group_hour").sortWithinPartitions("group_hour")
 
 
 def _distinct_rejects(rows: DataFrame) -> DataFrame:

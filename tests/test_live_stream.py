@@ -391,3 +391,25 @@ def test_replay_writes_few_files(spark):
     assert 0 < len(files) <= 8
     assert live_job.read_routed(spark, f"{root}/tables").count() == 400
     assert live_job.read_rejects(spark, f"{root}/tables").count() == 3
+
+
+def test_routed_table_does_not_repeat_names(spark):
+    root = f"{shared_root(spark)}/test-live-{uuid.uuid4().hex}"
+    land(spark, f"{root}/landed", LINES[:3])
+    out = run(spark, f"{root}/landed", root)
+    stored = spark.read.parquet(live_job.LiveTables(out).routed)
+    assert stored.count() == 2 and not [r for r in stored.collect() if "Ana" in str(r)]
+    assert {r.id: r.experts for r in live_job.read_routed(spark, out).collect()} == {"p1": "Ana,Sam", "p3": "Ana,Sam"}
+
+
+def test_names_are_joined_after_grouping(spark):
+    decoded = live.decode_post_events(feed_rows(spark, LINES))
+    # p3 comes again with another tag.
+    again = live.decode_post_events(feed_rows(spark, ["p3,1,,2024-01-02 00:00:00.000,go,On the edge,"]))
+    known = experts(spark).union(spark.createDataFrame([("go", "Sam", 20), ("go", "Kim", 12)]))
+    found = live.route_questions(decoded.union(again), expert_lists(known))
+    assert {r.id: r.experts for r in found.collect()} == {
+        "p1": "Ana,Sam", "p3": "Ana,Kim,Sam", "p4": "Kim,Sam", "p7": "Kim,Sam", "p8": "Ana,Sam", "p9": "Kim,Sam"}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    grouped = [line for line in plan.split("\n") if "Aggregate [id#" in line]
+    assert grouped and not [line for line in grouped if "names" in line]
