@@ -430,7 +430,7 @@ def stored_rows(spark: SparkSession, out_root: str) -> DataFrame:
     out, found = LiveTables(out_root), []
     for root, schema, period, part, rows in (
         (out.archive, ARCHIVE_SCHEMA, "group_day", ["group_day"], read_archive(spark, out_root)),
-        (out.routed, ROUTED_SCHEMA, "group_hour", None, read_routed(spark, out_root)),
+        (out.routed, ROUTED_SCHEMA, "group_hour", None, _read_listed(spark, out_root)),
     ):
         stored = tables.read_batches(spark, root, schema, part)
         both = rows.select(period, F.lit(1).alias("read")).unionByName(stored.select(period, F.lit(0).alias("read")))
