@@ -210,24 +210,35 @@ def erase_users(spark: SparkSession, lake: dict[str, DataFrame], decoded: DataFr
     """Write the lake without the given users, and the experts and routed questions that follow from it.
 
     Returns (table_name, n_removed, n_changed) for the users, posts, experts and
-    routed questions. ``decoded`` is the decoded feed. The results as they were are
-    written first, to compare with, and are removed once the new ones are in use.
+    routed questions. ``decoded`` is the decoded feed. Routed questions are stored
+    with the ids of their expert lists, which are a table of their own. The results
+    as they were are written first, to compare with, and are removed once the new
+    ones are in use.
     ``lake`` itself, and versions that other runs have written, still name these
     people and are for their owner to remove.
     """
     keys = {"tag_experts": ["tag", "expert_name"], live.HOURLY_TABLE: ["group_hour", "creation_date", "id"]}
 
-    def results(tables_now: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    def results(tables_now: dict[str, DataFrame]) -> tuple[dict[str, str], dict[str, DataFrame]]:
         experts = ex.tag_experts(tables_now["posts"], tables_now["users"])
-        return {"tag_experts": experts, live.HOURLY_TABLE: live.route_live_questions(decoded, ex.expert_lists(experts))}
+        found = stored({"tag_experts": experts})
+        lists = stored({"expert_lists": ex.expert_lists(found[1]["tag_experts"])})
+        routed = stored({live.HOURLY_TABLE: live.merge_listed(live.listed_questions(decoded, lists[1]["expert_lists"]))})
+        return found[0] | lists[0] | routed[0], found[1] | lists[1] | routed[1]
+
+    def comparable(found: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        # A digest stands for the names, which may be long.
+        texts = live.list_texts(found[live.HOURLY_TABLE], found["expert_lists"]).select("list_ids", F.sha2("experts", 256).alias("experts"))
+        return found | {live.HOURLY_TABLE: found[live.HOURLY_TABLE].join(texts, "list_ids").drop("list_ids")}
 
     def stored(found: dict[str, DataFrame]) -> tuple[dict[str, str], dict[str, DataFrame]]:
         versions = {name: tables.replace_table(df, f"{out_root}/{name}") for name, df in found.items()}
         return versions, {name: spark.read.schema(df.schema).parquet(f"{out_root}/{name}/version={versions[name]}") for name, df in found.items()}
 
-    outdated, before = stored(results(lake))
+    outdated, before = results(lake)
     cleaned, clean = stored({"users": erasure.without_users(lake["users"], user_ids), "posts": erasure.without_authors(lake["posts"], user_ids)})
-    renewed, after = stored(results(clean))
+    renewed, after = results(clean)
+    before, after = comparable(before), comparable(after)
     counts = erasure.erased_rows(lake["users"], lake["posts"], user_ids) | {name: erasure.touched(before[name], after[name], key) for name, key in keys.items()}
     tables.replace_table(erasure.report(counts), f"{out_root}/erasures")
     tables.commit_together(spark, out_root, cleaned | renewed)

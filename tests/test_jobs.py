@@ -5,9 +5,9 @@ import uuid
 import pytest
 from helpers import data_dir, spark_rows
 
-from tagwise.operators import experts, faq, lookups, trends
-from tagwise.plans import jobs
-from tagwise.session import shared_root
+from tagwise.operators import experts, faq, live, lookups, trends
+from tagwise.plans import jobs, tables
+from tagwise.session import new_run_dir, shared_root
 from tagwise.sources import dump
 
 
@@ -83,3 +83,13 @@ def test_export_to_another_format_twice(spark):
     for _ in range(2):
         sizes = jobs.export_serving_tables(spark, results, "orc", lambda name: {"path": f"{root}/{name}"})
         assert {r.table_name: r.n_rows for r in sizes.collect()} == want
+
+
+def test_erasing_stores_no_names_with_questions(spark):
+    posts, users, feed = (spark.read.parquet(f"{data_dir('odd')}/{n}.parquet") for n in ("posts", "users", "post_feed"))
+    root = new_run_dir(spark, "test-erased")
+    jobs.erase_users(spark, {"posts": posts, "users": users}, live.decode_post_events(feed), root, ["3"])
+    kept = tables.snapshot(spark, root)
+    routed, lists = kept.read(live.HOURLY_TABLE), kept.read("expert_lists")
+    assert "experts" not in routed.columns
+    assert live.name_experts(routed, lists).count() == routed.count() > 0
