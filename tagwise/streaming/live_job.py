@@ -138,6 +138,11 @@ def with_offsets(batch: DataFrame, batch_id: int) -> DataFrame:
     return batch.withColumn("source_offset", F.coalesce("source_offset", place))
 
 
+def kept_messages(decoded: DataFrame) -> DataFrame:
+    """Decoded messages as a micro-batch keeps them: only the rejects need the raw text beside the fields."""
+    return decoded.withColumn("raw", F.when(~F.col("is_valid"), F.col("raw")))
+
+
 ALL_OUTPUTS = ("rejects", "archive", "routing", "trends")
 
 
@@ -162,7 +167,7 @@ def record_batch(
         for root in (out.rejects, out.archive, out.routed):
             upkeep.wrote(root, label)
         upkeep.wrote(out.period_index, f"live-{label}")
-    decoded = live.decode_post_events(with_offsets(batch, batch_id)).persist()
+    decoded = kept_messages(live.decode_post_events(with_offsets(batch, batch_id))).persist()
 
     def rejects() -> None:
         tables.write_batch(live.live_rejects(decoded), out.rejects, label)

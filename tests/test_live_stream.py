@@ -402,6 +402,12 @@ def test_routed_table_does_not_repeat_names(spark):
     assert {r.id: r.experts for r in live_job.read_routed(spark, out).collect()} == {"p1": "Ana,Sam", "p3": "Ana,Sam"}
 
 
+def test_batches_keep_the_raw_text_of_rejects_only(spark):
+    kept = live_job.kept_messages(live.decode_post_events(feed_rows(spark, LINES)))
+    assert [r.raw for r in kept.orderBy("source_offset").collect() if r.raw is not None] == [LINES[5], LINES[6]]
+    assert kept.where("is_valid").count() == len(LINES) - 2
+
+
 def test_names_are_joined_after_grouping(spark):
     decoded = live.decode_post_events(feed_rows(spark, LINES))
     # p3 comes again with another tag.
